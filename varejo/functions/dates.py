@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
+# The same reading of a yyyyMMdd integer in DuckDB SQL, for reference queries.
+SALE_DATE_SQL = ("CASE WHEN {c} BETWEEN 10000101 AND 99991231 THEN "
+                 "CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
+
 
 def sale_date(day: Column) -> Column:
     """The calendar date of a yyyyMMdd integer; null when missing or impossible.

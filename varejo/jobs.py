@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varejo.operators import enrich, indicators
+from varejo.operators import customers, enrich, indicators, quality, sales
 from varejo.sources.tables import RetailTables
 
 
@@ -90,3 +90,113 @@ def customer_weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_best_weekday_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return indicators.customer_best_weekday_all(_weighted(spark, base_dir))
+
+
+# --- sales analytics ----------------------------------------------------------
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _tables(spark, base_dir).lines
+
+
+def sales_per_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.sales_per_year_month(_weighted(spark, base_dir))
+
+
+def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.daily_revenue(_lines(spark, base_dir))
+
+
+def monthly_store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.monthly_store_revenue(_lines(spark, base_dir))
+
+
+def receipt_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.receipt_totals(_lines(spark, base_dir))
+
+
+def average_ticket_by_store_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.average_ticket_by_store_month(_lines(spark, base_dir))
+
+
+def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return sales.category_sales(t.lines, t.products)
+
+
+def weekday_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.weekday_sales_profile(_lines(spark, base_dir))
+
+
+def store_day_over_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.store_day_over_day(_lines(spark, base_dir))
+
+
+def cumulative_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.cumulative_monthly_revenue(_lines(spark, base_dir))
+
+
+def customer_type_sex_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.customer_type_sex_mix(_lines(spark, base_dir))
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.late_arrival_report(_lines(spark, base_dir))
+
+
+def top_products_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.top_products_per_store(_lines(spark, base_dir))
+
+
+def top_products_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.top_products_per_month(_lines(spark, base_dir))
+
+
+# --- customers ------------------------------------------------------------------
+
+def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_rfm(_lines(spark, base_dir))
+
+
+def customer_interpurchase_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.customer_interpurchase_gaps(_lines(spark, base_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.new_vs_returning_customers(_lines(spark, base_dir))
+
+
+# --- data quality -----------------------------------------------------------------
+
+def invalid_sale_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.invalid_sale_dates(_lines(spark, base_dir))
+
+
+def amount_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.amount_consistency_check(_lines(spark, base_dir))
+
+
+def duplicate_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_sale_lines(_lines(spark, base_dir))
+
+
+def dimension_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.dimension_key_duplicates(t.lines, t.shoppers, t.products)
+
+
+def enrichment_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.enrichment_fanout(t.lines, t.shoppers, t.products)
+
+
+def sale_master_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return quality.sale_master_mismatch(t.lines, t.shoppers)
+
+
+def barcode_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.barcode_conflicts(_tables(spark, base_dir).products)
+
+
+def product_category_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.product_category_list(_tables(spark, base_dir).products)

@@ -129,6 +129,19 @@ WITH kept AS (
 )
 """
 
+# Well-keyed lines with the repaired key (all twelve columns), in DuckDB SQL.
+REPAIRED_LINES_SQL = """
+WITH repaired AS (
+  SELECT * REPLACE (
+    CASE WHEN cod_id_loja IS NULL THEN cod_id_venda_unico
+         ELSE CAST(cod_id_loja AS VARCHAR)
+              || substr(cod_id_venda_unico, strpos(cod_id_venda_unico, '|'))
+    END AS cod_id_venda_unico)
+  FROM receipt_lines
+  WHERE cod_id_venda_unico IS NOT NULL AND strpos(cod_id_venda_unico, '|') > 0
+)
+"""
+
 ENRICH_SALES_SQL = ENRICHED_LINES_SQL + "SELECT * FROM enriched"
 
 UNRESOLVED_CUSTOMERS_SQL = ENRICHED_LINES_SQL + """

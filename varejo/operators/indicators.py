@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varejo.functions.dates import sale_date, weekday_name, weekday_number
+from varejo.functions.dates import SALE_DATE_SQL, sale_date, weekday_name, weekday_number
 from varejo.operators.enrich import ENRICHED_LINES_SQL, WEIGHT, repaired_lines
 from varejo.schema import CUSTOMER, DAY, DISCOUNT, PRODUCT, RECEIPT
 
@@ -117,10 +117,6 @@ def top_customers_best_weekday(weighted: DataFrame, n: int = TOP_CUSTOMERS) -> D
             .orderBy(F.desc("qtd"), F.asc(CUSTOMER)))
 
 
-# Sale date of a yyyyMMdd integer in DuckDB SQL (null when impossible).
-SALE_DATE_SQL = ("CASE WHEN {c} BETWEEN 10000101 AND 99991231 THEN "
-                 "CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
 BEST_SELLING_PRODUCTS_SQL = ENRICHED_LINES_SQL + """
 SELECT cod_id_produto, count(*) AS qtd_vendas FROM enriched GROUP BY cod_id_produto
 ORDER BY qtd_vendas DESC, cod_id_produto ASC NULLS LAST
