@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from varejo.operators import customers, enrich, indicators, quality, sales
-from varejo.sources.tables import RetailTables
+from varejo.sources import feeds
+from varejo.sources.tables import RetailTables, read_feed_files
 
 
 def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
@@ -200,3 +201,29 @@ def barcode_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_category_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.product_category_list(_tables(spark, base_dir).products)
+
+
+# --- delivered feeds ------------------------------------------------------------------
+
+def feed_ingest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.ingest(read_feed_files(spark, base_dir), "vendas", fail_on_collision=True)
+
+
+def feed_ingest_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.ingest(read_feed_files(spark, base_dir), "clientes")
+
+
+def feed_ingest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.ingest(read_feed_files(spark, base_dir), "produtos")
+
+
+def feed_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.header_check(read_feed_files(spark, base_dir))
+
+
+def feed_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.value_audit(read_feed_files(spark, base_dir))
+
+
+def duplicate_feed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.duplicate_deliveries(read_feed_files(spark, base_dir))
