@@ -8,9 +8,13 @@ folder (``spark.checkpoint.dir``) and return what the sink holds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from varejo.operators import customers, enrich, indicators, quality, sales
+from varejo.plans import nightly, reports, upserts
+from varejo.session import new_run_dir
 from varejo.sources import feeds
 from varejo.sources.tables import RetailTables, read_feed_files
 
@@ -227,3 +231,86 @@ def feed_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_feed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.duplicate_deliveries(read_feed_files(spark, base_dir))
+
+
+# --- published outputs (each run writes under a fresh folder of the shared
+# working folder and returns what it wrote) ------------------------------------
+
+RELOAD_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def indicator_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    weighted = enrich.weighted_lines(t.lines, t.products, t.shoppers)
+    return reports.write_indicator_reports(t.lines, weighted, new_run_dir(spark, "indicadores_sql"))
+
+
+def discrepancy_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return reports.write_discrepancies(t.lines, t.products, t.shoppers,
+                                       new_run_dir(spark, "divergencias"))
+
+
+def monthly_parquet_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    path = new_run_dir(spark, "vendas_parquet")
+    reports.export_months(enrich.enrich_sales(t.lines, t.products, t.shoppers), path)
+    return reports.read_months(spark, path)
+
+
+def month_partition_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    path = new_run_dir(spark, "vendas_parquet_recarga")
+    enriched = enrich.enrich_sales(t.lines, t.products, t.shoppers, keep_arrival=True)
+    reports.reload_months(enriched, path, RELOAD_CUTOFF)
+    return reports.read_months(spark, path, with_day=False)
+
+
+def customer_collection_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    path = new_run_dir(spark, "colecao_clientes")
+    snapshot = enrich.customer_snapshot(t.lines, t.shoppers)
+    for _ in range(2):  # a second refresh must leave the same documents
+        reports.write_customer_collection(snapshot, path)
+    return reports.read_customer_collection(spark, path)
+
+
+def archive_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nightly.run(spark, read_feed_files(spark, base_dir), new_run_dir(spark, "noturno"))
+
+
+def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = new_run_dir(spark, "noturno_retomado")
+    stop = nightly.NightlyOptions(stop_after="vendas_parquet")
+    try:
+        nightly.publish(spark, t.lines, t.products, t.shoppers, out, stop)
+    except nightly.StopRequested:
+        pass
+    return nightly.publish(spark, t.lines, t.products, t.shoppers, out)
+
+
+def customer_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    feed = read_feed_files(spark, base_dir)
+    path = new_run_dir(spark, "cadastro_clientes")
+    upserts.upsert_customers(t.shoppers, feed).write.parquet(f"{path}/v1")
+    # Applying the same deliveries again leaves the master unchanged.
+    upserts.upsert_customers(spark.read.parquet(f"{path}/v1"), feed).write.parquet(f"{path}/v2")
+    return spark.read.parquet(f"{path}/v2")
+
+
+def product_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    path = new_run_dir(spark, "cadastro_produtos")
+    upserts.upsert_products(t.products, read_feed_files(spark, base_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def receipt_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = _lines(spark, base_dir)
+    path = new_run_dir(spark, "vendas_por_cupom")
+    upserts.merge_receipts(lines).write.parquet(f"{path}/v1")
+    # Merging the same lines into the merged table changes nothing.
+    upserts.merge_receipts(lines, spark.read.parquet(f"{path}/v1")).write.parquet(f"{path}/v2")
+    return spark.read.parquet(f"{path}/v2")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from varejo.functions.keys import key_is_wellformed, repaired_key, violation_reason
 from varejo.operators.joins import (bounded_broadcast, duplicate_key_counts,
                                     left_join_null_safe)
-from varejo.schema import (CUSTOMER, CUSTOMER_NAME, ENRICHED_COLUMNS, LINE_COLUMNS,
+from varejo.schema import (ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, ENRICHED_COLUMNS, LINE_COLUMNS,
                            PRODUCT, PRODUCT_NAME, RECEIPT, SALES_COLUMNS, STORE)
 
 WEIGHT = "peso"
@@ -55,15 +55,16 @@ def repaired_lines(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
 
 
 def enrich_sales(lines: DataFrame, products: DataFrame, shoppers: DataFrame,
-                 broadcast_limit: int | None = None) -> DataFrame:
+                 broadcast_limit: int | None = None, keep_arrival: bool = False) -> DataFrame:
     """The enriched sales table: 11 sales columns (key repaired), des_produto,
-    nom_nome. Quarantined lines take no part."""
-    fact = repaired_lines(lines)
+    nom_nome (and arrived_at when ``keep_arrival``). Quarantined lines take no
+    part."""
+    fact = repaired_lines(lines, keep_arrival)
     with_product = left_join_null_safe(
         fact, products.select(PRODUCT, PRODUCT_NAME), PRODUCT, broadcast_limit)
     with_customer = left_join_null_safe(
         with_product, shoppers.select(CUSTOMER, CUSTOMER_NAME), CUSTOMER, broadcast_limit)
-    return with_customer.select(*ENRICHED_COLUMNS)
+    return with_customer.select(*ENRICHED_COLUMNS, *([ARRIVED_AT] if keep_arrival else []))
 
 
 def weighted_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame,
