@@ -16,6 +16,7 @@ from varejo.operators import customers, enrich, indicators, quality, sales
 from varejo.plans import nightly, reports, upserts
 from varejo.session import new_run_dir
 from varejo.sources import feeds
+from varejo.streaming import sales_stream
 from varejo.sources.tables import RetailTables, read_feed_files
 
 
@@ -314,3 +315,51 @@ def receipt_upsert_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     # Merging the same lines into the merged table changes nothing.
     upserts.merge_receipts(lines, spark.read.parquet(f"{path}/v1")).write.parquet(f"{path}/v2")
     return spark.read.parquet(f"{path}/v2")
+
+
+# --- streams (each reads the table as a stream until it is exhausted, then is
+# started once more from its checkpoint to show a restart adds nothing) --------
+
+def _table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    schema = spark.read.parquet(f"{base_dir}/{name}.parquet").schema
+    return sales_stream.read_stream(spark, base_dir, schema, file_glob=f"{name}.parquet")
+
+
+def _until_done(start) -> None:
+    for _ in range(2):
+        queries = start()
+        for q in (queries if isinstance(queries, list) else [queries]):
+            q.awaitTermination()
+
+
+def stream_enrich_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    out = new_run_dir(spark, "fluxo_enriquecidas")
+    _until_done(lambda: sales_stream.enrich_stream(
+        _table_stream(spark, base_dir, "receipt_lines"), t.products, t.shoppers, out,
+        f"{out}/_checkpoints", available_now=True))
+    return spark.read.parquet(f"{out}/enriquecidas")
+
+
+def stream_receipts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "fluxo_cupons_dia")
+    _until_done(lambda: sales_stream.receipts_per_day_stream(
+        _table_stream(spark, base_dir, "receipt_lines"), out, f"{out}/_checkpoint",
+        available_now=True))
+    return sales_stream.receipts_per_day_result(spark, out)
+
+
+def stream_store_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "fluxo_totais_loja")
+    _until_done(lambda: sales_stream.store_totals_stream(
+        _table_stream(spark, base_dir, "receipt_lines"), out, f"{out}/_checkpoint",
+        available_now=True))
+    return sales_stream.store_totals_result(spark, out)
+
+
+def stream_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_run_dir(spark, "fluxo_entregas")
+    _until_done(lambda: sales_stream.feed_ingest_stream(
+        _table_stream(spark, base_dir, "feed_files"), out, f"{out}/_checkpoint",
+        available_now=True))
+    return spark.read.parquet(f"{out}/vendas")

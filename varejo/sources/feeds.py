@@ -114,13 +114,19 @@ def _json_records(members: DataFrame) -> DataFrame:
     return rows.unionByName(columns)
 
 
+def records_of(members: DataFrame) -> DataFrame:
+    """One row per record of each member row: archive, member, dataset,
+    arrived_at, rec (position in the member), names (raw column names) and
+    vals (raw cell texts). Works on batch and streaming DataFrames."""
+    members = members.select(*MEMBER_KEYS, "body")
+    return _csv_records(members).unionByName(_json_records(members))
+
+
 def member_records(feed: DataFrame, dataset: str | None = None) -> DataFrame:
-    """One row per record of each distinct delivered member (full repeats of a
-    feed row count once): archive, member, dataset, arrived_at, rec (position
-    in the member), names (raw column names) and vals (raw cell texts)."""
+    """Records of each distinct delivered member (full repeats of a feed row
+    count once)."""
     members = feed if dataset is None else feed.where(F.col("dataset") == dataset)
-    members = members.select(*MEMBER_KEYS, "body").distinct()
-    return _csv_records(members).unionByName(_json_records(members))
+    return records_of(members.select(*MEMBER_KEYS, "body").distinct())
 
 
 def normalised_names(names: Column) -> Column:
@@ -149,8 +155,13 @@ def ingest(feed: DataFrame, dataset: str, fail_on_collision: bool = False) -> Da
     With ``fail_on_collision`` a member whose header has two names that
     normalise alike stops the job.
     """
+    return typed_records(member_records(feed, dataset), dataset, fail_on_collision)
+
+
+def typed_records(records: DataFrame, dataset: str, fail_on_collision: bool = False) -> DataFrame:
+    """Typed declared columns of parsed records, with archive and member."""
     declared = DECLARED[dataset]
-    recs = member_records(feed, dataset).withColumn("nn", normalised_names(F.col("names")))
+    recs = records.withColumn("nn", normalised_names(F.col("names")))
     archive = F.col("archive")
     if fail_on_collision:
         clash = F.size(F.array_distinct("nn")) < F.size("nn")
