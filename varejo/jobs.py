@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varejo.operators import customers, enrich, indicators, quality, sales
+from varejo.operators import (baskets, customers, enrich, graph, indicators, modeling, quality,
+                              sales, sketches)
 from varejo.plans import nightly, reports, upserts
 from varejo.session import new_run_dir
 from varejo.sources import feeds
@@ -363,3 +364,59 @@ def stream_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
         _table_stream(spark, base_dir, "feed_files"), out, f"{out}/_checkpoint",
         available_now=True))
     return spark.read.parquet(f"{out}/vendas")
+
+
+# --- baskets, graph, sketches and models ------------------------------------------
+
+def frequent_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.frequent_product_pairs(_lines(spark, base_dir))
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_lines(spark, base_dir))
+
+
+def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.association_rules(_lines(spark, base_dir))
+
+
+def copurchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.copurchase_components(_lines(spark, base_dir))
+
+
+def product_copurchase_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.product_copurchase_rank(_lines(spark, base_dir))
+
+
+def approx_distinct_products_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_day(_lines(spark, base_dir))
+
+
+def approx_receipts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_receipts_per_day(_lines(spark, base_dir))
+
+
+def approx_receipt_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_receipt_value_quantiles(_lines(spark, base_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_products(_lines(spark, base_dir))
+
+
+def stratified_line_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.stratified_line_sample(_lines(spark, base_dir))
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return modeling.customer_segments(t.lines, t.shoppers)
+
+
+def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return modeling.daily_demand_forecast(t.lines, t.products)
+
+
+def anomalous_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return modeling.anomalous_receipts(_lines(spark, base_dir))
