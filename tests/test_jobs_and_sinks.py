@@ -153,3 +153,21 @@ def test_nightly_from_deliveries(spark, small, scratch):
     assert out["indicadores_sql/top20_melhor_dia_semana"] <= 20
     staged = spark.read.parquet(f"{scratch}/n/vendas_enriquecidas")
     assert staged.where(F.col("cod_id_venda_unico").isNull()).count() == 0
+
+
+def test_archives_round_trip(spark, small, scratch):
+    import zipfile
+
+    from varejo.sources.archives import read_archives
+
+    feed = duckdb.sql(f"select archive, member, dataset, body from '{small}/feed_files.parquet'").fetchall()
+    by_archive = {}
+    for archive, member, dataset, body in feed:
+        by_archive.setdefault(archive, {})[member] = body
+    for archive, members in by_archive.items():
+        with zipfile.ZipFile(os.path.join(scratch, archive), "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("pasta/", "")
+            for member, body in members.items():
+                z.writestr(member, body)
+    got = {(r.archive, r.member, r.dataset, r.body) for r in read_archives(spark, scratch).collect()}
+    assert got == {(a, m, d, b) for a, m, d, b in feed}

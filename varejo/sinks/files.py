@@ -64,3 +64,15 @@ def write_month_partitions(df: DataFrame, path: str) -> None:
 
 def read_month_partitions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path)
+
+
+def export_named_reports(reports: dict[str, DataFrame], path_prefix: str) -> None:
+    """Write each report of ``reports`` as ``<path_prefix>_<name>.csv``."""
+    for name, df in reports.items():
+        write_report_csv(df, f"{path_prefix}_{name}.csv")
+
+
+def query_to_csv(spark: SparkSession, query: str, path: str) -> None:
+    """Run a SQL query over the session's views and write its rows, in the
+    query's order, as a CSV report."""
+    write_report_csv(spark.sql(query), path)
