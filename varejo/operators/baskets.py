@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from varejo.operators.enrich import REPAIRED_LINES_SQL, repaired_lines
 from varejo.operators.joins import bounded_broadcast
 from varejo.schema import PRODUCT, RECEIPT
+from varejo.session import ensure_checkpoint_dir
 
 PAIR_SUPPORT = Fraction(5, 10_000)
 ITEMSET_SUPPORT = Fraction(2, 1_000)
@@ -61,9 +62,16 @@ def pair_support(items: DataFrame, min_support: int) -> DataFrame:
             .where(F.col("suporte") >= min_support))
 
 
+def materialized_items(lines: DataFrame) -> DataFrame:
+    """Basket items written once to the shared checkpoint folder, for jobs
+    that read them several times."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    return basket_items(lines).checkpoint()
+
+
 def frequent_product_pairs(lines: DataFrame, fraction: Fraction = PAIR_SUPPORT) -> DataFrame:
     """Pairs bought together on at least ``fraction`` of receipts, with lift."""
-    items = basket_items(lines)
+    items = materialized_items(lines)
     receipts = count_receipts(items)
     threshold = min_count(receipts, fraction)
     pairs = pair_support(items, threshold)

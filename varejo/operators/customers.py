@@ -25,11 +25,13 @@ RFM_REFERENCE_DATE = dt.date(2025, 1, 1)
 def customer_rfm(lines: DataFrame, reference: dt.date = RFM_REFERENCE_DATE) -> DataFrame:
     """Per non-null customer: last purchase date, days from it to ``reference``,
     distinct receipts and exact net value (valid-dated, well-keyed lines)."""
-    return (with_sale_date(repaired_lines(lines)).where(F.col(CUSTOMER).isNotNull())
-            .groupBy(CUSTOMER)
-            .agg(F.max("data").alias("ultima_compra"),
-                 F.count_distinct(RECEIPT).alias("frequencia"),
-                 F.sum(NET).cast("decimal(28,4)").alias("valor"))
+    per_receipt = (with_sale_date(repaired_lines(lines)).where(F.col(CUSTOMER).isNotNull())
+                   .groupBy(CUSTOMER, RECEIPT)
+                   .agg(F.max("data").alias("ultima"), F.sum(NET).alias("net")))
+    return (per_receipt.groupBy(CUSTOMER)
+            .agg(F.max("ultima").alias("ultima_compra"),
+                 F.count(F.lit(1)).alias("frequencia"),
+                 F.sum("net").cast("decimal(28,4)").alias("valor"))
             .select(CUSTOMER, "ultima_compra",
                     F.datediff(F.lit(reference), F.col("ultima_compra")).cast("int").alias("recencia_dias"),
                     "frequencia", "valor"))

@@ -6,7 +6,8 @@ weight w(a, b) = receipts holding both. Both algorithms iterate with
 DataFrames: each round is a join of the edge list with the current node
 values and an aggregate per node, and lineage is cut every round with
 ``DataFrame.checkpoint`` into the shared checkpoint folder, so a lost executor
-never recomputes earlier rounds and plans stay small.
+never recomputes earlier rounds and plans stay small. The graph has one node
+per product, so each round moves at most one row per product and edge.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varejo.operators.baskets import basket_items, pair_support
+from varejo.operators.baskets import materialized_items, pair_support
 from varejo.session import ensure_checkpoint_dir
 
 COMPONENT_MIN_SHARED = 5
 DAMPING = 0.85
 TOLERANCE = 1e-11
 MAX_ROUNDS = 300
+CHECK_EVERY = 5
 
 
 def nodes(items: DataFrame) -> DataFrame:
@@ -42,13 +44,14 @@ def connected_components(node_ids: DataFrame, edges: DataFrame) -> DataFrame:
     labels = node_ids.select("id", F.col("id").alias("comp")).checkpoint()
     while True:
         offered = (links.join(labels, links["src"] == labels["id"])
-                   .select(F.col("dst").alias("id"), F.col("comp")))
-        updated = (labels.unionByName(offered).groupBy("id")
-                   .agg(F.min("comp").alias("comp")).checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("comp", "old"), "id")
-                   .where(F.col("comp") < F.col("old")).limit(1).count())
-        labels = updated
-        if not changed:
+                   .select(F.col("dst").alias("id"), F.col("comp").alias("offer")))
+        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
+        updated = (labels.join(best, "id", "left")
+                   .select("id", F.least("comp", F.coalesce("offer", "comp")).alias("comp"),
+                           F.coalesce(F.col("offer") < F.col("comp"), F.lit(False)).alias("moved"))
+                   .checkpoint())
+        labels = updated.select("id", "comp")
+        if not updated.where(F.col("moved")).limit(1).count():
             break
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("tamanho"))
     return labels.join(sizes, "comp").select("id", F.col("comp").alias("componente"), "tamanho")
@@ -57,16 +60,23 @@ def connected_components(node_ids: DataFrame, edges: DataFrame) -> DataFrame:
 def copurchase_components(lines: DataFrame, min_shared: int = COMPONENT_MIN_SHARED) -> DataFrame:
     """Each product's component in the graph linking products that share at
     least ``min_shared`` receipts, and the component's size."""
-    items = basket_items(lines)
+    items = materialized_items(lines)
     comps = connected_components(nodes(items), both_directions(pair_support(items, min_shared)))
     return comps.select(F.col("id").alias("cod_id_produto"), "componente", "tamanho")
 
 
 def weighted_pagerank(node_ids: DataFrame, edges: DataFrame, damping: float = DAMPING,
                       tolerance: float = TOLERANCE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Scores s with s(b) = (1-d)/N + d * (sum_a s(a) w(a,b)/W(a) + dangling/N),
-    where W(a) is the total weight at a and dangling is the score of nodes
-    with no edges; iterated until the L1 change falls below ``tolerance``."""
+    """Scores s with s(b) = (1-d)/N + d * (sum_a s(a) w(a,b)/W(a) + D/N),
+    where W(a) is the total weight at a and D the score held by nodes without
+    edges; iterated until the L1 change between rounds falls below
+    ``tolerance``.
+
+    Nodes without edges receive no inflow, so each round their score is just
+    the base term and D follows a scalar recurrence kept on the driver. A round
+    is then one Spark job (the new scores, checkpointed); the change between
+    rounds is measured every ``CHECK_EVERY`` rounds.
+    """
     spark = node_ids.sparkSession
     ensure_checkpoint_dir(spark)
     n = node_ids.count()
@@ -75,32 +85,31 @@ def weighted_pagerank(node_ids: DataFrame, edges: DataFrame, damping: float = DA
     out_weight = edges.groupBy("src").agg(F.sum("suporte").alias("W"))
     moves = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("suporte") / F.col("W")).alias("p")).checkpoint())
-    has_edges = out_weight.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    scores = (node_ids.join(has_edges, "id", "left")
-              .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"),
-                      F.lit(1.0 / n).alias("score")).checkpoint())
-    dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    with_edges = out_weight.select(F.col("src").alias("id")).checkpoint()
+    isolated = n - with_edges.count()
+    everyone = node_ids.select("id").checkpoint()
+    scores = everyone.select("id", F.lit(1.0 / n).alias("score"))
+    dangling_mass = isolated / n
+    for round_no in range(1, max_rounds + 1):
+        base = (1.0 - damping) / n + damping * dangling_mass / n
         inflow = (moves.join(scores.select(F.col("id").alias("src"), "score"), "src")
                   .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (scores.join(inflow, scores["id"] == inflow["dst"], "left")
-               .select("id", "dangling", "score",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("next")).checkpoint())
-        delta, dangling_mass = new.agg(
-            F.sum(F.abs(F.col("next") - F.col("score"))),
-            F.sum(F.when(F.col("dangling"), F.col("next")).otherwise(0.0))).first()
-        scores = new.select("id", "dangling", F.col("next").alias("score"))
-        dangling_mass = dangling_mass or 0.0
-        if delta < tolerance:
-            break
-    return scores.select("id", "score")
+        new = (everyone.join(inflow, everyone["id"] == inflow["dst"], "left")
+               .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
+                       .alias("score")).checkpoint())
+        dangling_mass = isolated * base
+        if round_no % CHECK_EVERY == 0 or round_no == max_rounds:
+            delta = (new.join(scores.withColumnRenamed("score", "old"), "id")
+                     .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
+            if delta < tolerance:
+                return new
+        scores = new
+    return scores
 
 
 def product_copurchase_rank(lines: DataFrame) -> DataFrame:
     """Random-walk centrality of each product over the weighted co-purchase
     graph (all pairs that share a receipt)."""
-    items = basket_items(lines)
+    items = materialized_items(lines)
     ranks = weighted_pagerank(nodes(items), both_directions(pair_support(items, 1)))
     return ranks.select(F.col("id").alias("cod_id_produto"), "score")

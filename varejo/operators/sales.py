@@ -57,22 +57,34 @@ def daily_revenue(lines: DataFrame) -> DataFrame:
 
 
 def monthly_store_revenue(lines: DataFrame) -> DataFrame:
-    """Net amount, lines and distinct receipts per store and month."""
-    return (with_sale_date(repaired_lines(lines))
-            .groupBy(STORE, *_year_month())
-            .agg(_money_sum(NET, "liquido"), F.count(F.lit(1)).alias("linhas"),
-                 F.count_distinct(RECEIPT).alias("cupons")))
+    """Net amount, lines and distinct receipts per store and month.
+
+    Aggregated in two levels, first per receipt within the group and then per
+    group, so the distinct count needs no expanded copy of the lines and each
+    task combines its lines before any shuffle.
+    """
+    per_receipt = (with_sale_date(repaired_lines(lines))
+                   .groupBy(STORE, *_year_month(), RECEIPT)
+                   .agg(F.sum(NET).alias("net"), F.count(F.lit(1)).alias("n")))
+    return (per_receipt.groupBy(STORE, "ano", "mes")
+            .agg(_money_sum("net", "liquido"), F.sum("n").alias("linhas"),
+                 F.count(F.lit(1)).alias("cupons")))
 
 
 def receipt_totals(lines: DataFrame) -> DataFrame:
     """Per repaired receipt: lines, distinct products, amounts, quantity and the
-    smallest store and date seen on it."""
-    return (repaired_lines(lines).groupBy(F.col(RECEIPT).alias("cupom"))
-            .agg(F.min(STORE).alias(STORE), F.min(DAY).alias(DAY),
-                 F.count(F.lit(1)).alias("linhas"),
-                 F.count_distinct(PRODUCT).alias("produtos"),
-                 _money_sum(GROSS, "bruto"), _money_sum(DISCOUNT, "desconto"),
-                 _money_sum(NET, "liquido"), _money_sum(QUANTITY, "kg")))
+    smallest store and date seen on it (two-level aggregation, first per
+    receipt and product)."""
+    per_product = (repaired_lines(lines).groupBy(F.col(RECEIPT).alias("cupom"), PRODUCT)
+                   .agg(F.min(STORE).alias("loja"), F.min(DAY).alias("dia"),
+                        F.count(F.lit(1)).alias("n"), F.sum(GROSS).alias("g"),
+                        F.sum(DISCOUNT).alias("d"), F.sum(NET).alias("v"),
+                        F.sum(QUANTITY).alias("q")))
+    return (per_product.groupBy("cupom")
+            .agg(F.min("loja").alias(STORE), F.min("dia").alias(DAY),
+                 F.sum("n").alias("linhas"), F.count(PRODUCT).alias("produtos"),
+                 _money_sum("g", "bruto"), _money_sum("d", "desconto"),
+                 _money_sum("v", "liquido"), _money_sum("q", "kg")))
 
 
 def average_ticket_by_store_month(lines: DataFrame) -> DataFrame:
@@ -107,10 +119,12 @@ def category_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def weekday_sales_profile(lines: DataFrame) -> DataFrame:
     """Distinct receipts, lines and net amount per store and weekday."""
-    return (with_sale_date(repaired_lines(lines))
-            .groupBy(STORE, weekday_number(F.col("data")).alias("dia_semana_num"))
-            .agg(F.count_distinct(RECEIPT).alias("cupons"),
-                 F.count(F.lit(1)).alias("linhas"), _money_sum(NET, "liquido")))
+    per_receipt = (with_sale_date(repaired_lines(lines))
+                   .groupBy(STORE, weekday_number(F.col("data")).alias("dia_semana_num"), RECEIPT)
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(NET).alias("net")))
+    return (per_receipt.groupBy(STORE, "dia_semana_num")
+            .agg(F.count(F.lit(1)).alias("cupons"), F.sum("n").alias("linhas"),
+                 _money_sum("net", "liquido")))
 
 
 def store_day_over_day(lines: DataFrame) -> DataFrame:
