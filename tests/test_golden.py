@@ -175,3 +175,17 @@ def test_repair_is_idempotent_and_keeps_the_tail(spark, store, key):
 
 def test_line_columns_constant():
     assert LINE_COLUMNS[-1] == "arrived_at" and len(LINE_COLUMNS) == 12
+
+
+def test_salted_join_equals_broadcast_join(spark, odd):
+    from varejo.operators.joins import left_join_null_safe, salted_left_join
+    from varejo.testing import diff, spark_rows
+
+    lines = spark.read.parquet(f"{odd}/receipt_lines.parquet").select(
+        "cod_id_cliente", "cod_id_venda_unico", "val_valor_com_desc")
+    shoppers = spark.read.parquet(f"{odd}/shoppers.parquet").select("cod_id_cliente", "nom_nome")
+    plain = left_join_null_safe(lines, shoppers, "cod_id_cliente")
+    salted = salted_left_join(lines, shoppers, "cod_id_cliente", salts=7, share=0.01)
+    forced = left_join_null_safe(lines, shoppers, "cod_id_cliente", limit=0)
+    assert not diff(spark_rows(plain), spark_rows(salted))
+    assert not diff(spark_rows(plain), spark_rows(forced))

@@ -2,8 +2,9 @@
 
 A dimension side is broadcast only after one aggregate over it has measured
 its rows and text bytes and found them under the limit. Beyond the limit the
-join is left to a shuffle, where AQE's skew-join handling splits the partitions
-of hot keys (such as the counter-sale customer account) across tasks.
+join shuffles; keys that carry a large share of the fact rows (such as the
+counter-sale customer account) are salted so that their rows spread over many
+tasks, and AQE's skew-join handling splits any partition that is still large.
 """
 
 from __future__ import annotations
@@ -49,11 +50,56 @@ def left_join_null_safe(fact: DataFrame, dim: DataFrame, key: str,
     """Left join on ``key`` where a null key matches a null key.
 
     Every fact row is kept; a fact row matching several dimension rows is
-    repeated once per match. ``dim`` must carry ``key`` and the attributes to add.
+    repeated once per match. ``dim`` must carry ``key`` and the attributes to
+    add. The dimension is broadcast when its measured size allows; otherwise
+    the join shuffles, with hot keys salted (see ``salted_left_join``).
     """
     other = f"__{key}_dim"
-    right = bounded_broadcast(dim.withColumnRenamed(key, other), limit)
-    return fact.join(right, fact[key].eqNullSafe(right[other]), "left").drop(other)
+    renamed = dim.withColumnRenamed(key, other)
+    limit = broadcast_limit(dim) if limit is None else limit
+    if measured_bytes(renamed) <= limit:
+        right = F.broadcast(renamed)
+        return fact.join(right, fact[key].eqNullSafe(right[other]), "left").drop(other)
+    return salted_left_join(fact, dim, key)
+
+
+SALTS = 32
+
+
+def hot_keys(fact: DataFrame, key: str, share: float | None = None) -> DataFrame:
+    """Keys (the null key included) carried by at least ``share`` of the fact
+    rows; by default the share of one shuffle partition. There are at most
+    1 / share such keys, so the result may be broadcast."""
+    spark = fact.sparkSession
+    if share is None:
+        share = 1.0 / max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    total = fact.count()
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") >= F.lit(share * total)).select(key)
+
+
+def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, salts: int = SALTS,
+                     share: float | None = None) -> DataFrame:
+    """Shuffle left join on ``key`` (null matching null) that spreads each hot
+    key over ``salts`` tasks: a fact row of a hot key gets a salt from a hash
+    of its own columns, and the dimension rows of that key are repeated once
+    per salt. Other keys keep salt 0. The result equals the plain left join."""
+    other = f"__{key}_dim"
+    hot = F.broadcast(hot_keys(fact, key, share).select(F.col(key).alias("__hot"),
+                                                         F.lit(True).alias("__is_hot")))
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    left = (fact.join(hot, fact[key].eqNullSafe(hot["__hot"]), "left")
+            .withColumn("__salt", F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(salts)))
+                        .otherwise(F.lit(0).cast("long")))
+            .drop("__hot", "__is_hot"))
+    replicas = F.when(F.col("__is_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))) \
+        .otherwise(F.array(F.lit(0).cast("long")))
+    right = (dim.withColumnRenamed(key, other)
+             .join(hot, F.col(other).eqNullSafe(hot["__hot"]), "left")
+             .withColumn("__rsalt", F.explode(replicas))
+             .drop("__hot", "__is_hot"))
+    cond = left[key].eqNullSafe(right[other]) & (left["__salt"] == right["__rsalt"])
+    return left.join(right, cond, "left").drop(other, "__salt", "__rsalt")
 
 
 def duplicate_key_counts(dim: DataFrame, key: str, count_name: str) -> DataFrame:

@@ -38,9 +38,10 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_id_list_csv(ids: DataFrame, path: str) -> None:
-    """A one-column id list; the header is written even when there are no ids,
-    and a null id is written as "" so that the row survives."""
-    (ids.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+    """A one-column id list as a folder of CSV parts, each with the header; an
+    empty list still writes a header-only part, and a null id is written as
+    "" so that its row survives."""
+    (ids.write.mode("overwrite").options(**CSV_OPTIONS)
      .option("nullValue", '""').csv(path))
 
 
