@@ -171,3 +171,29 @@ def test_archives_round_trip(spark, small, scratch):
                 z.writestr(member, body)
     got = {(r.archive, r.member, r.dataset, r.body) for r in read_archives(spark, scratch).collect()}
     assert got == {(a, m, d, b) for a, m, d, b in feed}
+
+
+def test_customer_master_history(spark, odd):
+    rows = duckdb.sql(f"select archive, member, dataset, body, arrived_at "
+                      f"from '{odd}/feed_files.parquet'").fetchall()
+    versions = {}
+    for archive, member, ds, body, arrived in set(rows):
+        if ds != "clientes":
+            continue
+        for pos, (names, vals) in enumerate(ref.records(member, body)):
+            cells = {}
+            for n, v in zip(names, vals):
+                cells.setdefault(ref.norm_name(n), v)
+            cid = ref.to_integer(cells.get("COD_ID_CLIENTE"))
+            if cid is not None:
+                versions.setdefault(cid, []).append((arrived, archive, member, pos))
+    got = {}
+    for r in jobs.customer_master_history(spark, odd).collect():
+        got.setdefault(r.cod_id_cliente, []).append(r)
+    assert got.keys() == versions.keys()
+    for cid, vs in versions.items():
+        vs.sort()
+        mine = sorted(got[cid], key=lambda r: r.versao)
+        assert [r.versao for r in mine] == list(range(1, len(vs) + 1))
+        assert mine[-1].valido_ate is None
+        assert all(a.valido_ate == b.valido_de for a, b in zip(mine, mine[1:]))

@@ -61,6 +61,8 @@ CASES = [
     (jobs.stream_store_running_totals, sales_stream.STREAM_STORE_RUNNING_TOTALS_SQL),
     (jobs.frequent_product_pairs, baskets.FREQUENT_PRODUCT_PAIRS_SQL),
     (jobs.heavy_hitter_products, sketches.HEAVY_HITTER_PRODUCTS_SQL),
+    (jobs.store_key_repair_rate, quality.STORE_KEY_REPAIR_RATE_SQL),
+    (jobs.return_lines_report, quality.RETURN_LINES_REPORT_SQL),
 ]
 
 

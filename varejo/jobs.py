@@ -186,6 +186,14 @@ def duplicate_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_sale_lines(_lines(spark, base_dir))
 
 
+def store_key_repair_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.store_key_repair_rate(_lines(spark, base_dir))
+
+
+def return_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.return_lines_report(_lines(spark, base_dir))
+
+
 def dimension_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.dimension_key_duplicates(t.lines, t.shoppers, t.products)
@@ -302,6 +310,10 @@ def customer_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/v2")
 
 
+def customer_master_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return upserts.customer_master_history(read_feed_files(spark, base_dir))
+
+
 def product_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     path = new_run_dir(spark, "cadastro_produtos")

@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.functions.keys import key_is_wellformed, repaired_key, violation_reason
-from varejo.operators.joins import (bounded_broadcast, duplicate_key_counts,
-                                    left_join_null_safe)
+from varejo.operators.joins import duplicate_key_counts, left_join_null_safe
 from varejo.schema import (ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, ENRICHED_COLUMNS, LINE_COLUMNS,
                            PRODUCT, PRODUCT_NAME, RECEIPT, SALES_COLUMNS, STORE)
 
@@ -72,12 +71,8 @@ def weighted_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame,
     """Repaired lines plus ``peso``: product matches times customer matches,
     each at least 1, which is how many enriched rows the line becomes."""
     fact = repaired_lines(lines, keep_arrival)
-    product_dups = bounded_broadcast(
-        duplicate_key_counts(products, PRODUCT, "__np").withColumnRenamed(PRODUCT, "__pk"))
-    customer_dups = bounded_broadcast(
-        duplicate_key_counts(shoppers, CUSTOMER, "__nc").withColumnRenamed(CUSTOMER, "__ck"))
-    out = (fact.join(product_dups, fact[PRODUCT].eqNullSafe(product_dups["__pk"]), "left")
-           .join(customer_dups, fact[CUSTOMER].eqNullSafe(customer_dups["__ck"]), "left"))
+    out = left_join_null_safe(fact, duplicate_key_counts(products, PRODUCT, "__np"), PRODUCT)
+    out = left_join_null_safe(out, duplicate_key_counts(shoppers, CUSTOMER, "__nc"), CUSTOMER)
     weight = F.coalesce(F.col("__np"), F.lit(1)) * F.coalesce(F.col("__nc"), F.lit(1))
     return out.select(*fact.columns, weight.cast("long").alias(WEIGHT))
 

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.functions.dates import SALE_DATE_SQL, sale_date
-from varejo.operators.enrich import ENRICHED_LINES_SQL, repaired_lines
+from varejo.functions.keys import key_is_wellformed, repaired_key
+from varejo.operators.enrich import ENRICHED_LINES_SQL, REPAIRED_LINES_SQL, repaired_lines
 from varejo.operators.joins import bounded_broadcast, duplicate_key_counts
 from varejo.schema import (BARCODE, CATEGORY_LIST, CUSTOMER, CUSTOMER_NAME, CUSTOMER_SEX,
                            CUSTOMER_TYPE, DAY, DISCOUNT, GROSS, LINE_COLUMNS, NET, PRODUCT,
-                           PRODUCT_NAME, STORE)
+                           PRODUCT_NAME, QUANTITY, RECEIPT, STORE)
 
 AMOUNT_TOLERANCE = "0.01"
 
@@ -25,6 +26,32 @@ def invalid_sale_dates(lines: DataFrame) -> DataFrame:
             .groupBy(DAY).agg(F.count(F.lit(1)).alias("linhas")))
 
 
+def store_key_repair_rate(lines: DataFrame) -> DataFrame:
+    """Per store and month of sale: well-keyed lines, lines whose receipt key
+    carried a wrong or padded store prefix (repair changed it) and their share.
+    Points at the tills that mis-key receipts."""
+    changed = repaired_key(F.col(STORE), F.col(RECEIPT)) != F.col(RECEIPT)
+    dated = sale_date(F.col(DAY))
+    return (lines.where(key_is_wellformed(F.col(RECEIPT)) & dated.isNotNull())
+            .groupBy(STORE, F.year(dated).alias("ano"), F.month(dated).alias("mes"))
+            .agg(F.count(F.lit(1)).alias("linhas"),
+                 F.count(F.when(changed, 1)).alias("corrigidas"))
+            .withColumn("taxa", (F.col("corrigidas") / F.col("linhas")).cast("double")))
+
+
+def return_lines_report(lines: DataFrame) -> DataFrame:
+    """Return lines (negative quantity, gross or net amount) per store and
+    month of sale: lines, receipts holding them and the amount returned."""
+    is_return = ((F.col(QUANTITY) < 0) | (F.col(GROSS) < 0) | (F.col(NET) < 0))
+    dated = sale_date(F.col(DAY))
+    kept = repaired_lines(lines).withColumn("data", dated).where(F.col("data").isNotNull() & is_return)
+    per_receipt = (kept.groupBy(STORE, F.year("data").alias("ano"), F.month("data").alias("mes"), RECEIPT)
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum(NET).alias("v")))
+    return (per_receipt.groupBy(STORE, "ano", "mes")
+            .agg(F.sum("n").alias("linhas"), F.count(F.lit(1)).alias("cupons"),
+                 F.sum("v").cast("decimal(28,4)").alias("valor_devolvido")))
+
+
 def amount_rule(gross, discount, net) -> F.Column:
     """The first amount rule a line breaks, or null: 'valor_nulo' (gross or net
     missing), 'desconto_maior' (|discount| > |gross|), 'diferenca' (gross minus
@@ -220,3 +247,26 @@ SELECT cod_id_produto, CAST(posicao AS INTEGER) AS posicao,
        regexp_replace(trim(item), '^"(.*)"$', '\\1') AS categoria
 FROM e
 """
+
+STORE_KEY_REPAIR_RATE_SQL = """
+WITH x AS (
+  SELECT cod_id_loja, """ + SALE_DATE_SQL.format(c="num_anomesdia") + """ AS d,
+         cod_id_loja IS NOT NULL AND CAST(cod_id_loja AS VARCHAR)
+           || substr(cod_id_venda_unico, strpos(cod_id_venda_unico, '|')) <> cod_id_venda_unico AS changed
+  FROM receipt_lines
+  WHERE cod_id_venda_unico IS NOT NULL AND strpos(cod_id_venda_unico, '|') > 0
+)
+SELECT cod_id_loja, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes,
+       count(*) AS linhas, count(*) FILTER (WHERE changed) AS corrigidas,
+       CAST(count(*) FILTER (WHERE changed) AS DOUBLE) / count(*) AS taxa
+FROM x WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+RETURN_LINES_REPORT_SQL = REPAIRED_LINES_SQL + """
+, x AS (SELECT *, """ + SALE_DATE_SQL.format(c="num_anomesdia") + """ AS d FROM repaired
+        WHERE val_quantidade_kg < 0 OR val_valor_sem_desc < 0 OR val_valor_com_desc < 0)
+SELECT cod_id_loja, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) AS mes,
+       count(*) AS linhas, count(DISTINCT cod_id_venda_unico) AS cupons,
+       CAST(sum(val_valor_com_desc) AS DECIMAL(28,4)) AS valor_devolvido
+FROM x WHERE d IS NOT NULL GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varejo.operators.enrich import REPAIRED_LINES_SQL, repaired_lines
@@ -55,6 +55,20 @@ def delivered_master(feed: DataFrame, dataset: str) -> DataFrame:
     return newest_per_id(feeds.ingest_with_order(feed, dataset), key, columns)
 
 
+def customer_master_history(feed: DataFrame) -> DataFrame:
+    """Every delivered version of each customer record (non-null id), in
+    delivery order, valid from its arrival until the next version's arrival
+    (null for the current version). The window runs over one id's deliveries,
+    which are few."""
+    versions = feeds.ingest_with_order(feed, "clientes").where(F.col(CUSTOMER).isNotNull())
+    order = Window.partitionBy(CUSTOMER).orderBy(*[F.col(c) for c in ORDER])
+    return (versions
+            .withColumn("versao", F.row_number().over(order).cast("int"))
+            .withColumn("valido_ate", F.lead("arrived_at").over(order))
+            .select(CUSTOMER, "versao", F.col("arrived_at").alias("valido_de"), "valido_ate",
+                    *[c for c in CUSTOMER_COLUMNS if c != CUSTOMER], "archive", "member"))
+
+
 def merge_receipts(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The receipt-keyed table after merging ``lines`` (in arrival order) into
     ``existing`` (a table of the same shape, already merged, or nothing)."""
