@@ -49,7 +49,8 @@ def repaired_lines(lines: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Lines with a well-formed key, the key repaired; quarantined lines dropped."""
     cols = LINE_COLUMNS if keep_arrival else SALES_COLUMNS
     fixed = repaired_key(F.col(STORE), F.col(RECEIPT))
-    return (lines.where(key_is_wellformed(F.col(RECEIPT)))
+    # The null test is pushed down to the Parquet scan; the pipe test is not.
+    return (lines.where(F.col(RECEIPT).isNotNull() & key_is_wellformed(F.col(RECEIPT)))
             .select(*[fixed.alias(RECEIPT) if c == RECEIPT else F.col(c) for c in cols]))
 
 
@@ -104,6 +105,23 @@ def customer_snapshot(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
             .select(CUSTOMER, CUSTOMER_NAME).distinct())
 
 
+def clean_and_enrich(lines: DataFrame, products: DataFrame, shoppers: DataFrame,
+                     quarantine: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The enriched sales table and the two lists of unresolved ids
+    (clientes_nao_encontrados, produtos_nao_encontrados). Without
+    ``quarantine`` a malformed key stops the job here, before any output."""
+    if not quarantine:
+        assert_no_key_violations(lines)
+    enriched = enrich_sales(lines, products, shoppers)
+    lists = {
+        "clientes_nao_encontrados": unresolved_customers(lines, shoppers)
+        .withColumnRenamed(CUSTOMER, "clientes_nao_encontrados"),
+        "produtos_nao_encontrados": unresolved_products(lines, products)
+        .withColumnRenamed(PRODUCT, "produtos_nao_encontrados"),
+    }
+    return enriched, lists
+
+
 # Enriched lines in DuckDB SQL over receipt_lines, products and shoppers; the
 # other reference queries build on this CTE.
 ENRICHED_LINES_SQL = """

@@ -26,8 +26,10 @@ LATE_AFTER_DAYS = 2
 
 
 def with_sale_date(lines: DataFrame, name: str = "data") -> DataFrame:
-    """Lines with a valid sale date in column ``name``; others left out."""
-    return lines.withColumn(name, sale_date(F.col(DAY))).where(F.col(name).isNotNull())
+    """Lines with a valid sale date in column ``name``; others left out. The
+    eight-digit range test is pushed down to the Parquet scan."""
+    return (lines.where(F.col(DAY).between(10000101, 99991231))
+            .withColumn(name, sale_date(F.col(DAY))).where(F.col(name).isNotNull()))
 
 
 def _year_month(date_col: str = "data") -> list:

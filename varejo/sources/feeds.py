@@ -175,6 +175,13 @@ def typed_records(records: DataFrame, dataset: str, fail_on_collision: bool = Fa
     return recs.select(*cols)
 
 
+def ingest_all(feed: DataFrame) -> dict[str, DataFrame]:
+    """Typed rows of every declared dataset, by dataset name (vendas, clientes,
+    produtos), each without the archive and member columns."""
+    return {name: ingest(feed, name, fail_on_collision=True).drop("archive", "member")
+            for name in DECLARED}
+
+
 def ingest_with_order(feed: DataFrame, dataset: str) -> DataFrame:
     """Like ``ingest``, keeping arrived_at and the record position for choosing
     the newest delivery of an id."""
