@@ -197,3 +197,39 @@ def test_customer_master_history(spark, odd):
         assert [r.versao for r in mine] == list(range(1, len(vs) + 1))
         assert mine[-1].valido_ate is None
         assert all(a.valido_ate == b.valido_de for a, b in zip(mine, mine[1:]))
+
+
+def test_streams_resume_when_new_files_arrive(spark, odd, scratch):
+    """Lines arrive as three files; the streams run, stop, and run again after
+    two more files land. The sinks end equal to the batch results."""
+    from varejo.streaming import sales_stream
+
+    lines = spark.read.parquet(f"{odd}/receipt_lines.parquet")
+    t = RetailTables.load(spark, odd)
+    inbox = f"{scratch}/chegadas"
+    cuts = ["2023-01-01", "2024-01-01"]
+    parts = [lines.where(F.col("arrived_at") < cuts[0]),
+             lines.where((F.col("arrived_at") >= cuts[0]) & (F.col("arrived_at") < cuts[1])),
+             lines.where(F.col("arrived_at") >= cuts[1])]
+    out, cp = f"{scratch}/saida", f"{scratch}/cp"
+
+    def run():
+        stream = sales_stream.read_stream(spark, inbox, lines.schema, max_files=1)
+        queries = sales_stream.enrich_stream(stream, t.products, t.shoppers, out, cp,
+                                             available_now=True)
+        queries.append(sales_stream.store_totals_stream(
+            sales_stream.read_stream(spark, inbox, lines.schema, max_files=1),
+            f"{out}/totais", f"{cp}/totais", available_now=True))
+        for q in queries:
+            q.awaitTermination()
+
+    parts[0].write.parquet(f"{inbox}/lote=1")
+    run()
+    parts[1].write.parquet(f"{inbox}/lote=2")
+    parts[2].write.parquet(f"{inbox}/lote=3")
+    run()
+    run()
+    got = spark.read.parquet(f"{out}/enriquecidas")
+    assert not diff(spark_rows(got), spark_rows(jobs.enrich_sales(spark, odd)))
+    totals = sales_stream.store_totals_result(spark, f"{out}/totais")
+    assert not diff(spark_rows(totals), spark_rows(sales_stream.store_totals(lines)))

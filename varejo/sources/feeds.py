@@ -51,8 +51,13 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
+FLUSH_RECORDS = 50_000
+
+
 def _csv_batches(batches):
-    """Split CSV member bodies into records (runs on executors)."""
+    """Split CSV member bodies into records (runs on executors). Output is
+    flushed every ``FLUSH_RECORDS`` records so memory stays bounded however
+    many members a batch holds."""
     for batch in batches:
         cols = batch.to_pydict()
         out = {f.name: [] for f in _ARROW_SCHEMA}
@@ -77,6 +82,9 @@ def _csv_batches(batches):
                 out["names"].append(header[:width])
                 out["vals"].append(row[:width])
                 rec += 1
+                if len(out["rec"]) >= FLUSH_RECORDS:
+                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+                    out = {f.name: [] for f in _ARROW_SCHEMA}
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
 
 
