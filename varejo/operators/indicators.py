@@ -10,7 +10,7 @@ explicitly: most first, then the lower id, the null id last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.functions.dates import SALE_DATE_SQL, sale_date, weekday_name, weekday_number
@@ -63,8 +63,14 @@ def top_customers(weighted: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     order = [F.desc("total_compras"), F.asc_nulls_last(CUSTOMER)]
     counts = weighted.groupBy(CUSTOMER).agg(F.sum(WEIGHT).alias("total_compras"))
     top = counts.orderBy(*order).limit(n)
-    return top.select(CUSTOMER, "total_compras",
-                      F.row_number().over(Window.orderBy(*order)).cast("int").alias("posicao"))
+    # Number the (at most n) selected groups: sort them as one array of structs
+    # whose field order is the ranking order, then explode with positions.
+    ranked = F.sort_array(F.collect_list(F.struct(
+        (-F.col("total_compras")).alias("neg"), F.col(CUSTOMER).isNull().alias("null_id"),
+        F.col(CUSTOMER).alias("id"), F.col("total_compras").alias("total"))))
+    return (top.agg(ranked.alias("r")).select(F.posexplode("r").alias("pos", "e"))
+            .select(F.col("e.id").alias(CUSTOMER), F.col("e.total").alias("total_compras"),
+                    (F.col("pos") + 1).cast("int").alias("posicao")))
 
 
 def top_customer_lines(enriched: DataFrame, top: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ Sampling is Bernoulli per line with a fixed seed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.operators.enrich import repaired_lines
 from varejo.operators.sales import receipt_values
 from varejo.schema import DAY, PRODUCT, RECEIPT, STORE
+from varejo.session import ensure_checkpoint_dir
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -58,14 +59,15 @@ def approx_receipt_value_quantiles(lines: DataFrame, accuracy: int = QUANTILE_AC
 def heavy_hitter_products(lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Products with at least ``share`` of all lines, with their line counts.
 
-    One pass: lines are counted per product with map-side combining (each task
-    sends at most one partial count per product), and the total comes from the
-    same aggregate, so counts are exact.
+    One pass over the lines: they are counted per product with map-side
+    combining (each task sends at most one partial count per product), the
+    per-product counts are written once to the checkpoint folder, and the
+    total is their sum, so counts are exact.
     """
-    counts = lines.groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("linhas"))
-    total = F.sum("linhas").over(Window.partitionBy(F.lit(1)))
-    return (counts.withColumn("__total", total)
-            .where(F.col(PRODUCT).isNotNull() & (F.col("linhas") >= F.col("__total") * share))
+    ensure_checkpoint_dir(lines.sparkSession)
+    counts = lines.groupBy(PRODUCT).agg(F.count(F.lit(1)).alias("linhas")).checkpoint()
+    total = counts.agg(F.sum("linhas")).first()[0] or 0
+    return (counts.where(F.col(PRODUCT).isNotNull() & (F.col("linhas") >= F.lit(total * share)))
             .select(PRODUCT, "linhas"))
 
 
