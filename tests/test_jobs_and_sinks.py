@@ -233,3 +233,25 @@ def test_streams_resume_when_new_files_arrive(spark, odd, scratch):
     assert not diff(spark_rows(got), spark_rows(jobs.enrich_sales(spark, odd)))
     totals = sales_stream.store_totals_result(spark, f"{out}/totais")
     assert not diff(spark_rows(totals), spark_rows(sales_stream.store_totals(lines)))
+
+
+def test_report_csv_dialect_round_trip(spark, scratch):
+    df = spark.createDataFrame([(1, 'a,"b"', None), (2, " lead", "x\ny")],
+                               "id bigint, texto string, outro string")
+    path = f"{scratch}/r.csv"
+    for _ in range(2):  # a second write replaces the first
+        files.write_report_csv(df.orderBy("id"), path)
+    back = files.read_report_csv(spark, path, df.schema).orderBy("id").collect()
+    assert [tuple(r) for r in back] == [(1, 'a,"b"', None), (2, " lead", "x\ny")]
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{path}/part-*")))
+    assert '"a,""b"""' in text
+
+
+def test_json_collection_writes_explicit_nulls(spark, scratch):
+    from varejo.plans import reports
+
+    snap = spark.createDataFrame([(1, None), (None, "x")], "cod_id_cliente bigint, nom_nome string")
+    reports.write_customer_collection(snap, f"{scratch}/c")
+    docs = [json.loads(line) for p in glob.glob(f"{scratch}/c/part-*") for line in open(p)]
+    assert sorted(docs, key=str) == sorted([{"cod_id_cliente": 1, "nom_nome": None},
+                                            {"cod_id_cliente": None, "nom_nome": "x"}], key=str)

@@ -70,3 +70,11 @@ def test_named_reports_and_query_csv(spark, small, scratch):
     text = "".join(open(p).read() for p in glob.glob(f"{scratch}/q.csv/part-*"))
     assert text.splitlines() == ["n", str(t.lines.count())]
     assert glob.glob(f"{scratch}/rel_a.csv/part-*")
+
+
+def test_command_line_lists_every_job():
+    from varejo.__main__ import available_jobs
+
+    names = set(available_jobs())
+    assert {"enrich_sales", "archive_etl_run", "stream_enrich_sales", "frequent_itemsets"} <= names
+    assert len(names) >= 70

@@ -34,7 +34,8 @@ def write_report_csv(df: DataFrame, path: str, single_file: bool = False) -> Non
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a report back; quoted values may hold line breaks."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def write_id_list_csv(ids: DataFrame, path: str) -> None:
