@@ -89,8 +89,10 @@ def daily_demand_forecast(lines: DataFrame, products: DataFrame, horizon: int =
     series = recent.select(STORE, CATEGORY).distinct()
     days = series.select(STORE, CATEGORY, F.explode(F.sequence(
         F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))).alias("data"))
-    return (days.withColumn("dow", weekday_number(F.col("data")))
-            .join(recent, [STORE, CATEGORY, "dow"], "left")
+    # Series keys may be null (lines whose product has no category): match
+    # them null-safe.
+    return (_join_on_group(days.withColumn("dow", weekday_number(F.col("data"))), recent,
+                           [STORE, CATEGORY, "dow"])
             .select(STORE, CATEGORY, "data", F.coalesce("previsao", F.lit(0.0)).alias("previsao")))
 
 
