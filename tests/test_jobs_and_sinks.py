@@ -171,6 +171,11 @@ def test_archives_round_trip(spark, small, scratch):
                 z.writestr(member, body)
     got = {(r.archive, r.member, r.dataset, r.body) for r in read_archives(spark, scratch).collect()}
     assert got == {(a, m, d, b) for a, m, d, b in feed}
+    from varejo.sources.archives import read_archive_members
+
+    members = read_archive_members(spark, scratch)
+    assert members.rdd.getNumPartitions() == len({(a, m) for a, m, _, _ in feed})
+    assert {(r.archive, r.member, r.dataset, r.body) for r in members.collect()} == got
 
 
 def test_customer_master_history(spark, odd):

@@ -63,3 +63,73 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFr
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path))
     return files.select("path", "content", "modificationTime").mapInArrow(_members, MEMBER_SCHEMA)
+
+
+class _MemberPartition:
+    """One archive member to read (a picklable input partition)."""
+
+    def __init__(self, archive_path: str, member: str, modified: float):
+        self.archive_path = archive_path
+        self.member = member
+        self.modified = modified
+
+
+def _zip_member_source():
+    """The ``zipmembers`` data source class (built on first use, so the module
+    imports without the Python data source API)."""
+    import datetime as dt
+    import glob
+    import os
+
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    class MemberPartition(_MemberPartition, InputPartition):
+        def __init__(self, archive_path, member, modified):
+            _MemberPartition.__init__(self, archive_path, member, modified)
+            InputPartition.__init__(self, (archive_path, member))
+
+    class ZipMemberReader(DataSourceReader):
+        def __init__(self, options):
+            self.path = options["path"]
+            self.pattern = options.get("pathGlobFilter", "*.zip")
+
+        def partitions(self):
+            # Lists the central directory of each archive (metadata only); one
+            # partition per data member, so members are read in parallel.
+            parts = []
+            for archive_path in sorted(glob.glob(os.path.join(self.path, "**", self.pattern),
+                                                 recursive=True)):
+                modified = os.path.getmtime(archive_path)
+                with zipfile.ZipFile(archive_path) as archive:
+                    for info in archive.infolist():
+                        if not info.is_dir():
+                            parts.append(MemberPartition(archive_path, info.filename, modified))
+            return parts
+
+        def read(self, partition):
+            name = os.path.basename(partition.archive_path)
+            with zipfile.ZipFile(partition.archive_path) as archive:
+                body = archive.read(partition.member).decode("utf-8")
+            yield (name, partition.member.rsplit("/", 1)[-1], dataset_of(name), body,
+                   dt.datetime.fromtimestamp(partition.modified, tz=dt.timezone.utc))
+
+    class ZipMemberSource(DataSource):
+        @classmethod
+        def name(cls):
+            return "zipmembers"
+
+        def schema(self):
+            return MEMBER_SCHEMA
+
+        def reader(self, schema):
+            return ZipMemberReader(self.options)
+
+    return ZipMemberSource
+
+
+def read_archive_members(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """Members of the ZIP archives under a folder every executor can open as a
+    local path, one input partition per member (``read_archives`` reads any
+    Hadoop file system, one task per archive)."""
+    spark.dataSource.register(_zip_member_source())
+    return spark.read.format("zipmembers").option("path", path).option("pathGlobFilter", glob).load()
