@@ -173,6 +173,8 @@ def test_archives_round_trip(spark, small, scratch):
     assert got == {(a, m, d, b) for a, m, d, b in feed}
     from varejo.sources.archives import read_archive_members
 
+    summary = {r.saida: r.linhas for r in nightly.run_archives(spark, scratch, f"{scratch}/noite").collect()}
+    assert summary["vendas_enriquecidas"] == summary["vendas_parquet"] > 0
     members = read_archive_members(spark, scratch)
     assert members.rdd.getNumPartitions() == len({(a, m) for a, m, _, _ in feed})
     assert {(r.archive, r.member, r.dataset, r.body) for r in members.collect()} == got

@@ -19,7 +19,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varejo.functions.dates import sale_date, weekday_number
+from varejo.functions.dates import weekday_number
 from varejo.functions.text import code
 from varejo.operators.customers import RFM_REFERENCE_DATE
 from varejo.operators.enrich import repaired_lines

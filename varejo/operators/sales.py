@@ -19,7 +19,7 @@ from varejo.functions.text import code
 from varejo.operators.enrich import (ENRICHED_LINES_SQL, REPAIRED_LINES_SQL, WEIGHT,
                                      repaired_lines)
 from varejo.operators.joins import bounded_broadcast
-from varejo.schema import (ARRIVED_AT, CATEGORY, CUSTOMER, CUSTOMER_SEX, CUSTOMER_TYPE,
+from varejo.schema import (ARRIVED_AT, CATEGORY, CUSTOMER_SEX, CUSTOMER_TYPE,
                            DAY, DISCOUNT, GROSS, NET, PRODUCT, QUANTITY, RECEIPT, STORE)
 
 LATE_AFTER_DAYS = 2

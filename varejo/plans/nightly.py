@@ -33,6 +33,7 @@ from varejo.plans import reports, upserts
 from varejo.schema import LINE_COLUMNS, SALES_COLUMNS
 from varejo.sinks import documents, jdbc
 from varejo.sources import feeds
+from varejo.sources.archives import read_archives
 
 STEPS = ("quarentena", "vendas_enriquecidas", "tabela_vendas", "colecao_clientes",
          "vendas_parquet", "divergencias", "indicadores_sql")
@@ -84,6 +85,17 @@ def run(spark: SparkSession, feed: DataFrame, out_dir: str,
                    upserts.delivered_master(feed, "clientes"), out_dir, options)
 
 
+def run_archives(spark: SparkSession, archive_dir: str, out_dir: str,
+                 options: NightlyOptions | None = None) -> DataFrame:
+    """The nightly job straight from a folder of ZIP deliveries: the members
+    are landed once as Parquet under ``out_dir`` and parsed from there."""
+    landed = f"{out_dir}/entregas"
+    if not is_committed(spark, out_dir, "entregas"):
+        read_archives(spark, archive_dir).write.mode("overwrite").parquet(landed)
+        _commit(spark, out_dir, "entregas")
+    return run(spark, spark.read.parquet(landed), out_dir, options)
+
+
 def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,
             out_dir: str, options: NightlyOptions | None = None) -> DataFrame:
     """Steps 2 to 4 for typed sales lines and the two masters (resumable)."""
