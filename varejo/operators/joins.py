@@ -60,6 +60,9 @@ def left_join_null_safe(fact: DataFrame, dim: DataFrame, key: str,
     if measured_bytes(renamed) <= limit:
         right = F.broadcast(renamed)
         return fact.join(right, fact[key].eqNullSafe(right[other]), "left").drop(other)
+    if fact.isStreaming:
+        # Hot keys of a stream are unknown up front: plain shuffle join.
+        return fact.join(renamed, fact[key].eqNullSafe(renamed[other]), "left").drop(other)
     return salted_left_join(fact, dim, key)
 
 
