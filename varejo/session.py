@@ -29,6 +29,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str, str]:
+    """Settings sized for a cluster with ``total_cores`` task slots.
+
+    File splits of 256 MB keep scan tasks few but still many times the slots
+    (100 TB is about 400,000 splits). Shuffles start from enough partitions for
+    every slot to run several waves, or for about 128 MB per partition when the
+    input size is known, and AQE coalesces small ones and splits skewed ones at
+    run time.
+    """
+    partitions = max(3 * total_cores, 200)
+    if input_bytes:
+        partitions = max(partitions, input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "varejo",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or get a session with the recommended settings."""
