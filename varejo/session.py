@@ -33,14 +33,16 @@ def cluster_conf(total_cores: int, input_bytes: int | None = None) -> dict[str,
     """Settings sized for a cluster with ``total_cores`` task slots.
 
     File splits of 256 MB keep scan tasks few but still many times the slots
-    (100 TB is about 400,000 splits). Shuffles start from enough partitions for
-    every slot to run several waves, or for about 128 MB per partition when the
-    input size is known, and AQE coalesces small ones and splits skewed ones at
-    run time.
+    (100 TB is about 400,000 splits). Shuffles carry projected, map-side
+    combined data, taken as a quarter of the input: they start from about
+    256 MB per partition (at least three waves of the slots, at most 100,000
+    partitions, since map outputs times reducers is the number of shuffle
+    blocks), and AQE coalesces small partitions and splits skewed ones.
     """
     partitions = max(3 * total_cores, 200)
     if input_bytes:
-        partitions = max(partitions, input_bytes // (128 * 1024 * 1024))
+        partitions = max(partitions, input_bytes // 4 // (256 * 1024 * 1024))
+    partitions = min(partitions, 100_000)
     return {
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.shuffle.partitions": str(partitions),
