@@ -63,6 +63,8 @@ CASES = [
     (jobs.heavy_hitter_products, sketches.HEAVY_HITTER_PRODUCTS_SQL),
     (jobs.store_key_repair_rate, quality.STORE_KEY_REPAIR_RATE_SQL),
     (jobs.return_lines_report, quality.RETURN_LINES_REPORT_SQL),
+    (jobs.customer_master_quality, quality.CUSTOMER_MASTER_QUALITY_SQL),
+    (jobs.product_master_quality, quality.PRODUCT_MASTER_QUALITY_SQL),
 ]
 
 

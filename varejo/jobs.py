@@ -194,6 +194,14 @@ def return_lines_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.return_lines_report(_lines(spark, base_dir))
 
 
+def customer_master_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.customer_master_quality(_tables(spark, base_dir).shoppers)
+
+
+def product_master_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.product_master_quality(_tables(spark, base_dir).products)
+
+
 def dimension_key_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return quality.dimension_key_duplicates(t.lines, t.shoppers, t.products)

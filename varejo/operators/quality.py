@@ -270,3 +270,74 @@ SELECT cod_id_loja, CAST(year(d) AS INTEGER) AS ano, CAST(month(d) AS INTEGER) A
        CAST(sum(val_valor_com_desc) AS DECIMAL(28,4)) AS valor_devolvido
 FROM x WHERE d IS NOT NULL GROUP BY ALL
 """
+
+
+# Data-quality rules of the customer master: (rule name, SQL condition).
+# Conditions are plain SQL so that DuckDB can state the same report; {match}
+# stands for the regular-expression test and {marks} for the pattern of
+# Unicode combining marks, which the two SQL dialects spell differently.
+CUSTOMER_MASTER_RULES = [
+    ("id_nulo", "cod_id_cliente IS NULL"),
+    ("nome_nulo", "nom_nome IS NULL"),
+    ("nome_vazio", "trim(nom_nome) = ''"),
+    ("nome_texto_null", "upper(trim(nom_nome)) = 'NULL'"),
+    ("nome_espacos_extras", "nom_nome <> trim(nom_nome)"),
+    ("nome_maiusculas", "nom_nome = upper(nom_nome) AND nom_nome <> lower(nom_nome)"),
+    ("nome_acento_decomposto", "{match}(nom_nome, '{marks}')"),
+    ("nascimento_nulo", "dat_data_nascimento IS NULL"),
+    ("nascimento_vazio", "trim(dat_data_nascimento) = ''"),
+    ("nascimento_1900_01_01", "dat_data_nascimento = '1900-01-01'"),
+    ("nascimento_dd_mm_aaaa", "{match}(dat_data_nascimento, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')"),
+    ("tipo_fora_do_padrao", "des_tipo_cliente IS NULL OR des_tipo_cliente NOT IN ('PF', 'PJ')"),
+    ("sexo_fora_do_padrao", "des_sexo_cliente IS NOT NULL AND des_sexo_cliente NOT IN ('F', 'M', 'N')"),
+]
+
+# Data-quality rules of the product master: (rule name, SQL condition).
+PRODUCT_MASTER_RULES = [
+    ("id_nulo", "cod_id_produto IS NULL"),
+    ("descricao_nula", "des_produto IS NULL"),
+    ("descricao_espacos_extras", "des_produto <> trim(des_produto)"),
+    ("descricao_longa", "length(des_produto) > 120"),
+    ("unidade_fora_do_padrao", "des_unidade IS NULL OR des_unidade NOT IN ('KG', 'UN')"),
+    ("codigo_barras_ausente", "cod_codigo_barras IS NULL OR trim(cod_codigo_barras) = ''"),
+    ("codigo_barras_formato",
+     "trim(cod_codigo_barras) <> '' AND NOT {match}(trim(cod_codigo_barras), '^([0-9]{{8}}|[0-9]{{13}})$')"),
+    ("categoria_nula", "cod_id_categoria_produto IS NULL"),
+    ("lista_categorias_vazia", "arr_categorias_produto IS NULL OR trim(arr_categorias_produto) IN ('', '[]')"),
+]
+
+
+SPARK_REGEX = {"match": "regexp_like", "marks": "\\\\p{M}"}
+DUCKDB_REGEX = {"match": "regexp_matches", "marks": "\\p{M}"}
+
+
+def _rule_report(df: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    """(regra, linhas): rows meeting each rule, every rule listed, in one pass."""
+    counts = df.agg(*[F.count(F.when(F.expr(cond.format(**SPARK_REGEX)), 1)).alias(name)
+                      for name, cond in rules])
+    pairs = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
+    return counts.select(F.expr(f"stack({len(rules)}, {pairs}) AS (regra, linhas)"))
+
+
+def customer_master_quality(shoppers: DataFrame) -> DataFrame:
+    """Rows of the customer master breaking each quality rule (names that are
+    null, empty, the text NULL, padded, all capitals or in decomposed Unicode;
+    birth dates missing, placeholder or dd/MM/yyyy; non-standard type or sex)."""
+    return _rule_report(shoppers, CUSTOMER_MASTER_RULES)
+
+
+def product_master_quality(products: DataFrame) -> DataFrame:
+    """Rows of the product master breaking each quality rule (descriptions,
+    units, barcode shape, category fields)."""
+    return _rule_report(products, PRODUCT_MASTER_RULES)
+
+
+def _rules_sql(table: str, rules: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS regra, count(*) FILTER (WHERE {cond.format(**DUCKDB_REGEX)}) AS linhas "
+        f"FROM {table}"
+        for name, cond in rules)
+
+
+CUSTOMER_MASTER_QUALITY_SQL = _rules_sql("shoppers", CUSTOMER_MASTER_RULES)
+PRODUCT_MASTER_QUALITY_SQL = _rules_sql("products", PRODUCT_MASTER_RULES)
