@@ -54,11 +54,26 @@ def refresh_collection(df: DataFrame, collection_factory: Callable[[], object],
     def insert_partition(rows):
         coll = collection_factory()
         for batch in _batches(rows, batch_size):
-            coll.insert_many(batch)
+            _write_batch(coll, batch)
 
     df.foreachPartition(insert_partition)
 
 
+def _write_batch(coll, batch: list[dict]) -> None:
+    """Insert one batch. With a MongoDB collection each document is written as
+    a replace-or-insert by its deterministic id, so a retried task rewrites the
+    same documents instead of failing on, or duplicating, them."""
+    try:
+        from pymongo import ReplaceOne
+    except ImportError:
+        ReplaceOne = None
+    if ReplaceOne is not None and hasattr(coll, "bulk_write"):
+        coll.bulk_write([ReplaceOne({"_id": d["_id"]}, d, upsert=True) for d in batch],
+                        ordered=False)
+    else:
+        coll.insert_many(batch)
+
+
 def mongo_collection_factory(uri: str, database: str, collection: str) -> Callable[[], object]:
     """A factory of MongoDB collections (needs the pymongo package)."""
     def factory():
