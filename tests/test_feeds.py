@@ -115,3 +115,17 @@ def test_matches_brute_force_reader(spark, folder, dataset):
     got = spark_rows(feeds.ingest(spark.read.parquet(f"{base}/feed_files.parquet"), dataset))
     gap = diff(got, ref.ingest(rows, dataset))
     assert not gap, gap
+
+
+def test_broken_members_give_no_rows(spark):
+    # Made-up broken deliveries: a truncated JSON body, a CSV with only a
+    # header, an empty body and a JSON record holding a nested value.
+    feed = spark.createDataFrame([
+        ("v.zip", "a.json", "vendas", '[{"COD_ID_LOJA": 1, ', T0),
+        ("v.zip", "b.csv", "vendas", "COD_ID_LOJA;COD_ID_VENDA_UNICO\r\n", T0),
+        ("v.zip", "c.csv", "vendas", "", T0),
+        ("v.zip", "d.json", "vendas", '[{"COD_ID_LOJA": 2, "COD_ID_VENDA_UNICO": {"x": [1]}}]', T0),
+    ], FEED_SCHEMA)
+    rows = feeds.ingest(feed, "vendas").collect()
+    assert [(r.member, r.cod_id_loja, r.cod_id_venda_unico) for r in rows] == [
+        ("d.json", 2, '{"x":[1]}')]
