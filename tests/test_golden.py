@@ -189,3 +189,18 @@ def test_salted_join_equals_broadcast_join(spark, odd):
     forced = left_join_null_safe(lines, shoppers, "cod_id_cliente", limit=0)
     assert not diff(spark_rows(plain), spark_rows(salted))
     assert not diff(spark_rows(plain), spark_rows(forced))
+
+
+def test_hot_key_detection_finds_the_counter_sale_account(spark, medium):
+    from varejo.operators.joins import hot_keys, salted_left_join
+
+    lines = spark.read.parquet(f"{medium}/receipt_lines.parquet").select("cod_id_cliente", "cod_id_venda_unico")
+    assert [r[0] for r in hot_keys(lines, "cod_id_cliente", share=0.05).collect()] == [1000]
+    shoppers = spark.read.parquet(f"{medium}/shoppers.parquet").select("cod_id_cliente", "nom_nome")
+    joined = salted_left_join(lines, shoppers, "cod_id_cliente", salts=8, share=0.05)
+    spread = (lines.where(F.col("cod_id_cliente") == 1000)
+              .select(F.pmod(F.xxhash64("cod_id_cliente", "cod_id_venda_unico"), F.lit(8)).alias("s"))
+              .distinct().count())
+    assert spread > 1
+    assert joined.count() == lines.join(shoppers, lines["cod_id_cliente"].eqNullSafe(shoppers["cod_id_cliente"]),
+                                        "left").count()
