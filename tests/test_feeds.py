@@ -129,3 +129,61 @@ def test_broken_members_give_no_rows(spark):
     rows = feeds.ingest(feed, "vendas").collect()
     assert [(r.member, r.cod_id_loja, r.cod_id_venda_unico) for r in rows] == [
         ("d.json", 2, '{"x":[1]}')]
+
+
+def _feed_rows(base):
+    return duckdb.sql(f"select archive, member, dataset, body, arrived_at "
+                      f"from '{base}/feed_files.parquet'").fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_header_check_matches_brute_force(spark, folder):
+    import json
+    import re
+
+    from conftest import data_dir
+
+    base = data_dir(folder)
+    expected = {}
+    for archive, member, dataset, body, _ in _feed_rows(base):
+        if member.lower().endswith(".json"):
+            obj = json.loads(body.lstrip("\ufeff"))
+            raw = list(dict.fromkeys(k for rec in obj for k in rec)) if isinstance(obj, list) else list(obj)
+        else:
+            raw = re.split(r"\r?\n", body, maxsplit=1)[0].split(";")
+        names = [ref.norm_name(n) for n in raw]
+        declared = set(ref.DECLARED[dataset])
+        expected[(archive, member)] = (dataset, sorted(declared - set(names)),
+                                       sorted(set(names) - declared), len(set(names)) < len(names))
+    got = {(r.archive, r.member): (r.dataset, r.faltando, r.extras, r.colisao)
+           for r in feeds.header_check(spark.read.parquet(f"{base}/feed_files.parquet")).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_value_audit_matches_brute_force(spark, folder):
+    from collections import Counter
+
+    from conftest import data_dir
+
+    base = data_dir(folder)
+    cells, nulls, bad = Counter(), Counter(), Counter()
+    for archive, member, dataset, body, _ in set(_feed_rows(base)):
+        for names, vals in ref.records(member, body):
+            for n, v in zip(names, vals):
+                col = ref.norm_name(n)
+                kind = ref.DECLARED[dataset].get(col)
+                if kind is None:
+                    continue
+                key = (dataset, col)
+                cells[key] += 1
+                if v is None or v in ref.NULL_TOKENS:
+                    nulls[key] += 1
+                elif kind == "integer" and ref.to_integer(v) is None:
+                    bad[key] += 1
+                elif kind == "measure" and ref.to_measure(v) is None:
+                    bad[key] += 1
+    expected = {k: (cells[k], nulls[k], bad[k]) for k in cells}
+    got = {(r.dataset, r.coluna): (r.celulas, r.nulos, r.invalidos)
+           for r in feeds.value_audit(spark.read.parquet(f"{base}/feed_files.parquet")).collect()}
+    assert got == expected
