@@ -6,7 +6,7 @@ from __future__ import annotations
 import glob
 
 from varejo import jobs
-from varejo.operators import enrich
+from varejo.operators import enrich, indicators
 from varejo.sinks import files
 from varejo.sources import feeds
 from varejo.sources.tables import RetailTables
@@ -16,17 +16,30 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _indicator_plans(spark, base):
+    t = RetailTables.load(spark, base)
+    w = enrich.weighted_lines(t.lines, t.products, t.shoppers)
+    return {
+        "enrich_sales": enrich.enrich_sales(t.lines, t.products, t.shoppers),
+        "best_selling_products": indicators.best_selling_products(w),
+        "most_active_customers": indicators.most_active_customers(w),
+        "receipts_per_day": indicators.receipts_per_day(t.lines),
+        "distinct_products_per_day": indicators.distinct_products_per_day(t.lines),
+        "most_discounted_products": indicators.most_discounted_products(w),
+        "top_customers_best_weekday": indicators.top_customers_best_weekday(w),
+        "monthly_store_revenue": jobs.monthly_store_revenue(spark, base),
+        "customer_rfm": jobs.customer_rfm(spark, base),
+    }
+
+
 def test_indicators_and_enrichment_run_without_python(spark, small):
-    for job in (jobs.enrich_sales, jobs.best_selling_products, jobs.most_active_customers,
-                jobs.receipts_per_day, jobs.distinct_products_per_day,
-                jobs.most_discounted_products, jobs.top_customers_best_weekday,
-                jobs.monthly_store_revenue, jobs.customer_rfm):
-        plan = plan_text(job(spark, small))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+    for name, df in _indicator_plans(spark, small).items():
+        plan = plan_text(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
 def test_scan_reads_only_needed_columns(spark, small):
-    plan = plan_text(jobs.receipts_per_day(spark, small))
+    plan = plan_text(_indicator_plans(spark, small)["receipts_per_day"])
     assert "ReadSchema: struct<cod_id_loja:bigint,num_anomesdia:bigint,cod_id_venda_unico:string>" in plan
     assert "PushedFilters: [IsNotNull(cod_id_venda_unico)]" in plan
     dated = plan_text(jobs.late_arrival_report(spark, small))

@@ -16,9 +16,10 @@ from varejo.operators import (baskets, customers, enrich, graph, indicators, mod
                               sales, sketches)
 from varejo.plans import nightly, reports, upserts
 from varejo.session import new_run_dir
+from varejo.sinks import files
 from varejo.sources import feeds
-from varejo.streaming import sales_stream
 from varejo.sources.tables import RetailTables, read_feed_files
+from varejo.streaming import sales_stream
 
 
 def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
@@ -56,25 +57,38 @@ def unresolved_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # --- the six indicators and the top customers --------------------------------
+# Each indicator job writes its report as an ordered CSV folder with a header,
+# named as the published report, and returns the rows read back from it.
+
+def _published(spark: SparkSession, report: str, df: DataFrame) -> DataFrame:
+    path = f"{new_run_dir(spark, 'indicadores_sql')}/{report}.csv"
+    files.write_report_csv(df, path)
+    return files.read_report_csv(spark, path, df.schema)
+
 
 def best_selling_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.best_selling_products(_weighted(spark, base_dir))
+    return _published(spark, "produtos_mais_vendidos",
+                      indicators.best_selling_products(_weighted(spark, base_dir)))
 
 
 def most_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.most_active_customers(_weighted(spark, base_dir))
+    return _published(spark, "clientes_mais_compraram",
+                      indicators.most_active_customers(_weighted(spark, base_dir)))
 
 
 def receipts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.receipts_per_day(_tables(spark, base_dir).lines)
+    return _published(spark, "vendas_por_dia",
+                      indicators.receipts_per_day(_tables(spark, base_dir).lines))
 
 
 def distinct_products_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.distinct_products_per_day(_tables(spark, base_dir).lines)
+    return _published(spark, "produtos_distintos_por_dia",
+                      indicators.distinct_products_per_day(_tables(spark, base_dir).lines))
 
 
 def most_discounted_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.most_discounted_products(_weighted(spark, base_dir))
+    return _published(spark, "produtos_maior_desconto",
+                      indicators.most_discounted_products(_weighted(spark, base_dir)))
 
 
 def top20_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +102,8 @@ def top_customer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_customers_best_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
-    return indicators.top_customers_best_weekday(_weighted(spark, base_dir))
+    return _published(spark, "top20_melhor_dia_semana",
+                      indicators.top_customers_best_weekday(_weighted(spark, base_dir)))
 
 
 def customer_weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:

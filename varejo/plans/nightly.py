@@ -31,7 +31,7 @@ from pyspark.errors import AnalysisException
 from varejo.operators import enrich
 from varejo.plans import reports, upserts
 from varejo.schema import LINE_COLUMNS, SALES_COLUMNS
-from varejo.sinks import documents, jdbc
+from varejo.sinks import documents, files, jdbc
 from varejo.sources import feeds
 from varejo.sources.archives import read_archives
 
@@ -153,7 +153,7 @@ def summary(spark: SparkSession, out_dir: str, options: NightlyOptions | None =
     for name in reports.DISCREPANCY_LISTS:
         schema = T.StructType([T.StructField(name, T.LongType())])
         parts.append((f"divergencias/{name}",
-                      reports.files.read_report_csv(spark, f"{out_dir}/divergencias/{name}.csv", schema)))
+                      files.read_report_csv(spark, f"{out_dir}/divergencias/{name}.csv", schema)))
     for name in reports.INDICATORS:
         parts.append((f"indicadores_sql/{name}",
                       spark.read.option("header", "true").csv(f"{out_dir}/indicadores_sql/{name}.csv")))
