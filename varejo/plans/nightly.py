@@ -72,15 +72,18 @@ def _commit(spark: SparkSession, out_dir: str, step: str) -> None:
 
 
 def delivered_sales(feed: DataFrame) -> DataFrame:
-    """Typed sales lines of every delivered sales member."""
-    return feeds.ingest(feed, "vendas", fail_on_collision=True).select(*SALES_COLUMNS)
+    """Typed sales lines of every delivered sales member, with the member's
+    arrival time as the lines' arrival."""
+    typed = feeds.typed_records(feeds.member_records(feed, "vendas"), "vendas",
+                                fail_on_collision=True, keep=("arrived_at",))
+    return typed.select(*SALES_COLUMNS, "arrived_at")
 
 
 def run(spark: SparkSession, feed: DataFrame, out_dir: str,
         options: NightlyOptions | None = None) -> DataFrame:
     """Run (or resume) the nightly job from delivered members into ``out_dir``;
     returns one row per output with the rows it holds."""
-    lines = delivered_sales(feed).withColumn("arrived_at", F.lit(None).cast("timestamp"))
+    lines = delivered_sales(feed)
     return publish(spark, lines, upserts.delivered_master(feed, "produtos"),
                    upserts.delivered_master(feed, "clientes"), out_dir, options)
 

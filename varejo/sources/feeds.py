@@ -166,17 +166,25 @@ def ingest(feed: DataFrame, dataset: str, fail_on_collision: bool = False) -> Da
     return typed_records(member_records(feed, dataset), dataset, fail_on_collision)
 
 
-def typed_records(records: DataFrame, dataset: str, fail_on_collision: bool = False) -> DataFrame:
-    """Typed declared columns of parsed records, with archive and member."""
+def typed_records(records: DataFrame, dataset: str, fail_on_collision: bool = False,
+                  keep: tuple[str, ...] = ("archive", "member")) -> DataFrame:
+    """Typed declared columns of parsed records, after the ``keep`` columns
+    (archive and member by default)."""
     declared = DECLARED[dataset]
     recs = records.withColumn("nn", normalised_names(F.col("names")))
-    archive = F.col("archive")
+    guard = None
     if fail_on_collision:
         clash = F.size(F.array_distinct("nn")) < F.size("nn")
-        archive = F.when(clash, F.raise_error(F.concat(
+        guard = F.when(clash, F.raise_error(F.concat(
             F.lit("two column names normalise alike in "), F.col("archive"), F.lit("/"),
-            F.col("member")))).otherwise(archive)
-    cols = [archive.alias("archive"), F.col("member")]
+            F.col("member"))))
+    cols = []
+    for i, name in enumerate(keep):
+        col = F.col(name)
+        if guard is not None and i == 0:
+            # The check rides on a returned column so that it is always evaluated.
+            col = guard.otherwise(col)
+        cols.append(col.alias(name))
     for name, kind in declared.items():
         cols.append(typed_value(_cell(F.col("nn"), F.col("vals"), name), kind)
                     .cast(spark_type(kind)).alias(name.lower()))
@@ -193,13 +201,8 @@ def ingest_all(feed: DataFrame) -> dict[str, DataFrame]:
 def ingest_with_order(feed: DataFrame, dataset: str) -> DataFrame:
     """Like ``ingest``, keeping arrived_at and the record position for choosing
     the newest delivery of an id."""
-    declared = DECLARED[dataset]
-    recs = member_records(feed, dataset).withColumn("nn", normalised_names(F.col("names")))
-    cols = [F.col(c) for c in MEMBER_KEYS] + [F.col("rec")]
-    for name, kind in declared.items():
-        cols.append(typed_value(_cell(F.col("nn"), F.col("vals"), name), kind)
-                    .cast(spark_type(kind)).alias(name.lower()))
-    return recs.select(*cols)
+    return typed_records(member_records(feed, dataset), dataset,
+                         keep=("archive", "member", "dataset", "arrived_at", "rec"))
 
 
 def _declared_array(dataset: Column) -> Column:
