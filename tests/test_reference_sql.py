@@ -8,6 +8,7 @@ from varejo import jobs
 from varejo.operators import (baskets, customers, enrich, indicators, quality, sales,
                               sketches)
 from varejo.plans import reports, upserts
+from varejo.sources import feeds
 from varejo.streaming import sales_stream
 from varejo.testing import diff, duckdb_rows, spark_rows
 
@@ -65,6 +66,7 @@ CASES = [
     (jobs.return_lines_report, quality.RETURN_LINES_REPORT_SQL),
     (jobs.customer_master_quality, quality.CUSTOMER_MASTER_QUALITY_SQL),
     (jobs.product_master_quality, quality.PRODUCT_MASTER_QUALITY_SQL),
+    (jobs.delivery_arrival_lag, feeds.DELIVERY_ARRIVAL_LAG_SQL),
 ]
 
 

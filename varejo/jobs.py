@@ -311,6 +311,11 @@ def feed_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.value_audit(read_feed_files(spark, base_dir))
 
 
+def delivery_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals, members and hours from delivery date to arrival per dataset and month."""
+    return feeds.delivery_arrival_lag(read_feed_files(spark, base_dir))
+
+
 def duplicate_feed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members delivered more than once with identical content."""
     return feeds.duplicate_deliveries(read_feed_files(spark, base_dir))

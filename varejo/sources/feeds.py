@@ -270,3 +270,39 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
                  F.max("arrived_at").alias("ultima"))
             .where(F.col("copias") > 1)
             .select("archive", "member", "copias", "primeira", "ultima"))
+
+
+def delivery_arrival_lag(feed: DataFrame) -> DataFrame:
+    """Per dataset and month of the delivery date written in the archive name
+    (``<dataset>_<yyyyMMdd>_...``): arrivals (feed rows), distinct members, and
+    the mean and largest hours from the start of the delivery date (UTC) to
+    each arrival. Archives without a readable date form the null month."""
+    stamp = F.regexp_extract(F.col("archive"), r"_([0-9]{8})_", 1)
+    delivered = F.try_to_date(F.when(stamp != "", stamp), "yyyyMMdd")
+    hours = (F.unix_micros(F.col("arrived_at")) -
+             F.unix_date(F.col("entrega")).cast("long") * 86_400_000_000) / 3_600_000_000
+    return (feed.withColumn("entrega", delivered)
+            .withColumn("horas", hours)
+            .groupBy("dataset", F.year("entrega").alias("ano"), F.month("entrega").alias("mes"))
+            .agg(F.count(F.lit(1)).alias("chegadas"),
+                 F.count_distinct("archive", "member").alias("membros"),
+                 F.avg("horas").cast("double").alias("atraso_medio_horas"),
+                 F.max("horas").cast("double").alias("atraso_max_horas")))
+
+
+# Reference SQL (DuckDB over feed_files) for the delivery lag report.
+DELIVERY_ARRIVAL_LAG_SQL = """
+WITH f AS (
+  SELECT *, CAST(try_strptime(nullif(regexp_extract(archive, '_([0-9]{8})_', 1), ''), '%Y%m%d') AS DATE)
+              AS entrega
+  FROM feed_files
+), h AS (
+  SELECT *, (epoch_us(arrived_at) - CAST(date_diff('day', DATE '1970-01-01', entrega) AS BIGINT)
+             * 86400000000) / 3600000000.0 AS horas
+  FROM f
+)
+SELECT dataset, CAST(year(entrega) AS INTEGER) AS ano, CAST(month(entrega) AS INTEGER) AS mes,
+       count(*) AS chegadas, count(DISTINCT (archive, member)) AS membros,
+       CAST(avg(horas) AS DOUBLE) AS atraso_medio_horas, CAST(max(horas) AS DOUBLE) AS atraso_max_horas
+FROM h GROUP BY ALL
+"""
