@@ -100,8 +100,8 @@ def store_totals_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     """Running totals per store in update mode; each micro-batch's updated
     stores land in ``<out_dir>/atualizacoes/lote=<batch id>``."""
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("lote", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .parquet(f"{out_dir}/atualizacoes/lote={batch_id}"))
+        # The folder name carries the batch id (read back as column ``lote``).
+        batch.write.mode("overwrite").parquet(f"{out_dir}/atualizacoes/lote={batch_id}")
 
     return _run(store_totals(lines).writeStream.outputMode("update")
                 .option("checkpointLocation", checkpoint_dir)
