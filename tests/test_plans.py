@@ -91,3 +91,22 @@ def test_command_line_lists_every_job():
     names = set(available_jobs())
     assert {"enrich_sales", "archive_etl_run", "stream_enrich_sales", "frequent_itemsets"} <= names
     assert len(names) >= 70
+
+
+def test_cluster_conf_sizes_partitions():
+    from varejo.session import cluster_conf
+
+    small = cluster_conf(64)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = cluster_conf(8000, 100 * 2**40)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert int(cluster_conf(1000, 2**40)["spark.sql.shuffle.partitions"]) == 3000
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 2**20)
+
+
+def test_command_line_run_writes_output(spark, small, scratch):
+    from varejo.__main__ import main
+
+    out = f"{scratch}/cli"
+    assert main(["run", "receipt_key_violations", small, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.receipt_key_violations(spark, small).count()
