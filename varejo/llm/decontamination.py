@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +121,15 @@ def search_shard(texts: pa.Array, phrases: Phrases, with_text: bool) -> dict[str
     return found
 
 
+def shared_phrases(benchmark: DataFrame, window_words: int, item_col: str, item_text_col: str) -> Broadcast[Phrases]:
+    """The benchmark's words for all tasks, once its size is known to allow it."""
+    size = benchmark.agg(F.sum(F.octet_length(F.col(item_text_col).cast("string")))).first()[0] or 0
+    if size > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes; search it in parts of at most {MAX_BENCHMARK_BYTES}")
+    items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("string")).collect()
+    return benchmark.sparkSession.sparkContext.broadcast(Phrases.of([tuple(row) for row in items], window_words))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
                             id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                             item_text_col: str = "text", with_text: bool = False) -> DataFrame:
@@ -131,11 +141,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     (A-Z) whatever stands between them. A null text has no words and stays null; items
     without words are never found, and an item without an id is found but not listed.
     """
-    size = benchmark.agg(F.sum(F.octet_length(F.col(item_text_col).cast("string")))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search it in parts of at most {MAX_BENCHMARK_BYTES}")
-    items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("string")).collect()
-    shared = docs.sparkSession.sparkContext.broadcast(Phrases.of([tuple(row) for row in items], window_words))
+    shared = shared_phrases(benchmark, window_words, item_col, item_text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kinds = {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "clean_text": pa.string()}
 
@@ -149,3 +155,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(search, f"doc_id {id_type}, n_words long, n_hit long, items array<string>"
                                    + (", clean_text string" if with_text else ""))
+
+
+def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                              text_col: str = "text", item_col: str = "item_id",
+                              item_text_col: str = "text") -> DataFrame:
+    """``docs`` with the passages found taken out of their texts; a document that
+    consists of such passages alone goes. All others stay as they are."""
+    shared = shared_phrases(benchmark, window_words, item_col, item_text_col)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for shard in by_bytes(whole, text_col, SHARD_BYTES):
+                found = search_shard(shard.column(text_col), shared.value, with_text=True)
+                at = shard.schema.get_field_index(text_col)
+                cleaned = shard.set_column(at, shard.schema.field(at), pa.array(found["clean_text"], shard.schema.field(at).type))
+                yield cleaned.filter(pa.array((found["n_hit"] == 0) | (found["n_hit"] < found["n_words"])))
+
+    return docs.mapInArrow(remove, docs.schema)

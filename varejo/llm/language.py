@@ -31,7 +31,10 @@ TRAIN_CHARS = 1500
 SEQUENCE_WORDS = 100
 ROUNDS = 25
 BATCH_BYTES = 6 << 20
-MEMORY_WORDS = 1_000_000
+#: Words whose scores one task remembers.
+MEMORY_WORDS = 250_000
+#: A text in which no language reaches this share of the words has none.
+MIN_SHARE = 0.4
 NO_LANGUAGE = "und"
 START, END = "\x02", "\x03"
 
@@ -184,6 +187,15 @@ def fit_language_model(docs: DataFrame, train_docs: int = TRAIN_DOCS, train_char
     return train([row["text"] for row in sample], [row["lang"] for row in sample])
 
 
+def labelled(texts: list[str | None], model: LanguageModel, memory: ChunkMemory) -> tuple[list[str], list[float]]:
+    """Each text's language and that language's share of its words."""
+    words = [WORD.findall(text.lower()) if text and model.languages else [] for text in texts]
+    shares = document_shares(words, model, memory)
+    best = shares.argmax(axis=1)
+    return ([model.languages[k] if w else NO_LANGUAGE for k, w in zip(best, words, strict=True)],
+            [float(share[k]) if w else 0.0 for share, k, w in zip(shares, best, words, strict=True)])
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred and score (the language's share of the words, 0 to 1) of every row.
@@ -193,24 +205,40 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few MB, whatever the data's size
-    id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = shared.value
-        memory = ChunkMemory(lambda words: list(field.word_scores(words)), limit=MEMORY_WORDS // 4)
+        memory = word_memory(shared.value)
         for whole in batches:
             for batch in by_bytes(whole, "text", BATCH_BYTES):
-                words = [WORD.findall(t.lower()) if t and field.languages else [] for t in batch.column("text").to_pylist()]
-                shares = document_shares(words, field, memory)
-                best = shares.argmax(axis=1) if field.languages else np.zeros(len(words), int)
-                named = [field.languages[k] if w else NO_LANGUAGE for k, w in zip(best, words, strict=True)]
-                score = [float(s[k]) if w else 0.0 for s, k, w in zip(shares, best, words, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(named, pa.string()),
-                                                  pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"])
+                languages, scores = labelled(batch.column("text").to_pylist(), shared.value, memory)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()),
+                                                  pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
+    id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(identify, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = MIN_SHARE,
+                    text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a language with at least ``min_share`` of its words."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = word_memory(shared.value)
+        for whole in batches:
+            for batch in by_bytes(whole, text_col, BATCH_BYTES):
+                languages, scores = labelled(batch.column(text_col).to_pylist(), shared.value, memory)
+                stays = [language != NO_LANGUAGE and score >= min_share
+                         for language, score in zip(languages, scores, strict=True)]
+                yield batch.filter(pa.array(stays, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def word_memory(model: LanguageModel) -> ChunkMemory:
+    return ChunkMemory(lambda words: list(model.word_scores(words)), limit=MEMORY_WORDS)
+
+
 def document_shares(words: list[list[str]], model: LanguageModel, memory: ChunkMemory) -> np.ndarray:
     """Each document's expected share of words in each language."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))

@@ -274,7 +274,8 @@ def left_apart(members: DataFrame, roots: DataFrame, sets: DataFrame, signed_nod
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """doc_id, n_shingles, component_id and kept of every row of ``docs``.
+    """doc_id, n_shingles, component_id, kept and text_mark (a hash of the text) of every
+    row of ``docs``.
 
     Documents are linked when their shingle sets' intersection is at least
     ``min_percent`` hundredths of the union. component_id is the smallest id that
@@ -307,4 +308,14 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str
     of_set = grouped.join(smallest, "root").select(F.col("node").alias("set_key"), "component_id")
     return marks.join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"))
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "text_mark")
+
+
+def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str = "doc_id",
+                         text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stay, one of each group of near duplicates."""
+    dropped = stored(near_duplicates(docs, min_percent, id_col, text_col).where("not kept")
+                     .select(F.col("doc_id").alias("dropped_id"), F.col("text_mark").alias("dropped_mark")), "near-copies")
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"])
+                     & (F.xxhash64(text) == dropped["dropped_mark"]), "left_anti")
