@@ -60,7 +60,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = (heads.groupBy("text_sha256")
               .agg(best("slice_keep").alias("keep_id"), F.sum("slice_size").alias("group_size"))
               .withColumn("keep_slice", F.pmod(F.xxhash64("keep_id"), F.lit(slices))))
-    return ordered.join(groups, "text_sha256").select(
+    # Joined by slice as well, a text with very many copies is spread over tasks.
+    decided = heads.select("text_sha256", "slice").join(groups, "text_sha256")
+    return ordered.join(decided, ["text_sha256", "slice"]).select(
         "doc_id", "keep_id", "group_size",
         ((F.col("place") == 1) & (F.col("slice") == F.col("keep_slice"))).alias("kept"),
         "text_sha256", *(["carried"] if carry else []))
