@@ -15,6 +15,15 @@ MEMORY_CHUNKS = 800_000
 BATCH_CHARS = 1 << 20
 
 
+class Known(dict):
+    """Chunks remembered for good, and behind them those of the current batch."""
+
+    current: dict[Hashable, Any] = {}
+
+    def __missing__(self, chunk: Hashable) -> Any:
+        return self.current[chunk]
+
+
 class ChunkMemory:
     """Encodes the unseen chunks of a batch together, in batches balanced by size.
 
@@ -22,9 +31,9 @@ class ChunkMemory:
     ones are remembered for the current batch only.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Any]], known: dict[Hashable, Any] | None = None,
+    def __init__(self, encode: Callable[[list], list[Any]], known: dict[Hashable, Any] | None = None,
                  limit: int = MEMORY_CHUNKS):
-        self.encode, self.known, self.limit = encode, dict(known or {}), limit
+        self.encode, self.known, self.limit = encode, Known(known or {}), limit
 
     def look_up(self, texts: Sequence[Sequence[Hashable]]) -> Callable[[Hashable], Any]:
         """A function that gives the value of every chunk in ``texts``."""
@@ -38,6 +47,6 @@ class ChunkMemory:
                 start, size = end, 0
         if len(self.known) + len(values) <= self.limit:
             self.known.update(values)
-            return self.known.__getitem__
-        known = self.known
-        return lambda chunk: values[chunk] if chunk in values else known[chunk]
+        else:
+            self.known.current = values
+        return self.known.__getitem__

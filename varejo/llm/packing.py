@@ -30,9 +30,9 @@ from varejo.llm.common import by_bytes, stored
 
 SEQUENCE_TOKENS = 1024
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 6 << 20
 #: The tokenizer's own split never joins text across a lone space before a word.
-BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
+BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
 
 _encoders: dict = {}
 
@@ -53,16 +53,42 @@ class Encoder:
         if [piece for piece, _ in split][:2] != ["One", "Ġtwo"]:
             raise ValueError(f"{path}: this tokenizer does not split texts before a space")
         self.memory = ChunkMemory(self._encode)
-
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        self.wide_memory = ChunkMemory(self._encode_wide, limit=0)
+
+    def _encode(self, chunks: list[str | bytes]) -> list[bytes | None]:
+        """The ids of chunks, each with the space before it; a text's first chunk, which
+        has none, comes as bytes. None where white space at a chunk's ends belongs
+        together with the space beside it."""
+        return [None if (x[-1:].isspace() or x[:1].isspace() or not x) and x != b"" else ids
+                for x, ids in zip(chunks, self._encode_wide(chunks), strict=True)]
+
+    def _encode_wide(self, chunks: list[str | bytes]) -> list[bytes]:
+        texts = [" " + x if isinstance(x, str) else x.decode() for x in chunks]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.kind, x.ids).tobytes() for x in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids with the end id after them."""
-        chunked = [BEFORE_WORD.split(text) if text else [] for text in texts]
+        chunked = [self._chunks(text.split(" ")) if text else [] for text in texts]
         known = self.memory.look_up(chunked)
-        return [b"".join(map(known, chunks)) + self.end for chunks in chunked]
+        found: list[bytes | None] = []
+        for chunks in chunked:
+            try:
+                found.append(b"".join(map(known, chunks)) + self.end)
+            except TypeError:  # a None: wide spaces
+                found.append(None)
+        wide = [k for k, ids in enumerate(found) if ids is None]
+        if wide:
+            apart = [self._chunks(BEFORE_WORD.split(texts[k])) for k in wide]
+            known = self.wide_memory.look_up(apart)
+            for k, chunks in zip(wide, apart, strict=True):
+                found[k] = b"".join(map(known, chunks)) + self.end
+        return found
+
+    @staticmethod
+    def _chunks(parts: list) -> list[str | bytes]:
+        parts[0] = parts[0].encode()
+        return parts
 
 
 def encoder(path: str, end_id: int) -> Encoder:

@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from varejo.llm.chunk_memory import ChunkMemory
 from varejo.llm.common import by_bytes
 
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 BEFORE_SPACE = re.compile(r"(?<=[^ ])(?= )")
-#: Spaces that ``str.split(" ")`` alone would not keep apart correctly.
-IRREGULAR = re.compile(r"^ |  | $")
 
 _counters: dict = {}
 
@@ -34,7 +32,7 @@ def safe_chunks(text: str) -> list[str | None]:
     single space at the end."""
     if not text:
         return []
-    if IRREGULAR.search(text) is None:
+    if "  " not in text and text[0] != " " and text[-1] != " ":
         return text.split(" ")
     first, *rest = BEFORE_SPACE.split(text)
     return [first, *(chunk[1:] if len(chunk) > 1 else None for chunk in rest)]
