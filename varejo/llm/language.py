@@ -34,7 +34,7 @@ BATCH_BYTES = 6 << 20
 #: Words whose scores one task remembers.
 MEMORY_WORDS = 250_000
 #: A text in which no language reaches this share of the words has none.
-MIN_SHARE = 0.4
+MIN_SHARE = 0.3
 NO_LANGUAGE = "und"
 START, END = "\x02", "\x03"
 

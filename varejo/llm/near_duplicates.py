@@ -37,9 +37,9 @@ SMALL_REGION = 8
 #: Below this share of equal signature values a pair cannot reach the threshold
 #: (a chance of one in 100 million at 0.75).
 MIN_AGREEMENT = 0.5
-#: The same for the long signatures that settle what is left in large regions.
+#: Both signatures together settle what is left in large regions (three in 100,000).
 LONG_HASHES = 512
-MIN_LONG_AGREEMENT = 0.65
+MIN_LONG_AGREEMENT = 0.68
 BLOCK_SETS = 256
 BATCH_BYTES = 1 << 20
 REGION_ROWS = 500_000
@@ -222,7 +222,7 @@ def long_signatures(sets: DataFrame) -> DataFrame:
                 found.append((word_hashes.mixed(np.array(least, np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("a"), pa.array(found, pa.binary())], ["a", "values"])
 
-    factors = hash_factors(LONG_HASHES)
+    factors = hash_factors(HASHES + LONG_HASHES)[HASHES:]  # none that the short signatures use
     return sets.select(F.col("node").alias("a"), "shingles").mapInArrow(sign, "a binary, values binary")
 
 
@@ -254,10 +254,11 @@ def left_apart(members: DataFrame, roots: DataFrame, sets: DataFrame, signed_nod
                 tree = region.as_py() >> 16 * MIN_DEPTH
                 left, right = [], []
                 for k in range(len(a)):
-                    near = np.flatnonzero(
-                        ((long_b == long_a[k]).sum(axis=1) >= MIN_LONG_AGREEMENT * LONG_HASHES) & (root_b != root_a[k]))
+                    in_trees = tree_b == tree_a[k]
+                    equal = (long_b == long_a[k]).sum(axis=1) + in_trees.sum(axis=(1, 2))
+                    near = np.flatnonzero((equal >= MIN_LONG_AGREEMENT * (LONG_HASHES + HASHES)) & (root_b != root_a[k]))
                     # Two sets meet in many trees; the first of these names the pair.
-                    first = (tree_b[near] == tree_a[k]).all(axis=2).argmax(axis=1)
+                    first = in_trees[near].all(axis=2).argmax(axis=1)
                     for j in near[first == tree]:
                         left.append(min(a[k], b[j]))
                         right.append(max(a[k], b[j]))
