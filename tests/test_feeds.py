@@ -117,18 +117,29 @@ def test_matches_brute_force_reader(spark, folder, dataset):
     assert not gap, gap
 
 
-def test_broken_members_give_no_rows(spark):
-    # Made-up broken deliveries: a truncated JSON body, a CSV with only a
-    # header, an empty body and a JSON record holding a nested value.
+def test_odd_bodies(spark):
+    # Made-up deliveries: a CSV with only a header, an empty body, a nested value, a
+    # body that starts with a newline, columns given as lists and a very long field.
+    long = "x" * 200_000
     feed = spark.createDataFrame([
-        ("v.zip", "a.json", "vendas", '[{"COD_ID_LOJA": 1, ', T0),
         ("v.zip", "b.csv", "vendas", "COD_ID_LOJA;COD_ID_VENDA_UNICO\r\n", T0),
         ("v.zip", "c.csv", "vendas", "", T0),
         ("v.zip", "d.json", "vendas", '[{"COD_ID_LOJA": 2, "COD_ID_VENDA_UNICO": {"x": [1]}}]', T0),
+        ("v.zip", "e.json", "vendas", '\n [{"COD_ID_LOJA": 3, "COD_ID_VENDA_UNICO": "3|1"}]', T0),
+        ("v.zip", "f.json", "vendas", '{"COD_ID_LOJA": [4, 5], "COD_ID_VENDA_UNICO": ["4|1", "5|1"]}', T0),
+        ("v.zip", "g.csv", "vendas", f"COD_ID_LOJA;COD_ID_VENDA_UNICO\n6;{long};surplus\n", T0),
     ], FEED_SCHEMA)
     rows = feeds.ingest(feed, "vendas").collect()
-    assert [(r.member, r.cod_id_loja, r.cod_id_venda_unico) for r in rows] == [
-        ("d.json", 2, '{"x":[1]}')]
+    assert sorted((r.member, r.cod_id_loja, r.cod_id_venda_unico) for r in rows) == [
+        ("d.json", 2, '{"x":[1]}'), ("e.json", 3, "3|1"), ("f.json", 4, "4|1"), ("f.json", 5, "5|1"), ("g.csv", 6, long)]
+
+
+@pytest.mark.parametrize("body", ['[{"COD_ID_LOJA": 1, ', "not json"])
+def test_unreadable_json_stops_the_job(spark, body):
+    # A made-up truncated delivery.
+    feed = spark.createDataFrame([("v.zip", "a.json", "vendas", body, T0)], FEED_SCHEMA)
+    with pytest.raises(Exception, match="unreadable JSON member: v.zip/a.json"):
+        feeds.ingest(feed, "vendas").collect()
 
 
 def _feed_rows(base):

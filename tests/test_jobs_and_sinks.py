@@ -129,12 +129,14 @@ def test_stream_feed_ingest_once_per_delivery(spark, odd):
 
 def test_nightly_resume_ends_as_a_clean_run(spark, odd, scratch):
     t = RetailTables.load(spark, odd)
-    clean = nightly.publish(spark, t.lines, t.products, t.shoppers, f"{scratch}/clean")
+    clean = nightly.publish(spark, t.lines, t.products, t.shoppers, f"{scratch}/clean",
+                            nightly.NightlyOptions(quarantine=True))
     with pytest.raises(nightly.StopRequested):
         nightly.publish(spark, t.lines, t.products, t.shoppers, f"{scratch}/resumed",
-                        nightly.NightlyOptions(stop_after="colecao_clientes"))
+                        nightly.NightlyOptions(quarantine=True, stop_after="colecao_clientes"))
     assert not os.path.exists(f"{scratch}/resumed/vendas_parquet")
-    resumed = nightly.publish(spark, t.lines, t.products, t.shoppers, f"{scratch}/resumed")
+    resumed = nightly.publish(spark, t.lines, t.products, t.shoppers, f"{scratch}/resumed",
+                            nightly.NightlyOptions(quarantine=True))
     assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, resumed.collect()))
 
 
@@ -148,7 +150,8 @@ def test_nightly_stops_before_any_output_on_bad_keys(spark, odd, scratch):
 
 def test_nightly_from_deliveries(spark, small, scratch):
     feed = spark.read.parquet(f"{small}/feed_files.parquet")
-    out = {r.saida: r.linhas for r in nightly.run(spark, feed, f"{scratch}/n").collect()}
+    out = {r.saida: r.linhas for r in nightly.run(
+        spark, feed, f"{scratch}/n", nightly.NightlyOptions(quarantine=True)).collect()}
     assert out["vendas_enriquecidas"] == out["vendas_parquet"]
     assert out["indicadores_sql/top20_melhor_dia_semana"] <= 20
     staged = spark.read.parquet(f"{scratch}/n/vendas_enriquecidas")
@@ -173,7 +176,8 @@ def test_archives_round_trip(spark, small, scratch):
     assert got == {(a, m, d, b) for a, m, d, b in feed}
     from varejo.sources.archives import read_archive_members
 
-    summary = {r.saida: r.linhas for r in nightly.run_archives(spark, scratch, f"{scratch}/noite").collect()}
+    summary = {r.saida: r.linhas for r in nightly.run_archives(
+        spark, scratch, f"{scratch}/noite", nightly.NightlyOptions(quarantine=True)).collect()}
     assert summary["vendas_enriquecidas"] == summary["vendas_parquet"] > 0
     members = read_archive_members(spark, scratch)
     assert members.rdd.getNumPartitions() == len({(a, m) for a, m, _, _ in feed})

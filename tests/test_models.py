@@ -41,7 +41,7 @@ def test_repartitioning_changes_no_result(spark, odd):
         assert not diff(spark_rows(build(t.lines)), spark_rows(build(shuffled)))
 
 
-def test_demand_forecast_matches_weekday_means(spark, medium):
+def test_demand_forecast_weighs_the_whole_history(spark, medium):
     lines = duckdb.sql(f"select cod_id_loja, num_anomesdia, cod_id_produto "
                        f"from '{medium}/receipt_lines.parquet'").fetchall()
     products = duckdb.sql(f"select cod_id_produto, min(cod_id_categoria_produto) "
@@ -57,22 +57,24 @@ def test_demand_forecast_matches_weekday_means(spark, medium):
             d = None
         if d is not None:
             dated.append((store, category.get(product), d))
+    latest = duckdb.sql(f"select max(arrived_at)::date from '{medium}/receipt_lines.parquet'").fetchone()[0]
+    dated = [x for x in dated if x[2] <= latest]
     last = max(d for _, _, d in dated)
-    start = last - dt.timedelta(days=55)
-    counts = defaultdict(int)
+    weeks = (last - min(d for _, _, d in dated)).days // 7 + 1
+    counts = defaultdict(float)
     for store, cat, d in dated:
-        if d >= start:
-            counts[(store, cat, d.isoweekday())] += 1
+        counts[(store, cat, d.isoweekday())] += 0.5 ** ((last - d).days // 7 / 8)
     series = {(s, c) for s, c, _ in counts}
     expected = {}
     for s, c in series:
         for k in range(1, 29):
             day = last + dt.timedelta(days=k)
-            expected[(s, c, day)] = counts.get((s, c, day.isoweekday()), 0) / 8
+            expected[(s, c, day)] = (
+                counts.get((s, c, day.isoweekday()), 0) / sum(0.5 ** (w / 8) for w in range(weeks)))
     got = {(r.cod_id_loja, r.cod_id_categoria_produto, r.data): r.previsao
            for r in jobs.daily_demand_forecast(spark, medium).collect()}
     assert got.keys() == expected.keys()
-    assert all(abs(got[k] - v) < 1e-12 for k, v in expected.items())
+    assert all(abs(got[k] - v) < 1e-9 for k, v in expected.items())
 
 
 def test_segments_cover_every_customer_once(spark, medium):

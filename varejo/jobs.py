@@ -370,19 +370,21 @@ def customer_collection_refresh(spark: SparkSession, base_dir: str) -> DataFrame
 
 def archive_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole nightly job from delivered members; returns each output's row count."""
-    return nightly.run(spark, read_feed_files(spark, base_dir), new_run_dir(spark, "noturno"))
+    return nightly.run(spark, read_feed_files(spark, base_dir), new_run_dir(spark, "noturno"),
+                       nightly.NightlyOptions(quarantine=True))
 
 
 def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stop the nightly job midway, rerun it, and return each output's row count."""
     t = _tables(spark, base_dir)
     out = new_run_dir(spark, "noturno_retomado")
-    stop = nightly.NightlyOptions(stop_after="vendas_parquet")
+    stop = nightly.NightlyOptions(quarantine=True, stop_after="vendas_parquet")
     try:
         nightly.publish(spark, t.lines, t.products, t.shoppers, out, stop)
     except nightly.StopRequested:
         pass
-    return nightly.publish(spark, t.lines, t.products, t.shoppers, out)
+    return nightly.publish(spark, t.lines, t.products, t.shoppers, out,
+                           nightly.NightlyOptions(quarantine=True))
 
 
 def customer_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

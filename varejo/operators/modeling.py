@@ -25,13 +25,13 @@ from varejo.operators.customers import RFM_REFERENCE_DATE
 from varejo.operators.enrich import repaired_lines
 from varejo.operators.joins import bounded_broadcast
 from varejo.operators.sales import with_sale_date
-from varejo.schema import (CATEGORY, CUSTOMER, CUSTOMER_TYPE, DAY, DISCOUNT, GROSS, NET,
+from varejo.schema import (ARRIVED_AT, CATEGORY, CUSTOMER, CUSTOMER_TYPE, DAY, DISCOUNT, GROSS, NET,
                            PRODUCT, RECEIPT, STORE)
 
 SEGMENTS = 5
 SEED = 42
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 8
+HALF_LIFE_WEEKS = 8
 ANOMALY_Z = 3.5
 MAD_SCALE = 1.4826
 
@@ -73,19 +73,32 @@ def customer_segments(lines: DataFrame, shoppers: DataFrame, k: int = SEGMENTS,
 
 
 def daily_demand_forecast(lines: DataFrame, products: DataFrame, horizon: int = HORIZON_DAYS,
-                          weeks: int = HISTORY_WEEKS) -> DataFrame:
+                          half_life: int = HALF_LIFE_WEEKS) -> DataFrame:
     """(store, category, date, previsao) for the ``horizon`` days after the
-    last sale date."""
+    last sale date, for every series ever sold.
+
+    The forecast is the mean count of the series' lines on that weekday over the
+    whole history, a week ``half_life`` weeks older weighing half as much. Sale
+    dates after the latest arrival are typing errors and are left out.
+    """
     category = bounded_broadcast(products.groupBy(PRODUCT).agg(F.min(CATEGORY).alias(CATEGORY)))
     dated = with_sale_date(lines).where(F.col(STORE).isNotNull())
-    last = dated.agg(F.max("data")).first()[0]
+    latest = lines.agg(F.to_date(F.max(ARRIVED_AT))).first()[0]
+    if latest is not None:
+        dated = dated.where(F.col("data") <= F.lit(latest))
+    first, last = dated.agg(F.min("data"), F.max("data")).first()
     if last is None:
         return dated.select(STORE, F.lit(None).cast("bigint").alias(CATEGORY),
                             F.col("data"), F.lit(0.0).alias("previsao")).limit(0)
-    window_start = F.date_sub(F.lit(last), weeks * 7 - 1)
-    recent = (dated.where(F.col("data") >= window_start).join(category, PRODUCT, "left")
-              .groupBy(STORE, CATEGORY, weekday_number(F.col("data")).alias("dow"))
-              .agg((F.count(F.lit(1)) / F.lit(float(weeks))).alias("previsao")))
+    weeks = (last - first).days // 7 + 1
+    total_weight = sum(0.5 ** (week / half_life) for week in range(weeks))
+    per_week = (dated.join(category, PRODUCT, "left")
+                .groupBy(STORE, CATEGORY, weekday_number(F.col("data")).alias("dow"),
+                         F.floor(F.datediff(F.lit(last), "data") / 7).alias("week"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    recent = (per_week.groupBy(STORE, CATEGORY, "dow")
+              .agg((F.sum(F.col("n") * F.pow(F.lit(0.5), F.col("week") / half_life)) / total_weight)
+                   .alias("previsao")))
     series = recent.select(STORE, CATEGORY).distinct()
     days = series.select(STORE, CATEGORY, F.explode(F.sequence(
         F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))).alias("data"))

@@ -45,7 +45,7 @@ class StopRequested(RuntimeError):
 
 @dataclass
 class NightlyOptions:
-    quarantine: bool = True
+    quarantine: bool = False
     jdbc_url: str | None = None
     jdbc_table: str = "vendas"
     jdbc_properties: dict[str, str] = field(default_factory=dict)

@@ -58,6 +58,7 @@ def _csv_batches(batches):
     """Split CSV member bodies into records (runs on executors). Output is
     flushed every ``FLUSH_RECORDS`` records so memory stays bounded however
     many members a batch holds."""
+    csv.field_size_limit(2**31 - 1)  # a field may be as long as its member
     for batch in batches:
         cols = batch.to_pydict()
         out = {f.name: [] for f in _ARROW_SCHEMA}
@@ -73,14 +74,13 @@ def _csv_batches(batches):
                 if header is None:
                     header = row
                     continue
-                width = min(len(header), len(row))
                 out["archive"].append(archive)
                 out["member"].append(member)
                 out["dataset"].append(dataset)
                 out["arrived_at"].append(arrived)
                 out["rec"].append(rec)
-                out["names"].append(header[:width])
-                out["vals"].append(row[:width])
+                out["names"].append(header[:len(row)] + [""] * (len(row) - len(header)))
+                out["vals"].append(row)
                 rec += 1
                 if len(out["rec"]) >= FLUSH_RECORDS:
                     yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
@@ -103,14 +103,20 @@ def _json_records(members: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("body"), "^" + BYTE_ORDER_MARK, "")
     as_rows = F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     as_cols = F.from_json(text, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))
-    first = F.substr(F.ltrim(text), F.lit(1), F.lit(1))
+    as_lists = F.from_json(text, T.MapType(T.StringType(), T.ArrayType(T.StringType())))
+    first = F.regexp_extract(text, r"^\s*(\S)", 1)
+    # A body that cannot be read stops the job; leaving it out would make totals wrong.
+    unreadable = F.raise_error(F.concat(F.lit("unreadable JSON member: "), "archive", F.lit("/"), "member"))
 
-    rows = (js.where(first == "[")
-            .select(*MEMBER_KEYS, F.posexplode(as_rows).alias("rec", "m"))
+    rows = (js.where((first != "") & (first != "{"))
+            .select(*MEMBER_KEYS, F.posexplode(F.coalesce(F.when(first == "[", as_rows), unreadable)).alias("rec", "m"))
             .select(*MEMBER_KEYS, F.col("rec").cast("long").alias("rec"),
                     F.map_keys("m").alias("names"), F.map_values("m").alias("vals")))
 
-    by_col = js.where(first == "{").select(*MEMBER_KEYS, as_cols.alias("m"))
+    # A column maps row indexes to values, or lists its values in order.
+    indexed = F.transform_values(as_lists, lambda _, cells: F.map_from_arrays(
+        F.transform(cells, lambda _, i: i.cast("string")), cells))
+    by_col = js.where(first == "{").select(*MEMBER_KEYS, F.coalesce(as_cols, indexed, unreadable).alias("m"))
     names = F.map_keys("m")
     index = F.array_sort(F.array_distinct(F.flatten(F.transform(
         F.map_values("m"), lambda inner: F.transform(F.map_keys(inner), lambda k: k.try_cast("long"))))))

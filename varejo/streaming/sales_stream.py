@@ -21,6 +21,7 @@ from varejo.schema import ARRIVED_AT, DAY, NET, RECEIPT, STORE
 from varejo.sources import feeds
 
 TOO_LATE_DAYS = 7
+OUT_OF_ORDER_DAYS = 45
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -56,21 +57,19 @@ def enrich_stream(lines: DataFrame, products: DataFrame, shoppers: DataFrame, ou
 
 
 def receipt_day_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct (sale date, repaired receipt) pairs of kept lines. A line is
-    dropped when its date is missing or impossible, its key malformed, or it
-    arrived more than 7 days after the start of its sale date. The watermark
-    on the sale date bounds the de-duplication state; lines that pass the
-    lateness rule are never older than the watermark when streamed in arrival
-    order."""
+    """(sale date, repaired receipt) pairs of kept lines, most repeats removed. A line
+    is dropped when its date is missing or impossible, its key malformed, or it
+    arrived more than 7 days after the start of its sale date. State ages by arrival
+    time, so a mistyped sale date cannot push other lines out; the delay is longer
+    than lines arrive out of order."""
     kept = (repaired_lines(lines, keep_arrival=True)
             .withColumn("data", sale_date(F.col(DAY)))
             .where(F.col("data").isNotNull())
             .where(micros_after_day_start(F.col(ARRIVED_AT), F.col("data"))
                    <= TOO_LATE_DAYS * MICROS_PER_DAY))
-    return (kept.select("data", F.col(RECEIPT).alias("cupom"),
-                        F.to_timestamp(F.col("data")).alias("dia_ts"))
-            .withWatermark("dia_ts", f"{TOO_LATE_DAYS} days")
-            .dropDuplicates(["dia_ts", "data", "cupom"]))
+    return (kept.select("data", F.col(RECEIPT).alias("cupom"), ARRIVED_AT)
+            .withWatermark(ARRIVED_AT, f"{OUT_OF_ORDER_DAYS} days")
+            .dropDuplicatesWithinWatermark(["data", "cupom"]))
 
 
 def receipts_per_day_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -84,7 +83,8 @@ def receipts_per_day_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def receipts_per_day_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/pares").groupBy("data")
+    """Receipts per day; a pair that came again after its state had aged counts once."""
+    return (spark.read.parquet(f"{out_dir}/pares").distinct().groupBy("data")
             .agg(F.count(F.lit(1)).alias("qtd_vendas")))
 
 
