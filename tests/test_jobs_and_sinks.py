@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -16,6 +17,7 @@ import feed_reference as ref
 from varejo import jobs
 from varejo.operators import enrich
 from varejo.plans import nightly, upserts
+from varejo.schema import SALES_COLUMNS
 from varejo.sinks import documents, files
 from varejo.sources import feeds
 from varejo.sources.tables import RetailTables
@@ -154,10 +156,46 @@ def test_nightly_from_deliveries(spark, small, scratch):
         spark, feed, f"{scratch}/n", nightly.NightlyOptions(quarantine=True)).collect()}
     assert out["vendas_enriquecidas"] == out["vendas_parquet"]
     assert out["indicadores_sql/top20_melhor_dia_semana"] <= 20
-    staged = spark.read.parquet(f"{scratch}/n/vendas_enriquecidas")
+    staged = spark.read.parquet(f"{scratch}/n/noites/*/vendas_enriquecidas")
     assert staged.where(F.col("cod_id_venda_unico").isNull()).count() == 0
 
 
+def test_nights_add_up_and_load_each_member_once(spark, scratch):
+    """Two nights into one folder; the second repeats the first one's member."""
+    header = ";".join(c.upper() for c in SALES_COLUMNS)
+
+    def member(name, day, *rows):
+        body = "\n".join([header, *(";".join({"cod_id_loja": "1", "cod_id_venda_unico": f"1|{coupon}",
+                                              "num_anomesdia": date}.get(c, "") for c in SALES_COLUMNS)
+                                    for date, coupon in rows)])
+        return ("vendas.zip", name, "vendas", body, dt.datetime(2024, 3, day))
+
+    schema = "archive string, member string, dataset string, body string, arrived_at timestamp"
+    first = [member("a.csv", 1, ("20240115", 1), ("20240220", 2))]
+    second = [*first, member("a.csv", 2, ("20240115", 1), ("20240220", 2)), member("b.csv", 2, ("20240221", 3))]
+    export = f"{scratch}/out/vendas_parquet"
+
+    class Unreachable:
+        def delete_all(self):
+            raise ConnectionError("no answer")
+
+    def coupons():
+        return sorted(r[0] for r in spark.read.parquet(export).select("cod_id_venda_unico").collect())
+
+    nightly.run(spark, spark.createDataFrame(first, schema), f"{scratch}/out")
+    assert coupons() == ["1|1", "1|2"]
+    january = sorted(os.listdir(f"{export}/ano=2024/mes=1"))
+    with pytest.raises(Exception):  # fails inside a step, after the lines were staged
+        nightly.run(spark, spark.createDataFrame(second, schema), f"{scratch}/out",
+                    nightly.NightlyOptions(collection_factory=Unreachable))
+    for _ in range(2):
+        counts = {r.saida: r.linhas for r in nightly.run(
+            spark, spark.createDataFrame(second, schema), f"{scratch}/out").collect()}
+        assert coupons() == ["1|1", "1|2", "1|3"]
+        assert counts["vendas_enriquecidas"] == counts["vendas_parquet"] == 3
+    assert sorted(os.listdir(f"{export}/ano=2024/mes=1")) == january
+
+
 def test_archives_round_trip(spark, small, scratch):
     import zipfile
 

@@ -13,13 +13,17 @@ Steps, in order:
    document collection, the month-partitioned Parquet export, the two
    discrepancy lists and the six indicator reports.
 
-Each step writes only inside its own folder and, once complete, leaves a
-commit marker. A rerun after an interruption skips committed steps and
-rewrites the others, so every output ends as after one clean run.
+A night is named by the content of its input and stages its work in a folder of its
+own, ``noites/<name>``, where each finished step leaves a marker. Repeating a night
+skips its finished steps and rewrites the others, so every output ends as after one
+clean run; other input is another night. The published outputs cover the lines of all
+finished nights: a month that gains lines is rewritten whole and the others stay as
+they are. A sales member that an earlier night loaded is not loaded again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -29,14 +33,15 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from varejo.operators import enrich
+from varejo.operators.joins import bounded_broadcast
 from varejo.plans import reports, upserts
 from varejo.schema import LINE_COLUMNS, SALES_COLUMNS
 from varejo.sinks import documents, files, jdbc
 from varejo.sources import feeds
 from varejo.sources.archives import read_archives
 
-STEPS = ("quarentena", "vendas_enriquecidas", "tabela_vendas", "colecao_clientes",
-         "vendas_parquet", "divergencias", "indicadores_sql")
+#: The marker of a night whose every step is done.
+FINISHED = "completa"
 
 
 class StopRequested(RuntimeError):
@@ -53,22 +58,55 @@ class NightlyOptions:
     stop_after: str | None = None
 
 
-def _marker(out_dir: str, step: str) -> str:
-    return f"{out_dir}/_committed/{step}"
+MEMBER = ["archive", "member", "digest"]
 
 
-def is_committed(spark: SparkSession, out_dir: str, step: str) -> bool:
+def content_mark(*inputs: DataFrame) -> str:
+    """A short name for the rows of ``inputs``, in whatever order they come."""
+    marks = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+             for df in inputs]
+    return hashlib.md5(repr([tuple(mark) for mark in marks]).encode()).hexdigest()[:16]
+
+
+def night_dir(out_dir: str, night: str) -> str:
+    return f"{out_dir}/noites/{night}"
+
+
+def _marker(folder: str, step: str) -> str:
+    return f"{folder}/_committed/{step}"
+
+
+def is_committed(spark: SparkSession, folder: str, step: str) -> bool:
     try:
-        spark.read.json(_marker(out_dir, step)).limit(1).collect()
-        return True
+        return bool(spark.read.schema("etapa string").json(_marker(folder, step)).limit(1).collect())
     except AnalysisException:
         return False
 
 
-def _commit(spark: SparkSession, out_dir: str, step: str) -> None:
-    (spark.createDataFrame([(step,)], "etapa string")
+def _commit(spark: SparkSession, folder: str, step: str) -> None:
+    (spark.createDataFrame([(step, folder.rsplit("/", 1)[-1])], "etapa string, noite string")
      .withColumn("concluida_em", F.current_timestamp())
-     .coalesce(1).write.mode("overwrite").json(_marker(out_dir, step)))
+     .coalesce(1).write.mode("overwrite").json(_marker(folder, step)))
+
+
+def finished_nights(spark: SparkSession, out_dir: str) -> list[str]:
+    """Names of the nights whose every step is done."""
+    try:
+        done = spark.read.schema("noite string").json(_marker(night_dir(out_dir, "*"), FINISHED))
+        return sorted(row.noite for row in done.collect())
+    except AnalysisException:
+        return []
+
+
+def new_sales_members(spark: SparkSession, feed: DataFrame, out_dir: str, night: str) -> DataFrame:
+    """The sales members that no other finished night loaded, each as it first arrived."""
+    keyed = feed.where(F.col("dataset") == "vendas").withColumn("digest", F.sha2("body", 256))
+    first = keyed.groupBy(*MEMBER).agg(F.min("arrived_at").alias("first_arrival"))
+    for other in finished_nights(spark, out_dir):
+        if other != night and is_committed(spark, night_dir(out_dir, other), "membros"):
+            first = first.join(spark.read.parquet(f"{night_dir(out_dir, other)}/membros"), MEMBER, "left_anti")
+    return (keyed.join(bounded_broadcast(first), MEMBER)
+            .where(F.col("arrived_at").eqNullSafe(F.col("first_arrival"))).drop("first_arrival"))
 
 
 def delivered_sales(feed: DataFrame) -> DataFrame:
@@ -82,32 +120,46 @@ def delivered_sales(feed: DataFrame) -> DataFrame:
 def run(spark: SparkSession, feed: DataFrame, out_dir: str,
         options: NightlyOptions | None = None) -> DataFrame:
     """Run (or resume) the nightly job from delivered members into ``out_dir``;
-    returns one row per output with the rows it holds."""
-    lines = delivered_sales(feed)
-    return publish(spark, lines, upserts.delivered_master(feed, "produtos"),
-                   upserts.delivered_master(feed, "clientes"), out_dir, options)
+    returns one row per output with the rows it holds.
+
+    ``feed`` may repeat members loaded before. The masters are built from it, so it
+    must hold their deliveries of earlier nights too.
+    """
+    night = content_mark(feed)
+    members = new_sales_members(spark, feed, out_dir, night)
+    return publish(spark, delivered_sales(members), upserts.delivered_master(feed, "produtos"),
+                   upserts.delivered_master(feed, "clientes"), out_dir, options, night,
+                   members.select(*MEMBER).distinct())
 
 
 def run_archives(spark: SparkSession, archive_dir: str, out_dir: str,
                  options: NightlyOptions | None = None) -> DataFrame:
     """The nightly job straight from a folder of ZIP deliveries: the members
     are landed once as Parquet under ``out_dir`` and parsed from there."""
-    landed = f"{out_dir}/entregas"
-    if not is_committed(spark, out_dir, "entregas"):
-        read_archives(spark, archive_dir).write.mode("overwrite").parquet(landed)
-        _commit(spark, out_dir, "entregas")
-    return run(spark, spark.read.parquet(landed), out_dir, options)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(archive_dir)
+    landed = f"{out_dir}/entregas/{content_mark(listing.select('path', 'modificationTime', 'length'))}"
+    if not is_committed(spark, landed, "entregas"):
+        read_archives(spark, archive_dir).write.mode("overwrite").parquet(f"{landed}/membros")
+        _commit(spark, landed, "entregas")
+    return run(spark, spark.read.parquet(f"{landed}/membros"), out_dir, options)
 
 
 def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customers: DataFrame,
-            out_dir: str, options: NightlyOptions | None = None) -> DataFrame:
-    """Steps 2 to 4 for typed sales lines and the two masters (resumable)."""
+            out_dir: str, options: NightlyOptions | None = None, night: str | None = None,
+            members: DataFrame | None = None) -> DataFrame:
+    """Steps 2 to 4 for typed sales lines and the two masters (resumable).
+
+    ``night`` names the input (by default its content does) and ``members`` lists
+    the delivered members behind ``lines``, which later nights then skip.
+    """
     opts = options or NightlyOptions()
+    night = night or content_mark(lines, products, customers)
+    staging = night_dir(out_dir, night)
 
     def step(name: str, action: Callable[[], None]) -> None:
-        if not is_committed(spark, out_dir, name):
+        if not is_committed(spark, staging, name):
             action()
-            _commit(spark, out_dir, name)
+            _commit(spark, staging, name)
         if opts.stop_after == name:
             raise StopRequested(f"stopped after {name}")
 
@@ -115,13 +167,16 @@ def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customer
         bad = enrich.key_violations(lines.select(*LINE_COLUMNS))
         if not opts.quarantine:
             enrich.assert_no_key_violations(lines)
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarentena")
+        bad.write.mode("overwrite").parquet(f"{staging}/quarentena")
 
     step("quarentena", quarantine)
-    staged = f"{out_dir}/vendas_enriquecidas"
+    if members is not None:
+        step("membros", lambda: members.write.mode("overwrite").parquet(f"{staging}/membros"))
+    staged = f"{staging}/vendas_enriquecidas"
     step("vendas_enriquecidas", lambda: enrich.enrich_sales(lines, products, customers)
          .write.mode("overwrite").parquet(staged))
-    enriched = spark.read.parquet(staged)
+    nights = sorted({*finished_nights(spark, out_dir), night})
+    enriched = loaded_lines(spark, out_dir, nights)
     weighted = enriched.withColumn(enrich.WEIGHT, F.lit(1).cast("long"))
 
     if opts.jdbc_url:
@@ -135,19 +190,27 @@ def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customer
         step("colecao_clientes", lambda: reports.write_customer_collection(
             snapshot, f"{out_dir}/colecao_clientes"))
 
-    step("vendas_parquet", lambda: reports.export_months(enriched, f"{out_dir}/vendas_parquet"))
+    step("vendas_parquet", lambda: reports.export_months(
+        reports.in_months_of(enriched, spark.read.parquet(staged)), f"{out_dir}/vendas_parquet"))
     step("divergencias", lambda: reports.write_discrepancies(
         enriched, products, customers, f"{out_dir}/divergencias").collect())
     step("indicadores_sql", lambda: reports.write_indicator_reports(
         enriched, weighted, f"{out_dir}/indicadores_sql").collect())
+    step(FINISHED, lambda: None)
     return summary(spark, out_dir, opts)
 
 
+def loaded_lines(spark: SparkSession, out_dir: str, nights: list[str]) -> DataFrame:
+    """The enriched lines that ``nights`` loaded."""
+    return spark.read.parquet(*[f"{night_dir(out_dir, night)}/vendas_enriquecidas" for night in nights])
+
+
 def summary(spark: SparkSession, out_dir: str, options: NightlyOptions | None = None) -> DataFrame:
-    """(saida, linhas) for each output of a finished run in ``out_dir``."""
+    """(saida, linhas) for each output in ``out_dir`` after its finished nights."""
+    nights = finished_nights(spark, out_dir)
     parts = [
-        ("quarentena", spark.read.parquet(f"{out_dir}/quarentena")),
-        ("vendas_enriquecidas", spark.read.parquet(f"{out_dir}/vendas_enriquecidas")),
+        ("quarentena", spark.read.parquet(*[f"{night_dir(out_dir, n)}/quarentena" for n in nights])),
+        ("vendas_enriquecidas", loaded_lines(spark, out_dir, nights)),
         ("vendas_parquet", reports.read_months(spark, f"{out_dir}/vendas_parquet")),
     ]
     if options is None or options.collection_factory is None:

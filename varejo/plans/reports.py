@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from varejo.functions.dates import SALE_DATE_SQL
+from varejo.functions.dates import SALE_DATE_SQL, sale_date
 from varejo.operators import enrich, indicators
-from varejo.schema import ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, ENRICHED_COLUMNS, PRODUCT
+from varejo.schema import ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, DAY, ENRICHED_COLUMNS, PRODUCT
 from varejo.sinks import documents, files
 
 # Indicator report files, in publishing order: file name -> (builder, input kind).
@@ -83,6 +83,14 @@ def export_months(enriched: DataFrame, path: str) -> None:
     files.write_month_partitions(files.with_calendar_parts(enriched), path)
 
 
+def in_months_of(enriched: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The enriched lines whose month also occurs in ``new_lines``; missing and
+    impossible dates together are one month."""
+    month = F.date_trunc("month", sale_date(F.col(DAY)))
+    months = new_lines.select(month.alias("__month")).distinct()  # at most 12 a year
+    return enriched.join(F.broadcast(months), month.eqNullSafe(F.col("__month")), "left_semi")
+
+
 def read_months(spark: SparkSession, path: str, with_day: bool = True) -> DataFrame:
     back = files.read_month_partitions(spark, path)
     cols = [F.col(c) for c in ENRICHED_COLUMNS]
