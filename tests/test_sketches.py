@@ -68,3 +68,13 @@ def test_stratified_sample(spark, medium):
         k = kept.get(store, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 2
     assert first.columns == lines.columns
+
+
+def test_sample_does_not_depend_on_file_splits(spark, medium):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    kept = sorted(map(str, jobs.stratified_line_sample(spark, medium).collect()))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+        assert sorted(map(str, jobs.stratified_line_sample(spark, medium).collect())) == kept
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -73,9 +73,14 @@ def heavy_hitter_products(lines: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
 def stratified_line_sample(lines: DataFrame, fraction: float = SAMPLE_FRACTION,
                            seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each line kept independently with probability ``fraction`` (the same
-    in every store); the same seed over the same input gives the same rows."""
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each line kept with probability ``fraction``, the same in every store.
+
+    The seed, the line's file and its position there decide, so a rerun keeps the
+    same lines however Spark splits the files, and equal lines are drawn apart.
+    ``lines`` must be read from Parquet.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return lines.where(F.pmod(draw, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 # Reference SQL (DuckDB over receipt_lines): the exact heavy hitters.
