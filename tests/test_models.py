@@ -119,8 +119,15 @@ def test_anomaly_scores_match_brute_force(spark):
         med = median([f[m] for f in feats.values()])
         mad = median([abs(f[m] - med) for f in feats.values()])
         for key, f in feats.items():
-            z = abs(f[m] - med) / (1.4826 * mad + 1e-9)
+            z = abs(f[m] - med) / max(1.4826 * mad, (50, 2, 0.1)[m])
             feats[key] = feats[key] + (z,)
     for key, f in feats.items():
         assert abs(got[key].score - max(f[3:])) <= 1e-6 * max(1.0, max(f[3:]))
     assert got["1|99"].anomalo and not got["1|0"].anomalo
+
+
+def test_ordinary_discounts_are_no_anomaly(spark):
+    data = [_line(1, 20240101, f"1|{i}", "20", "20", "0") for i in range(20)]
+    data += [_line(1, 20240101, "1|50", "18", "20", "2"), _line(1, 20240101, "1|51", "2", "20", "18")]
+    flagged = modeling.anomalous_receipts(spark.createDataFrame(data, LINE_SCHEMA)).where("anomalo")
+    assert [r.cupom for r in flagged.collect()] == ["1|51"]

@@ -34,6 +34,9 @@ HORIZON_DAYS = 28
 HALF_LIFE_WEEKS = 8
 ANOMALY_Z = 3.5
 MAD_SCALE = 1.4826
+#: Each measure's smallest deviation, for groups whose receipts are mostly alike:
+#: 50 of net value, two lines, a discount of 10%.
+SMALLEST_DEVIATION = {"liquido": 50.0, "linhas": 2.0, "pct_desconto": 0.1}
 
 
 def customer_features(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def anomalous_receipts(lines: DataFrame, threshold: float = ANOMALY_Z) -> DataFr
                      F.count(F.lit(1)).cast("double").alias("linhas"),
                      (F.coalesce(F.sum(DISCOUNT), F.lit(0)) /
                       F.greatest(F.abs(F.sum(GROSS)), F.lit(0.01))).cast("double").alias("pct_desconto")))
-    metrics = ["liquido", "linhas", "pct_desconto"]
+    metrics = list(SMALLEST_DEVIATION)
     group = [STORE, DAY]
     medians = receipts.groupBy(*group).agg(
         *[F.percentile_approx(m, 0.5, 1000).alias(f"med_{m}") for m in metrics])
@@ -136,8 +139,8 @@ def anomalous_receipts(lines: DataFrame, threshold: float = ANOMALY_Z) -> DataFr
         *[F.percentile_approx(F.abs(F.col(m) - F.col(f"med_{m}")), 0.5, 1000).alias(f"mad_{m}")
           for m in metrics])
     scored = _join_on_group(with_med, mads, group)
-    z = [F.abs(F.col(m) - F.col(f"med_{m}")) / (F.lit(MAD_SCALE) * F.col(f"mad_{m}") + F.lit(1e-9))
-         for m in metrics]
+    z = [F.abs(F.col(m) - F.col(f"med_{m}")) / F.greatest(F.lit(MAD_SCALE) * F.col(f"mad_{m}"), F.lit(least))
+         for m, least in SMALLEST_DEVIATION.items()]
     return (scored.withColumn("score", F.greatest(*z))
             .select(F.col(RECEIPT).alias("cupom"), STORE, DAY, "liquido", "linhas", "pct_desconto",
                     "score", (F.col("score") > threshold).alias("anomalo")))
