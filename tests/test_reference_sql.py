@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from varejo import jobs
-from varejo.operators import (baskets, customers, enrich, indicators, quality, sales,
+from varejo.operators import (assortment, baskets, customers, enrich, indicators, quality, sales,
                               sketches)
 from varejo.plans import reports, upserts
 from varejo.sources import feeds
@@ -13,6 +13,10 @@ from varejo.streaming import sales_stream
 from varejo.testing import diff, duckdb_rows, spark_rows
 
 CASES = [
+    (jobs.basket_size_distribution, assortment.BASKET_SIZE_DISTRIBUTION_SQL),
+    (jobs.product_abc_classes, assortment.PRODUCT_ABC_CLASSES_SQL),
+    (jobs.customer_churn_flags, customers.CUSTOMER_CHURN_FLAGS_SQL),
+    (jobs.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (jobs.enrich_sales, enrich.ENRICH_SALES_SQL),
     (jobs.receipt_key_repair, enrich.RECEIPT_KEY_REPAIR_SQL),
     (jobs.receipt_key_violations, enrich.RECEIPT_KEY_VIOLATIONS_SQL),

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varejo.operators import (baskets, customers, enrich, graph, indicators, modeling, quality,
+from varejo.operators import (assortment, baskets, customers, enrich, graph, indicators, modeling, quality,
                               sales, sketches)
 from varejo.plans import nightly, reports, upserts
 from varejo.session import new_run_dir
@@ -202,6 +202,16 @@ def top_products_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.top_products_per_month(_lines(spark, base_dir))
 
 
+def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receipts per number of distinct products and of lines, per store and month."""
+    return assortment.basket_size_distribution(_lines(spark, base_dir))
+
+
+def product_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each store's products classed A, B or C by their part in its net sales."""
+    return assortment.product_abc_classes(_lines(spark, base_dir))
+
+
 # --- customers ------------------------------------------------------------------
 
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,6 +229,16 @@ def new_vs_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.new_vs_returning_customers(_lines(spark, base_dir))
 
 
+def customer_churn_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers away for more than three times their median gap between purchases."""
+    return customers.customer_churn_flags(_lines(spark, base_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who still buy in each later month."""
+    return customers.customer_cohort_retention(_lines(spark, base_dir))
+
+
 # --- data quality -----------------------------------------------------------------
 
 def invalid_sale_dates(spark: SparkSession, base_dir: str) -> DataFrame:
