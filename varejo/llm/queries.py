@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from varejo.llm import (content_sort, decontamination, language, main_text, near_duplicates, packing,
                         repeated_passages, site_lines, token_counts, web_archive)
+from varejo.llm.common import stored
 from varejo.session import new_run_dir
 
 
@@ -29,7 +30,8 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's lines without those that its host repeats on many pages."""
     pages = table(spark, folder, "pages").select(
         "page_id", site_lines.host_of(F.col("url")).alias("host"), site_lines.page_lines(F.col("html")).alias("text"))
-    return site_lines.drop_site_boilerplate(pages)
+    # The lines are needed twice, to count them and to drop them; markup is read once.
+    return site_lines.drop_site_boilerplate(stored(pages, "page-lines"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
