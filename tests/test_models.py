@@ -4,6 +4,7 @@ against brute force, and laws of the enriched table."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import defaultdict
 from decimal import Decimal
 
@@ -114,12 +115,12 @@ def test_anomaly_scores_match_brute_force(spark):
         net = float(sum(r[9] for r in rows))
         gross = float(sum(r[7] for r in rows))
         disc = float(sum(r[8] for r in rows))
-        feats[key] = (net, float(len(rows)), disc / max(abs(gross), 0.01))
+        feats[key] = (math.copysign(math.log1p(abs(net)), net), float(len(rows)), disc / max(abs(gross), 0.01))
     for m in range(3):
         med = median([f[m] for f in feats.values()])
         mad = median([abs(f[m] - med) for f in feats.values()])
         for key, f in feats.items():
-            z = abs(f[m] - med) / max(1.4826 * mad, (50, 2, 0.1)[m])
+            z = abs(f[m] - med) / max(1.4826 * mad, (1, 3, 0.1)[m])
             feats[key] = feats[key] + (z,)
     for key, f in feats.items():
         assert abs(got[key].score - max(f[3:])) <= 1e-6 * max(1.0, max(f[3:]))

@@ -34,9 +34,9 @@ HORIZON_DAYS = 28
 HALF_LIFE_WEEKS = 8
 ANOMALY_Z = 3.5
 MAD_SCALE = 1.4826
-#: Each measure's smallest deviation, for groups whose receipts are mostly alike:
-#: 50 of net value, two lines, a discount of 10%.
-SMALLEST_DEVIATION = {"liquido": 50.0, "linhas": 2.0, "pct_desconto": 0.1}
+#: Each measure's smallest deviation, for days with few receipts or receipts mostly
+#: alike: a factor of e in net value, three lines, a discount of 10%.
+SMALLEST_DEVIATION = {"log_liquido": 1.0, "linhas": 3.0, "pct_desconto": 0.1}
 
 
 def customer_features(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -130,6 +130,8 @@ def anomalous_receipts(lines: DataFrame, threshold: float = ANOMALY_Z) -> DataFr
                      F.count(F.lit(1)).cast("double").alias("linhas"),
                      (F.coalesce(F.sum(DISCOUNT), F.lit(0)) /
                       F.greatest(F.abs(F.sum(GROSS)), F.lit(0.01))).cast("double").alias("pct_desconto")))
+    # Net values are spread over orders of magnitude, so their logarithms are compared.
+    receipts = receipts.withColumn("log_liquido", F.signum("liquido") * F.log1p(F.abs("liquido")))
     metrics = list(SMALLEST_DEVIATION)
     group = [STORE, DAY]
     medians = receipts.groupBy(*group).agg(
