@@ -177,30 +177,61 @@ def test_line_columns_constant():
     assert LINE_COLUMNS[-1] == "arrived_at" and len(LINE_COLUMNS) == 12
 
 
-def test_salted_join_equals_broadcast_join(spark, odd):
-    from varejo.operators.joins import left_join_null_safe, salted_left_join
+def test_split_join_equals_broadcast_join(spark, odd):
+    from varejo.operators.joins import left_join_null_safe, split_left_join
     from varejo.testing import diff, spark_rows
 
     lines = spark.read.parquet(f"{odd}/receipt_lines.parquet").select(
         "cod_id_cliente", "cod_id_venda_unico", "val_valor_com_desc")
     shoppers = spark.read.parquet(f"{odd}/shoppers.parquet").select("cod_id_cliente", "nom_nome")
     plain = left_join_null_safe(lines, shoppers, "cod_id_cliente")
-    salted = salted_left_join(lines, shoppers, "cod_id_cliente", salts=7, share=0.01)
+    split = [split_left_join(lines, shoppers, "cod_id_cliente", most=n) for n in (1, 7)]
     forced = left_join_null_safe(lines, shoppers, "cod_id_cliente", limit=0)
-    assert not diff(spark_rows(plain), spark_rows(salted))
+    assert not any(diff(spark_rows(plain), spark_rows(df)) for df in split)
     assert not diff(spark_rows(plain), spark_rows(forced))
 
 
 def test_hot_key_detection_finds_the_counter_sale_account(spark, medium):
-    from varejo.operators.joins import hot_keys, salted_left_join
+    from varejo.operators.joins import hot_keys, split_left_join
 
     lines = spark.read.parquet(f"{medium}/receipt_lines.parquet").select("cod_id_cliente", "cod_id_venda_unico")
-    assert [r[0] for r in hot_keys(lines, "cod_id_cliente", share=0.05).collect()] == [1000]
+    assert hot_keys(lines, "cod_id_cliente", most=1) == [1000]
     shoppers = spark.read.parquet(f"{medium}/shoppers.parquet").select("cod_id_cliente", "nom_nome")
-    joined = salted_left_join(lines, shoppers, "cod_id_cliente", salts=8, share=0.05)
-    spread = (lines.where(F.col("cod_id_cliente") == 1000)
-              .select(F.pmod(F.xxhash64("cod_id_cliente", "cod_id_venda_unico"), F.lit(8)).alias("s"))
-              .distinct().count())
-    assert spread > 1
+    joined = split_left_join(lines, shoppers, "cod_id_cliente", most=1)
     assert joined.count() == lines.join(shoppers, lines["cod_id_cliente"].eqNullSafe(shoppers["cod_id_cliente"]),
                                         "left").count()
+
+
+def test_hot_keys_count_null_as_a_key(spark):
+    from varejo.operators.joins import hot_keys, split_left_join
+
+    lines = spark.createDataFrame([(None, 1), (None, 2), (5, 3), (6, 4)], "id long, line int")
+    names = spark.createDataFrame([(None, "none"), (5, "a"), (5, "b")], "id long, name string")
+    assert hot_keys(lines, "id", most=1) == [None]
+    for most in (1, 2, 10):
+        joined = split_left_join(lines, names, "id", most)
+        assert sorted(map(tuple, joined.select("line", "name").collect())) == [
+            (1, "none"), (2, "none"), (3, "a"), (3, "b"), (4, None)]
+
+
+def test_indicators_do_not_depend_on_the_broadcast_limit(spark, tables, odd):
+    from varejo import jobs
+    from varejo.testing import diff, spark_rows
+
+    checked = (jobs.sales_per_year_month, jobs.customer_weekday_profile, jobs.top20_customers,
+               jobs.dimension_key_duplicates, jobs.enrichment_fanout)
+    expected = [spark_rows(job(spark, odd)) for job in checked]
+    spark.conf.set("varejo.broadcast.maxBytes", "0")
+    try:
+        test_indicators_in_written_order(tables)
+        for job, known in zip(checked, expected, strict=True):
+            assert not diff(known, spark_rows(job(spark, odd)))
+    finally:
+        spark.conf.unset("varejo.broadcast.maxBytes")
+
+
+def test_published_indicators_come_back_in_order(spark, medium):
+    from varejo import jobs
+
+    counts = [row.qtd_compras for row in jobs.most_active_customers(spark, medium).collect()]
+    assert counts == sorted(counts, reverse=True) and len(set(counts)) > 10

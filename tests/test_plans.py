@@ -110,3 +110,26 @@ def test_command_line_run_writes_output(spark, small, scratch):
     out = f"{scratch}/cli"
     assert main(["run", "receipt_key_violations", small, "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.receipt_key_violations(spark, small).count()
+
+
+def test_command_line_publishes_where_asked(spark, small, scratch):
+    from varejo.__main__ import main
+
+    try:
+        assert main(["run", "receipts_per_day", small, "--publish-to", f"{scratch}/published"]) == 0
+    finally:
+        spark.conf.unset("varejo.output.dir")
+    assert glob.glob(f"{scratch}/published/indicadores_sql-*/vendas_por_dia.csv/part-*")
+
+
+def test_counts_for_large_masters_shuffle_groups_only(spark, small):
+    spark.conf.set("varejo.broadcast.maxBytes", "0")
+    try:
+        t = RetailTables.load(spark, small)
+        plan = plan_text(enrich.weighted_lines(t.lines, t.products, t.shoppers, ["cod_id_cliente"]))
+    finally:
+        spark.conf.unset("varejo.broadcast.maxBytes")
+    assert "ReadSchema: struct<cod_id_cliente:bigint,cod_id_venda_unico:string,cod_id_produto:bigint>" in plan
+    lines_scan = plan.index("cod_id_venda_unico:string")
+    above = plan[:lines_scan]  # the nearest exchange over the lines already follows a partial sum
+    assert above.rindex("partial_sum") > above.rindex("Exchange")

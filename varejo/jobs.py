@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varejo.operators import (assortment, baskets, customers, enrich, graph, indicators, modeling, quality,
                               sales, sketches)
 from varejo.plans import nightly, reports, upserts
+from varejo.schema import CUSTOMER, DAY, DISCOUNT, NET, PRODUCT
 from varejo.session import new_run_dir
 from varejo.sinks import files
 from varejo.sources import feeds
@@ -26,9 +27,9 @@ def _tables(spark: SparkSession, base_dir: str) -> RetailTables:
     return RetailTables.load(spark, base_dir)
 
 
-def _weighted(spark: SparkSession, base_dir: str) -> DataFrame:
+def _weighted(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     t = _tables(spark, base_dir)
-    return enrich.weighted_lines(t.lines, t.products, t.shoppers)
+    return enrich.weighted_lines(t.lines, t.products, t.shoppers, columns)
 
 
 # --- cleaning and enrichment -------------------------------------------------
@@ -64,24 +65,25 @@ def unresolved_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- the six indicators and the top customers --------------------------------
 # Each indicator job writes its report as an ordered CSV folder with a header,
-# named as the published report, and returns the rows read back from it.
+# named as the published report, and returns the rows read back from it, in
+# the report's order.
 
 def _published(spark: SparkSession, report: str, df: DataFrame) -> DataFrame:
     path = f"{new_run_dir(spark, 'indicadores_sql')}/{report}.csv"
     files.write_report_csv(df, path)
-    return files.read_report_csv(spark, path, df.schema)
+    return files.in_written_order(files.read_report_csv(spark, path, df.schema))
 
 
 def best_selling_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched lines per product, most sold first (published as a CSV report)."""
     return _published(spark, "produtos_mais_vendidos",
-                      indicators.best_selling_products(_weighted(spark, base_dir)))
+                      indicators.best_selling_products(_weighted(spark, base_dir, PRODUCT)))
 
 
 def most_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched lines per customer, most active first (published as a CSV report)."""
     return _published(spark, "clientes_mais_compraram",
-                      indicators.most_active_customers(_weighted(spark, base_dir)))
+                      indicators.most_active_customers(_weighted(spark, base_dir, CUSTOMER)))
 
 
 def receipts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,35 +101,35 @@ def distinct_products_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def most_discounted_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact discount totals per product, all-null totals first (published as a CSV report)."""
     return _published(spark, "produtos_maior_desconto",
-                      indicators.most_discounted_products(_weighted(spark, base_dir)))
+                      indicators.most_discounted_products(_weighted(spark, base_dir, PRODUCT, DISCOUNT)))
 
 
 def top20_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 customer groups with most enriched lines, ranked."""
-    return indicators.top_customers(_weighted(spark, base_dir))
+    return indicators.top_customers(_weighted(spark, base_dir, CUSTOMER))
 
 
 def top_customer_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched lines of the 20 most active customers."""
     t = _tables(spark, base_dir)
-    top = indicators.top_customers(enrich.weighted_lines(t.lines, t.products, t.shoppers))
+    top = indicators.top_customers(_weighted(spark, base_dir, CUSTOMER))
     return indicators.top_customer_lines(enrich.enrich_sales(t.lines, t.products, t.shoppers), top)
 
 
 def top_customers_best_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best weekday of each of the 20 most active customers (published as a CSV report)."""
     return _published(spark, "top20_melhor_dia_semana",
-                      indicators.top_customers_best_weekday(_weighted(spark, base_dir)))
+                      indicators.top_customers_best_weekday(_weighted(spark, base_dir, CUSTOMER, DAY)))
 
 
 def customer_weekday_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched lines per customer and weekday."""
-    return indicators.customer_weekday_profile(_weighted(spark, base_dir))
+    return indicators.customer_weekday_profile(_weighted(spark, base_dir, CUSTOMER, DAY))
 
 
 def customer_best_weekday_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best weekday and valid-dated line total of every customer."""
-    return indicators.customer_best_weekday_all(_weighted(spark, base_dir))
+    return indicators.customer_best_weekday_all(_weighted(spark, base_dir, CUSTOMER, DAY))
 
 
 # --- sales analytics ----------------------------------------------------------
@@ -138,7 +140,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_per_year_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched lines and net amount per year and month of sale."""
-    return sales.sales_per_year_month(_weighted(spark, base_dir))
+    return sales.sales_per_year_month(_weighted(spark, base_dir, DAY, NET))
 
 
 def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,8 +352,8 @@ RELOAD_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 def indicator_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the six indicator CSV reports; returns each report's row count."""
     t = _tables(spark, base_dir)
-    weighted = enrich.weighted_lines(t.lines, t.products, t.shoppers)
-    return reports.write_indicator_reports(t.lines, weighted, new_run_dir(spark, "indicadores_sql"))
+    return reports.write_indicator_reports(t.lines, lambda columns: _weighted(spark, base_dir, *columns),
+                                           new_run_dir(spark, "indicadores_sql"))
 
 
 def discrepancy_export(spark: SparkSession, base_dir: str) -> DataFrame:

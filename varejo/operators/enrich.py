@@ -11,21 +11,22 @@ Two shapes of the result are offered:
 
 * ``enrich_sales`` builds the enriched rows themselves, for sinks and reports
   that need names.
-* ``weighted_lines`` keeps one row per line and adds ``peso``, the number of
-  enriched rows the line becomes. Counts and sums over enriched rows are sums of
-  ``peso``-weighted values, so indicators that need no names join only the
-  small tables of repeated master ids instead of shuffling every line against
-  the masters.
+* ``weighted_lines`` adds ``peso``, the number of enriched rows that a row stands
+  for. Counts over enriched rows are sums of ``peso``, so indicators that need no
+  names join only the lists of repeated master ids instead of shuffling every
+  line against the masters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.functions.keys import key_is_wellformed, repaired_key, violation_reason
-from varejo.operators.joins import duplicate_key_counts, left_join_null_safe
-from varejo.schema import (ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, ENRICHED_COLUMNS, LINE_COLUMNS,
+from varejo.operators.joins import broadcast_limit, duplicate_key_counts, left_join_null_safe, measured_bytes
+from varejo.schema import (AMOUNT_COLUMNS, ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, ENRICHED_COLUMNS, LINE_COLUMNS,
                            PRODUCT, PRODUCT_NAME, RECEIPT, SALES_COLUMNS, STORE)
 
 WEIGHT = "peso"
@@ -68,14 +69,38 @@ def enrich_sales(lines: DataFrame, products: DataFrame, shoppers: DataFrame,
 
 
 def weighted_lines(lines: DataFrame, products: DataFrame, shoppers: DataFrame,
-                   keep_arrival: bool = False) -> DataFrame:
-    """Repaired lines plus ``peso``: product matches times customer matches,
-    each at least 1, which is how many enriched rows the line becomes."""
-    fact = repaired_lines(lines, keep_arrival)
-    out = left_join_null_safe(fact, duplicate_key_counts(products, PRODUCT, "__np"), PRODUCT)
-    out = left_join_null_safe(out, duplicate_key_counts(shoppers, CUSTOMER, "__nc"), CUSTOMER)
-    weight = F.coalesce(F.col("__np"), F.lit(1)) * F.coalesce(F.col("__nc"), F.lit(1))
-    return out.select(*fact.columns, weight.cast("long").alias(WEIGHT))
+                   columns: Sequence[str] = SALES_COLUMNS) -> DataFrame:
+    """``columns`` of the repaired lines plus ``peso``, the enriched rows that each
+    row stands for; amounts are summed over those rows.
+
+    A short list of repeated master ids is broadcast to the lines. Where a list is
+    too long for that, the lines are first added up by ``columns`` and that id, and
+    only these groups are shuffled to the list: a hot id then has one row per group.
+    """
+    amounts = [c for c in columns if c in AMOUNT_COLUMNS]
+    short, long = {}, {}
+    for master, key in ((products, PRODUCT), (shoppers, CUSTOMER)):
+        repeated = duplicate_key_counts(master, key, f"__{key}_n").withColumnRenamed(key, f"__{key}")
+        if measured_bytes(repeated) <= broadcast_limit(repeated):
+            short[key] = F.broadcast(repeated)
+        else:
+            long[key] = repeated
+    rows = _times_matches(repaired_lines(lines).withColumn(WEIGHT, F.lit(1).cast("long")), short, amounts)
+    if long:
+        groups = dict.fromkeys([*(c for c in columns if c not in amounts), *long])
+        rows = rows.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in (WEIGHT, *amounts)])
+        rows = _times_matches(rows, long, amounts)
+    return rows.select(*columns, WEIGHT)
+
+
+def _times_matches(rows: DataFrame, repeated: dict[str, DataFrame], amounts: list[str]) -> DataFrame:
+    """``rows`` with weight and amounts multiplied by the master rows of their ids."""
+    matches = F.lit(1).cast("long")
+    for key, counts in repeated.items():
+        rows = rows.join(counts, rows[key].eqNullSafe(counts[f"__{key}"]), "left")
+        matches = matches * F.coalesce(F.col(f"__{key}_n"), F.lit(1))
+    return rows.withColumns({WEIGHT: F.col(WEIGHT) * matches,
+                             **{c: F.col(c) * matches.cast("decimal(9,0)") for c in amounts}})
 
 
 def _unresolved(lines: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:

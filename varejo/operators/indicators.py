@@ -49,9 +49,8 @@ def distinct_products_per_day(lines: DataFrame) -> DataFrame:
 def most_discounted_products(weighted: DataFrame) -> DataFrame:
     """Exact sum of discount amounts per product; all-null sums are null and
     lead the ranking, then the largest totals."""
-    weighted_discount = F.col(DISCOUNT) * F.col(WEIGHT).cast("decimal(9,0)")
     return (weighted.groupBy(PRODUCT)
-            .agg(F.sum(weighted_discount).cast("decimal(28,4)").alias("total_desconto"))
+            .agg(F.sum(DISCOUNT).cast("decimal(28,4)").alias("total_desconto"))
             .orderBy(F.desc_nulls_first("total_desconto"), F.asc_nulls_last(PRODUCT)))
 
 
@@ -115,11 +114,18 @@ def customer_best_weekday_all(weighted: DataFrame) -> DataFrame:
 
 def top_customers_best_weekday(weighted: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     """The best weekday of each of the top ``n`` customers (a selected null group
-    gives no row), ordered by that weekday's count, then id."""
-    top = top_customers(weighted, n)
-    cohort = F.broadcast(top.where(F.col(CUSTOMER).isNotNull()).select(CUSTOMER))
-    profile = customer_weekday_profile(weighted.join(cohort, CUSTOMER, "left_semi"))
-    return (_best_weekday(profile).select(CUSTOMER, "melhor_dia_semana", "qtd")
+    gives no row), ordered by that weekday's count, then id.
+
+    One count per customer and weekday, undated lines included, gives both the
+    ranking and the best weekday."""
+    d = sale_date(F.col(DAY))
+    days = (weighted.groupBy(CUSTOMER, weekday_number(d).alias("numero"), weekday_name(d).alias("dia"))
+            .agg(F.sum(WEIGHT).alias("qtd")))
+    best = F.max(F.when(F.col("numero").isNotNull(), F.struct("qtd", (-F.col("numero")).alias("neg"), "dia")))
+    top = (days.groupBy(CUSTOMER).agg(F.sum("qtd").alias("total"), best.alias("melhor"))
+           .orderBy(F.desc("total"), F.asc_nulls_last(CUSTOMER)).limit(n))
+    return (top.where(F.col(CUSTOMER).isNotNull() & F.col("melhor").isNotNull())
+            .select(CUSTOMER, F.col("melhor.dia").alias("melhor_dia_semana"), "melhor.qtd")
             .orderBy(F.desc("qtd"), F.asc(CUSTOMER)))
 
 

@@ -2,14 +2,14 @@
 
 A dimension side is broadcast only after one aggregate over it has measured
 its rows and text bytes and found them under the limit. Beyond the limit the
-join shuffles; keys that carry a large share of the fact rows (such as the
-counter-sale customer account) are salted so that their rows spread over many
-tasks, and AQE's skew-join handling splits any partition that is still large.
+join shuffles, except for the keys with most fact rows (such as the counter-sale
+customer account): their few dimension rows are broadcast, so their fact rows stay
+where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,7 @@ def left_join_null_safe(fact: DataFrame, dim: DataFrame, key: str,
     Every fact row is kept; a fact row matching several dimension rows is
     repeated once per match. ``dim`` must carry ``key`` and the attributes to
     add. The dimension is broadcast when its measured size allows; otherwise
-    the join shuffles, with hot keys salted (see ``salted_left_join``).
+    only the rows of hot keys are (see ``split_left_join``).
     """
     other = f"__{key}_dim"
     renamed = dim.withColumnRenamed(key, other)
@@ -63,46 +63,43 @@ def left_join_null_safe(fact: DataFrame, dim: DataFrame, key: str,
     if fact.isStreaming:
         # Hot keys of a stream are unknown up front: plain shuffle join.
         return fact.join(renamed, fact[key].eqNullSafe(renamed[other]), "left").drop(other)
-    return salted_left_join(fact, dim, key)
+    return split_left_join(fact, dim, key)
 
 
-SALTS = 32
+#: The most keys whose rows a split join keeps out of the shuffle.
+HOT_KEYS = 1000
 
 
-def hot_keys(fact: DataFrame, key: str, share: float | None = None) -> DataFrame:
-    """Keys (the null key included) carried by at least ``share`` of the fact
-    rows; by default the share of one shuffle partition. There are at most
-    1 / share such keys, so the result may be broadcast."""
-    spark = fact.sparkSession
-    if share is None:
-        share = 1.0 / max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    total = fact.count()
+def hot_keys(fact: DataFrame, key: str, most: int = HOT_KEYS) -> list:
+    """The ``most`` keys with most fact rows (null is a key): every key that holds
+    more than one in ``most`` of the rows is among them."""
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") >= F.lit(share * total)).select(key)
+    return [row[0] for row in counts.orderBy(F.desc("__n"), key).limit(most).select(key).collect()]
 
 
-def salted_left_join(fact: DataFrame, dim: DataFrame, key: str, salts: int = SALTS,
-                     share: float | None = None) -> DataFrame:
-    """Shuffle left join on ``key`` (null matching null) that spreads each hot
-    key over ``salts`` tasks: a fact row of a hot key gets a salt from a hash
-    of its own columns, and the dimension rows of that key are repeated once
-    per salt. Other keys keep salt 0. The result equals the plain left join."""
+def is_among(column: Column, keys: list) -> Column:
+    """Whether ``column`` is one of ``keys``, where null equals null; never null."""
+    found = F.coalesce(column.isin([k for k in keys if k is not None]), F.lit(False))
+    return found | column.isNull() if None in keys else found & column.isNotNull()
+
+
+def split_left_join(fact: DataFrame, dim: DataFrame, key: str, most: int = HOT_KEYS) -> DataFrame:
+    """Left join on ``key`` (null matching null) with a large dimension.
+
+    Rows of the ``most`` hottest keys meet their few dimension rows by broadcast and
+    never move; the others are shuffled by key. The result equals the plain join.
+    """
+    hot = hot_keys(fact, key, most)
     other = f"__{key}_dim"
-    hot = F.broadcast(hot_keys(fact, key, share).select(F.col(key).alias("__hot"),
-                                                         F.lit(True).alias("__is_hot")))
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
-    left = (fact.join(hot, fact[key].eqNullSafe(hot["__hot"]), "left")
-            .withColumn("__salt", F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(salts)))
-                        .otherwise(F.lit(0).cast("long")))
-            .drop("__hot", "__is_hot"))
-    replicas = F.when(F.col("__is_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))) \
-        .otherwise(F.array(F.lit(0).cast("long")))
-    right = (dim.withColumnRenamed(key, other)
-             .join(hot, F.col(other).eqNullSafe(hot["__hot"]), "left")
-             .withColumn("__rsalt", F.explode(replicas))
-             .drop("__hot", "__is_hot"))
-    cond = left[key].eqNullSafe(right[other]) & (left["__salt"] == right["__rsalt"])
-    return left.join(right, cond, "left").drop(other, "__salt", "__rsalt")
+    renamed = dim.withColumnRenamed(key, other)
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, left[key].eqNullSafe(right[other]), "left").drop(other)
+
+    return (joined(fact.where(is_among(F.col(key), hot)),
+                   bounded_broadcast(renamed.where(is_among(F.col(other), hot)), DEFAULT_BROADCAST_LIMIT))
+            .unionByName(joined(fact.where(~is_among(F.col(key), hot)),
+                                renamed.where(~is_among(F.col(other), hot)).hint("merge"))))
 
 
 def duplicate_key_counts(dim: DataFrame, key: str, count_name: str) -> DataFrame:

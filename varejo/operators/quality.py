@@ -80,8 +80,8 @@ def duplicate_sale_lines(lines: DataFrame) -> DataFrame:
 def _line_counts(lines: DataFrame, key: str, dups: DataFrame) -> DataFrame:
     """Sales lines carrying each repeated id (null-safe)."""
     keys = bounded_broadcast(dups.select(F.col(key).alias("__k")))
-    return (lines.join(keys, lines[key].eqNullSafe(keys["__k"]), "left_semi")
-            .groupBy(key).agg(F.count(F.lit(1)).alias("linhas_venda")))
+    sold = lines.groupBy(key).agg(F.count(F.lit(1)).alias("linhas_venda"))
+    return sold.join(keys, sold[key].eqNullSafe(keys["__k"]), "left_semi")
 
 
 def dimension_key_duplicates(lines: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:

@@ -44,10 +44,9 @@ def sales_per_year_month(weighted: DataFrame) -> DataFrame:
     """Enriched lines and net amount per calendar year and month of sale;
     missing or impossible dates form the group with both null."""
     d = sale_date(F.col(DAY))
-    net = F.col(NET) * F.col(WEIGHT).cast("decimal(9,0)")
     return (weighted.groupBy(F.year(d).alias("ano"), F.month(d).alias("mes"))
             .agg(F.sum(WEIGHT).alias("linhas"),
-                 F.sum(net).cast("decimal(28,4)").alias("valor_liquido")))
+                 F.sum(NET).cast("decimal(28,4)").alias("valor_liquido")))
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customer
          .write.mode("overwrite").parquet(staged))
     nights = sorted({*finished_nights(spark, out_dir), night})
     enriched = loaded_lines(spark, out_dir, nights)
-    weighted = enriched.withColumn(enrich.WEIGHT, F.lit(1).cast("long"))
+    one_each = enriched.withColumn(enrich.WEIGHT, F.lit(1).cast("long"))
 
     if opts.jdbc_url:
         step("tabela_vendas", lambda: jdbc.replace_table(
@@ -195,7 +195,7 @@ def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customer
     step("divergencias", lambda: reports.write_discrepancies(
         enriched, products, customers, f"{out_dir}/divergencias").collect())
     step("indicadores_sql", lambda: reports.write_indicator_reports(
-        enriched, weighted, f"{out_dir}/indicadores_sql").collect())
+        enriched, lambda columns: one_each, f"{out_dir}/indicadores_sql").collect())
     step(FINISHED, lambda: None)
     return summary(spark, out_dir, opts)
 

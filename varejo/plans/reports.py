@@ -8,6 +8,7 @@ Each function writes its sink and returns what the sink holds, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +16,31 @@ from pyspark.sql import types as T
 
 from varejo.functions.dates import SALE_DATE_SQL, sale_date
 from varejo.operators import enrich, indicators
-from varejo.schema import ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, DAY, ENRICHED_COLUMNS, PRODUCT
+from varejo.schema import ARRIVED_AT, CUSTOMER, CUSTOMER_NAME, DAY, DISCOUNT, ENRICHED_COLUMNS, PRODUCT
 from varejo.sinks import documents, files
 
-# Indicator report files, in publishing order: file name -> (builder, input kind).
+# Indicator report files, in publishing order: file name -> (builder, the weighted
+# columns it reads, or None where it reads the lines themselves).
 INDICATORS = {
-    "produtos_mais_vendidos": (indicators.best_selling_products, "weighted"),
-    "clientes_mais_compraram": (indicators.most_active_customers, "weighted"),
-    "vendas_por_dia": (indicators.receipts_per_day, "lines"),
-    "produtos_distintos_por_dia": (indicators.distinct_products_per_day, "lines"),
-    "produtos_maior_desconto": (indicators.most_discounted_products, "weighted"),
-    "top20_melhor_dia_semana": (indicators.top_customers_best_weekday, "weighted"),
+    "produtos_mais_vendidos": (indicators.best_selling_products, [PRODUCT]),
+    "clientes_mais_compraram": (indicators.most_active_customers, [CUSTOMER]),
+    "vendas_por_dia": (indicators.receipts_per_day, None),
+    "produtos_distintos_por_dia": (indicators.distinct_products_per_day, None),
+    "produtos_maior_desconto": (indicators.most_discounted_products, [PRODUCT, DISCOUNT]),
+    "top20_melhor_dia_semana": (indicators.top_customers_best_weekday, [CUSTOMER, DAY]),
 }
 
 DISCREPANCY_LISTS = ("clientes_nao_encontrados", "produtos_nao_encontrados")
 
 
-def indicator_frames(lines: DataFrame, weighted: DataFrame) -> dict[str, DataFrame]:
-    """The six indicators, ordered as published."""
-    inputs = {"lines": lines, "weighted": weighted}
-    return {name: build(inputs[kind]) for name, (build, kind) in INDICATORS.items()}
+def indicator_frames(lines: DataFrame, weighted: Callable[[list[str]], DataFrame]) -> dict[str, DataFrame]:
+    """The six indicators, ordered as published. ``weighted`` gives the named columns
+    of the lines with the enriched rows they stand for."""
+    return {name: build(weighted(columns) if columns else lines)
+            for name, (build, columns) in INDICATORS.items()}
 
 
-def write_indicator_reports(lines: DataFrame, weighted: DataFrame, out_dir: str) -> DataFrame:
+def write_indicator_reports(lines: DataFrame, weighted: Callable[[list[str]], DataFrame], out_dir: str) -> DataFrame:
     """Write each indicator as ``<out_dir>/<name>.csv`` (a folder of ordered
     parts with headers) and return (relatorio, linhas) read back."""
     spark = lines.sparkSession

@@ -34,6 +34,7 @@ SALES_COLUMNS = [
     STORE, DAY, CUSTOMER, CUSTOMER_TYPE, CUSTOMER_SEX, RECEIPT, PRODUCT,
     GROSS, DISCOUNT, NET, QUANTITY,
 ]
+AMOUNT_COLUMNS = [GROSS, DISCOUNT, NET, QUANTITY]
 # The receipt_lines table: the sales columns plus the warehouse arrival time.
 LINE_COLUMNS = SALES_COLUMNS + [ARRIVED_AT]
 # Enriched sales: sales columns with the repaired key, then the two names.

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Names the folder in which jobs publish their reports and tables.
+OUTPUT_SETTING = "varejo.output.dir"
+
 # Settings the jobs are designed for. AQE re-plans joins and coalesces shuffle
 # partitions at run time and splits skewed join partitions (one customer id,
 # the counter-sale account, can hold a large share of all lines). Session time
@@ -94,5 +97,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared working folder for one run of a job."""
-    return f"{work_dir(spark)}/varejo-runs/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run's outputs, in the folder that ``varejo.output.dir``
+    names or else in the shared working folder."""
+    outputs = spark.conf.get(OUTPUT_SETTING, None) or f"{work_dir(spark)}/varejo-runs"
+    return f"{outputs.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

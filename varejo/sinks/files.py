@@ -38,6 +38,13 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
+def in_written_order(report: DataFrame) -> DataFrame:
+    """Rows just read from a report's files, in the order in which they were written."""
+    return (report.select("*", F.col("_metadata.file_name").alias("__file"),
+                          F.monotonically_increasing_id().alias("__row"))
+            .orderBy("__file", "__row").drop("__file", "__row"))
+
+
 def write_id_list_csv(ids: DataFrame, path: str) -> None:
     """A one-column id list as a folder of CSV parts, each with the header; an
     empty list still writes a header-only part, and a null id is written as
