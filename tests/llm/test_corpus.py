@@ -87,8 +87,7 @@ def test_near_duplicates(docs, rows):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
-@pytest.mark.parametrize("length", [60, 400])
-def test_repeated_passages(docs, rows, length):
+def without_repeats(rows, length):
     texts = [t.encode() for _, t in rows]
     seen = Counter(t[p:p + length] for t in texts for p in range(len(t) - length + 1))
     expected = Counter()
@@ -100,7 +99,26 @@ def test_repeated_passages(docs, rows, length):
         spans = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         expected[doc_id, len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()] += 1
-    assert Counter(map(tuple, repeated_passages.remove_repeated_passages(docs, length).collect())) == expected
+    return expected
+
+
+@pytest.mark.parametrize("length", [60, 400])
+def test_repeated_passages(docs, rows, length):
+    assert Counter(map(tuple, repeated_passages.remove_repeated_passages(docs, length).collect())) == without_repeats(rows, length)
+
+
+@pytest.mark.parametrize("length", [60, 400])
+def test_passage_between_many_contexts(spark, docs, rows, length):
+    pick = random.Random(8)
+    passage = " ".join(pick.choices(WORDS, k=130))
+    around = [" ".join(str(pick.random()) for _ in range(30)) for _ in range(80)]
+    more = [(1000 + k, f"{a} {passage[:len(passage) - k % 3 * 40]} {b}") for k, (a, b) in enumerate(zip(around, around[::-1], strict=True))]
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(more, "doc_id long, text string")).repartition(5)
+    found = repeated_passages.anchor_rows(table.select(F.col("text").cast("binary").alias("text_key"), F.coalesce("text", F.lit("")).alias("text")), length)
+    kept, common = repeated_passages.split_anchors(found, 10)
+    assert common and max(row["count"] for row in kept.groupBy("key").count().collect()) <= 10
+    result = repeated_passages.remove_repeated_passages(table, length, most=10)
+    assert Counter(map(tuple, result.collect())) == without_repeats(rows + more, length)
 
 
 def test_merged_runs_are_sorted_and_know_their_prefixes():

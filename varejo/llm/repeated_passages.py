@@ -10,7 +10,11 @@ its first part, and equal windows have the same anchor. The steps are:
    ranged by sampled splitters, each with the bytes that stand before its anchor.
 3. Merge a range's runs. Neighbours then say how far suffixes agree to the right; the
    bytes before the anchors decide how far the same windows agree to the left.
-4. Remove the covered bytes from each text.
+4. Anchors that stand in more places than a range should hold, as in a passage between
+   many different contexts, take another way: each of their windows is compared by a
+   hash of all its bytes. Windows that repeat inside a task are settled there, so of a
+   frequent window every task sends on one row only.
+5. Remove the covered bytes from each text.
 
 A text that occurs twice as a whole is repeated throughout, and one copy stands for all.
 """
@@ -37,6 +41,10 @@ RUN_SUFFIXES = 50_000
 RANGE_SUFFIXES = 20_000
 SPLITTERS_PER_RANGE = 8
 SAMPLED_KEYS = 32
+RUN_WINDOWS = 1 << 20
+BATCH_ROWS = 1 << 16
+#: Other numbers for the byte values, for a second hash that is independent of the first.
+RENUMBERED = np.random.default_rng(1).permutation(256).astype(np.uint8)
 INTS, BYTES = pa.list_(pa.int32()), pa.list_(pa.binary())
 
 
@@ -196,6 +204,92 @@ def merge_range(table: pa.Table, length: int) -> pa.Table:
                     ["text_key", "begin", "end"])
 
 
+def split_anchors(found: DataFrame, most: int) -> tuple[DataFrame, list[int]]:
+    """The rows of anchors whose key is seen 2 to ``most`` times, and the keys seen more
+    often. Of these there are at most len(found) / most."""
+    counts = stored(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "anchor-counts")
+    common = counts.where(F.col("n") > most).select("key")
+    keys = [row.key for row in common.collect()]
+    if keys:  # a common key's rows would all meet in one task of the join
+        found = found.join(F.broadcast(common), "key", "left_anti")
+    return found.join(counts.where(F.col("n") <= most).select("key"), "key"), keys
+
+
+def settled(run: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """What one run of windows says: the stretches that repeat inside it, with no mark; each
+    such window once, without an owner; and all other windows with their owners."""
+    marks, checks, begins, sizes, anchor = (np.concatenate([part[k] for part in run]) for k in range(5))
+    owners = pa.concat_arrays([part[5] for part in run])
+    order = np.argsort(marks)
+    same = (marks[order[1:]] == marks[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
+    again = np.zeros(len(marks), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    starts = np.cumsum(sizes) - sizes
+    # All windows of an anchor overlap, so the outermost repeated ones span the others.
+    low = np.minimum.reduceat(np.where(again, begins, np.iinfo(np.int64).max), starts)
+    high = np.maximum.reduceat(np.where(again, begins, -1), starts)
+    inside, alone = np.flatnonzero(high >= 0), np.flatnonzero(~again)
+    sent = order[np.append(True, ~same)]
+    sent = sent[again[sent]]
+    entry = np.repeat(np.arange(len(sizes)), sizes)[alone]
+    for rows in (
+        (owners.take(pa.array(inside)), anchor[inside], low[inside], high[inside], None, None, 0),
+        (None, None, None, None, marks[sent], checks[sent], 2),
+        (owners.take(pa.array(entry)), anchor[entry], begins[alone], begins[alone], marks[alone], checks[alone], 1),
+    ):
+        n = len(rows[4] if rows[4] is not None else rows[0])
+        kinds = (pa.binary(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+        columns = [pa.nulls(n, kind) if x is None else x if isinstance(x, pa.Array) else pa.array(x.astype(kind.to_pandas_dtype()))
+                   for x, kind in zip(rows, kinds, strict=False)]
+        batch = pa.RecordBatch.from_arrays([*columns, pa.array(np.full(n, rows[6], np.int32))],
+                                           ["text_key", "anchor", "low", "high", "mark", "check", "times"])
+        for start in range(0, n, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
+def common_stretches(texts: DataFrame, keys: list[int], length: int) -> DataFrame:
+    """The repeated stretches (text_key, begin, end) around the anchors with these keys."""
+    certain = length - length * 3 // 4 + 1
+    wanted = np.sort(np.array(keys, np.int64))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, size = [], 0
+        for whole in batches:
+            for batch in by_bytes(whole, "text", SLICE_BYTES):
+                raw, bounds = string_buffers(batch.column("text"))
+                places = anchors(raw, bounds, length)
+                sums = word_hashes.running_sums(raw)
+                found = word_hashes.run_hashes(sums, places[0], places[0] + certain).view(np.int64)
+                is_common = wanted[np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)] == found
+                at, first, last = (x[is_common] for x in places)
+                if not len(at):
+                    continue
+                sizes = last - first + 1
+                begins = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+                text = np.searchsorted(bounds, at, side="right") - 1
+                marks, checks = (word_hashes.run_hashes(x, begins, begins + length).view(np.int64)
+                                 for x in (sums, word_hashes.running_sums(RENUMBERED[raw])))
+                run.append((marks, checks, begins - np.repeat(bounds[text], sizes), sizes, at - bounds[text],
+                            batch.column("text_key").take(pa.array(text))))
+                size += len(begins)
+                if size >= RUN_WINDOWS:
+                    yield from settled(run)
+                    run, size = [], 0
+        if run:
+            yield from settled(run)
+
+    windows = stored(texts.select("text_key", "text").mapInArrow(
+        find, "text_key binary, anchor int, low int, high int, mark long, check long, times int"), "common-windows")
+    owner = F.when(F.col("text_key").isNotNull(), F.struct("text_key", "anchor", "low", "high"))
+    met = (windows.where("mark is not null").groupBy("mark", "check")
+           .agg(F.sum("times").alias("n"), F.collect_list(owner).alias("owners")).where("n > 1")
+           .select(F.explode("owners").alias("owner")).select("owner.*"))
+    return (windows.where("mark is null").select("text_key", "anchor", "low", "high").unionByName(met)
+            .groupBy("text_key", "anchor").agg(F.min("low").alias("begin"), (F.max("high") + length).alias("end"))
+            .select("text_key", "begin", "end"))
+
+
 def choose_splitters(kept: DataFrame, suffixes: int) -> list[bytes]:
     """Limits of ranges with about ``RANGE_SUFFIXES`` suffixes, from a bounded sample."""
     ranges = max(1, suffixes // RANGE_SUFFIXES)
@@ -205,12 +299,13 @@ def choose_splitters(kept: DataFrame, suffixes: int) -> list[bytes]:
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
-                             with_text: bool = False) -> DataFrame:
+                             with_text: bool = False, most: int = RANGE_SUFFIXES) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept_sha256 of every
     row, and with ``with_text`` also kept, the remaining bytes.
 
     Texts are compared as UTF-8; matches never cross documents and are judged on the
     texts as they came. A null text is empty. Repeated rows are copies of each other.
+    Anchors seen more than ``most`` times are compared window by window, with equal results.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.md5(text)).alias("text_key"))
@@ -218,8 +313,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     copies = stored(rows.where(long).groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
                     "text-copies")
     found = stored(anchor_rows(rows.where(long), length), "anchors")
-    repeated = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    kept = stored(found.join(repeated, "key"), "repeated-anchors")
+    kept, common = split_anchors(found, most)
+    kept = stored(kept, "repeated-anchors")
     places = stored(kept.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("places"))
                     .join(copies, "text_key"), "places")
     suffixes = places.agg(F.sum(F.size("places"))).first()[0] or 0
@@ -227,6 +322,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     chosen = rows.where(long).join(places, "text_key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     stretches = (suffix_runs(chosen.select("text_key", "text", "places"), splitters, length).groupBy("range")
                  .applyInArrow(lambda table: merge_range(table, length), "text_key binary, begin int, end int"))
+    if common:
+        stretches = stretches.unionByName(common_stretches(rows.where(long), common, length))
     spans = stretches.groupBy("text_key").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     removals = stored(copies.join(spans, "text_key", "left").where("copies > 1 or spans is not null")
                       .select("text_key", "copies", "spans"), "removals")
