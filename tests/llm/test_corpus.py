@@ -239,6 +239,17 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p></p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_inside_marked_wrappers():
+    text = "The only long paragraph of this page, which says what it is about."
+    for name in ("layout has-sidebar", "page header-fixed", "widget"):
+        for inner in (f"<article><p>{text}</article>", f"<p>{text}"):
+            page = f"<body><div class='{name}'>{inner}</div><div class='site-footer'>Foot</div><div id='sidebar'>Side</div></body>"
+            assert main_text(page) == text
+    comments = "<div id='comments'>" + f"<article class='comment-body'><p>{text * 3}</article>" * 3 + "</div>"
+    assert main_text(f"<body><article><p>{text}</article>{comments}</body>") == text
+    assert main_text(f"<body><div><p>{text}</div>{comments}</body>") == text
+
+
 def test_languages(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     unseen = language.held_out(F.col("doc_id"))

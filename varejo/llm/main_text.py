@@ -33,6 +33,10 @@ OTHER_PARTS = frozenset(
     "footer header masthead comment comments respond disqus share sharing social related recommended newsletter "
     "subscribe subscription signup login search contentinfo complementary".split())
 READERS = frozenset("comment comments respond disqus".split())
+#: Words that may stand beside a mark in one name, as in site-footer or comments-area.
+#: Others change what it says: has-sidebar and header-fixed name the page around it.
+BESIDE_MARKS = frozenset("site top bottom left right area bar block body box container content div inner item list "
+                         "section slot unit wrap wrapper".split())
 #: A start tag that ends an open element of these kinds, unless a scope lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -50,6 +54,7 @@ class PageTree(HTMLParser):
         self.parent, self.tag = [-1], ["html"]
         self.open = [ROOT]
         self.hidden = 0
+        self.marks: dict[int, set[str]] = {}
         self.texts: list[tuple[int, int, str]] = []
         self.block = 0
 
@@ -70,6 +75,9 @@ class PageTree(HTMLParser):
         self.open.append(len(self.tag) - 1)
         if self.hidden or self._is_other_part(tag, attrs):
             self.hidden += 1
+        elif tag not in ("html", "body", "main") and (marks := marks_of(attrs)):
+            if tag not in ("article", "header") or marks & READERS:
+                self.marks[self.open[-1]] = marks
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a browser ignores the slash
@@ -102,11 +110,48 @@ class PageTree(HTMLParser):
         inside = any(self.tag[node] in ("article", "main") for node in self.open)
         if tag == "header" and not inside:
             return True
-        named = dict(attrs)
-        if "hidden" in named:
-            return True
-        marks = {w for key in ("class", "id", "role") for w in WORDS.findall((named.get(key) or "").lower())}
-        return not marks.isdisjoint(READERS if tag in ("article", "header") else OTHER_PARTS)
+        return "hidden" in dict(attrs)
+
+    def drop_marked_parts(self) -> None:
+        """Leave out the texts of elements whose names mark them as something else.
+
+        An element with an article or main element inside is the page around the
+        article, whatever its name. So is one with most of the text, unless it holds
+        readers' comments or the article stands elsewhere.
+        """
+        articles = [node for node, tag in enumerate(self.tag) if tag in ("article", "main") and node not in self.marks]
+        around = set()
+        for node in articles:
+            while node > ROOT and node not in around:
+                around.add(node)
+                node = self.parent[node]
+        self._drop({node for node, marks in self.marks.items() if marks & READERS and node not in around})
+        sizes = [0] * len(self.tag)
+        for node, _, text in self.texts:
+            sizes[node] += len(" ".join(text.split()))
+        for node in range(len(sizes) - 1, ROOT, -1):
+            sizes[self.parent[node]] += sizes[node]
+        has_article = any(sizes[node] for node in articles)
+        self._drop({node for node in self.marks if node not in around and (has_article or 2 * sizes[node] <= sizes[ROOT])})
+
+    def _drop(self, nodes: set[int]) -> None:
+        if nodes:
+            gone = [False] * len(self.tag)
+            for node in range(1, len(gone)):
+                gone[node] = node in nodes or gone[self.parent[node]]
+            self.texts = [text for text in self.texts if not gone[text[0]]]
+
+
+def marks_of(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words in class, id and role that name another part of the page."""
+    found: set[str] = set()
+    for key, value in attrs:
+        if key in ("class", "id", "role"):
+            for name in (value or "").lower().split():
+                words = set(WORDS.findall(name))
+                if words <= OTHER_PARTS | BESIDE_MARKS:
+                    found |= words & OTHER_PARTS
+    return found
 
 
 def densities(tree: PageTree) -> tuple[list[float], list[float]]:
@@ -148,6 +193,7 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
+    tree.drop_marked_parts()
     if not tree.texts:
         return ""
     density, child_sum = densities(tree)
