@@ -250,6 +250,12 @@ def test_main_text_inside_marked_wrappers():
     assert main_text(f"<body><div><p>{text}</div>{comments}</body>") == text
 
 
+def test_main_text_after_an_open_head():
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>t</title><style>p{}</style>\n"
+    for start in ("<body><p>", "<p>", "<img src=a>", ""):
+        assert main_text(f"{head}{start}All the text of a page.") == "All the text of a page."
+
+
 def test_languages(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     unseen = language.held_out(F.col("doc_id"))

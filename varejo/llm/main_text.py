@@ -40,6 +40,8 @@ BESIDE_MARKS = frozenset("site top bottom left right area bar block body box con
 #: A start tag that ends an open element of these kinds, unless a scope lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: All that can stand in a head; anything else ends it, since its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 SCOPES = frozenset("html body table ul ol dl div article section main td th blockquote".split())
 TITLES = ("h1", "h2")
 WORDS = re.compile(r"[a-z]+")
@@ -59,6 +61,8 @@ class PageTree(HTMLParser):
         self.block = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.tag[self.open[-1]] == "head":
+            self._end_open({"head"}, frozenset())
         if tag in VOID:
             if tag == "hr":
                 self.block += 1
@@ -89,6 +93,8 @@ class PageTree(HTMLParser):
             self._end_open({tag}, SCOPES if tag in INLINE or tag == "p" else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.tag[self.open[-1]] == "head" and data.strip():
+            self._end_open({"head"}, frozenset())
         if not self.hidden:
             self.texts.append((self.open[-1], self.block, data))
 
