@@ -227,7 +227,15 @@ def test_site_lines(spark):
     found = {r.page_id: r for r in site_lines.drop_site_boilerplate(
         spark.createDataFrame(pages, "page_id long, host string, text string")).collect()}
     assert found[3].text == "own 3\n" and found[3].n_dropped == 2
-    assert found[11].text == "Menu\nown 11\n\nMenu" and found[99].text is None and found[98].text == "Menu"
+    assert found[11].text == "own 11\n" and found[99].text is None and found[98].text == "Menu"
+
+
+def test_site_lines_of_small_hosts(spark):
+    pages = [(k, "three", f"Menu\nown {k}") for k in range(3)] + [(3, "one", "Menu\nown 3")]
+    pages += [(k, "copies", "Menu\ncopied") for k in (4, 5)] + [(6, "copies", "Menu\nown 6")]
+    found = site_lines.drop_site_boilerplate(spark.createDataFrame(pages, "page_id long, host string, text string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        0: "own 0", 1: "own 1", 2: "own 2", 3: "Menu\nown 3", 4: "copied", 5: "copied", 6: "own 6"}
 
 
 def test_main_text():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from varejo.llm.common import stored
 
 MAX_RATIO = 0.2
-MIN_PAGES = 5
+MIN_PAGES = 2
 #: Elements that end a line of visible text.
 BLOCK_TAGS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|"
               "head|header|hr|html|li|main|nav|ol|option|p|pre|section|table|tbody|td|tfoot|th|thead|title|tr|ul")
@@ -38,17 +38,19 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pa
 
     A line goes when it stands on at least ``min_pages`` pages of its host and these
     are more than ``max_ratio`` of all the host's pages. Lines are compared trimmed;
-    empty lines are never counted and never dropped. Each row is one page, repeated
-    rows too, and a line repeated inside a page counts once. A null text has no
-    lines and stays null; pages without a host are judged together.
+    empty lines are never counted and never dropped. A host's pages with the same text
+    count as one, or a copied article would pass for boilerplate, and a line repeated
+    inside a page counts once. A null text has no lines and stays null; pages without a
+    host are judged together.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.coalesce(F.col(host_col), F.lit("")).alias("host"),
                         F.col(text_col).alias("text"))
     lines = F.split("text", "\n")
-    totals = rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+    different = rows.select("host", "text").distinct()
+    totals = different.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
     # A digest stands for a line in the shuffle; partial counts keep a hot line small.
     marks = F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), lambda x: F.md5(F.trim(x))))
-    seen = (rows.select("host", F.explode(marks).alias("mark")).groupBy("host", "mark")
+    seen = (different.select("host", F.explode(marks).alias("mark")).groupBy("host", "mark")
             .agg(F.count(F.lit(1)).alias("line_pages")).where(F.col("line_pages") >= min_pages))
     # At most (lines per page / max_ratio) lines of a host can exceed the ratio, so
     # its list is short however many pages it has.
