@@ -275,6 +275,17 @@ def test_languages(spark, medium):
     assert language.keep_identified(odd, model).count() == 1
 
 
+def test_a_rare_language_is_learned(spark):
+    pick = random.Random(4)
+    rare = "zorvik quxati wexuja jyqozu".split()
+    rows = [(k, " ".join(pick.choices(WORDS, k=30)), "common") for k in range(3000)]
+    rows += [(3000 + k, " ".join(pick.choices(rare, k=30)), "rare") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs, train_docs=20)
+    found = language.identify_languages(docs.where("doc_id >= 2990"), model).collect()
+    assert all(r.lang_pred == ("rare" if r.doc_id >= 3000 else "common") for r in found)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert content_sort.exact_duplicates(none).count() == 0

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varejo.llm.chunk_memory import ChunkMemory
@@ -178,12 +178,22 @@ def train(texts: list[str], languages: list[str], rounds: int = ROUNDS, seed: in
 
 def fit_language_model(docs: DataFrame, train_docs: int = TRAIN_DOCS, train_chars: int = TRAIN_CHARS,
                        id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from at most ``train_docs`` labelled rows, drawn by a hash of their id,
-    and at most ``train_chars`` characters of each."""
-    sample = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-              .select(F.xxhash64(F.col(id_col).cast("string"), F.lit("language")).alias("draw"),
-                      F.substring(text_col, 1, train_chars).alias("text"), F.col(lang_col).alias("lang"))
-              .orderBy("draw", "text").limit(train_docs).collect())
+    """Learn from at most ``train_docs`` labelled rows and at most ``train_chars``
+    characters of each.
+
+    Rows are drawn by a hash, in turns from every language, so that a rare one has as
+    many as the others or all it has.
+    """
+    rows = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+            .select(F.col(id_col).cast("string").alias("id"), F.substring(text_col, 1, train_chars).alias("text"),
+                    F.col(lang_col).alias("lang"))
+            .select(F.xxhash64("id", "text", F.lit("language")).alias("draw"), "text", "lang"))
+    # Only about twice the rows that a language can need are sorted, however many it has.
+    totals = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    few = (rows.join(F.broadcast(totals), "lang")
+           .where((F.col("draw") / 2.0**64 + 0.5) * F.col("n") < 2 * train_docs + 50))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = few.withColumn("turn", turn).orderBy("turn", "draw", "text").limit(train_docs).collect()
     return train([row["text"] for row in sample], [row["lang"] for row in sample])
 
 
