@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varejo.llm import (content_sort, decontamination, language, main_text, near_duplicates, packing,
-                        repeated_passages, site_lines, token_counts, web_archive)
+                        repeated_passages, site_lines, token_counts, vector_codes, web_archive)
 from varejo.llm.common import stored
 from varejo.session import new_run_dir
 
@@ -88,3 +88,10 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without its passages of 400 bytes that recur."""
     return repeated_passages.remove_repeated_passages(table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, with its error and that of all vectors of its label."""
+    codes, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(stored(codes, "vector-codes")).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
