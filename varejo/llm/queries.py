@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varejo.llm import (content_sort, decontamination, language, main_text, near_duplicates, packing,
-                        repeated_passages, site_lines, token_counts, vector_codes, web_archive)
+from varejo.llm import (content_sort, decontamination, language, license_scan, main_text, near_duplicates,
+                        packing, repeated_passages, site_lines, token_counts, vector_codes, web_archive)
 from varejo.llm.common import stored
 from varejo.session import new_run_dir
 
@@ -95,3 +95,17 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     codes, books = vector_codes.compress(table(spark, folder, "embeddings"))
     return vector_codes.with_label_errors(stored(codes, "vector-codes")).select(
         "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names, by exact phrases and by whole notices."""
+    found = license_scan.scan_licenses(table(spark, folder, "documents"))
+    starts = F.transform("phrases", lambda x: x["first_word"])
+    named = F.transform("phrases", lambda x: x["label"])
+    noticed = F.transform("notices", lambda x: x["label"])
+    shares = F.transform(F.concat("phrases", "notices"), lambda x: x["share"])
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, noticed)), ",").alias("labels"),
+        F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"))
