@@ -58,7 +58,7 @@ def test_demand_forecast_weighs_the_whole_history(spark, medium):
             d = None
         if d is not None:
             dated.append((store, category.get(product), d))
-    latest = duckdb.sql(f"select max(arrived_at)::date from '{medium}/receipt_lines.parquet'").fetchone()[0]
+    latest = duckdb.sql(f"select max(arrived_at)::date from '{medium}/receipt_lines.parquet'").fetchall()[0][0]
     dated = [x for x in dated if x[2] <= latest]
     last = max(d for _, _, d in dated)
     weeks = (last - min(d for _, _, d in dated)).days // 7 + 1

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from varejo.schema import NULL_TOKENS
 
-BYTE_ORDER_MARK = "\ufeff"
-
 
 def code(value: Column) -> Column:
     """Trimmed, upper-cased code ('pf ' equals 'PF'); null or empty is null."""
@@ -21,14 +19,6 @@ def is_null_token(value: Column) -> Column:
     return value.isNull() | value.isin(NULL_TOKENS)
 
 
-def header_name(raw: Column) -> Column:
-    """A delivered column name made comparable: no byte-order mark, trimmed,
-    unquoted and upper-cased."""
-    no_bom = F.regexp_replace(raw, "^" + BYTE_ORDER_MARK, "")
-    unquoted = F.regexp_replace(F.trim(no_bom), '^"(.*)"$', "$1")
-    return F.upper(F.trim(unquoted))
-
-
 def _decimal(value: Column) -> Column:
     return value.try_cast("decimal(38,18)")
 

@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varejo.operators import (assortment, baskets, customers, enrich, graph, indicators, modeling, quality,
-                              sales, sketches)
-from varejo.plans import nightly, reports, upserts
-from varejo.schema import CUSTOMER, DAY, DISCOUNT, NET, PRODUCT
+from varejo.operators import (assortment, baskets, customers, enrich, graph, history, indicators, modeling,
+                              quality, sales, sketches)
+from varejo.plans import deliveries, nightly, reports, upserts
+from varejo.schema import CUSTOMER, CUSTOMER_NAME, DAY, DISCOUNT, NET, PRODUCT, PRODUCT_NAME
 from varejo.session import new_run_dir
 from varejo.sinks import files
 from varejo.sources import feeds
@@ -34,11 +34,28 @@ def _weighted(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
 
 # --- cleaning and enrichment -------------------------------------------------
 
+def _kept(spark: SparkSession, lines: DataFrame, enriched: DataFrame, name: str) -> DataFrame:
+    """Write the quarantined lines and the enriched ones, and return the latter."""
+    out = new_run_dir(spark, name)
+    enrich.key_violations(lines).write.parquet(f"{out}/quarentena")
+    enriched.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{name}")
+
+
 def enrich_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales lines with repaired keys, product description and customer name
-    (malformed keys quarantined)."""
+    """Sales lines with repaired keys, product description and customer name. Both the
+    enriched lines and those quarantined for their keys are kept as tables."""
+    t = _tables(spark, base_dir)
+    return _kept(spark, t.lines, enrich.enrich_sales(t.lines, t.products, t.shoppers), "vendas_enriquecidas")
+
+
+def sales_as_of_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched sales lines with the names in force when each line arrived."""
     t = _tables(spark, base_dir)
-    return enrich.enrich_sales(t.lines, t.products, t.shoppers)
+    feed = read_feed_files(spark, base_dir)
+    products = history.master_history(t.products, feeds.ingest_with_order(feed, "produtos"), PRODUCT, PRODUCT_NAME)
+    shoppers = history.master_history(t.shoppers, feeds.ingest_with_order(feed, "clientes"), CUSTOMER, CUSTOMER_NAME)
+    return _kept(spark, t.lines, history.enrich_as_of(t.lines, products, shoppers), "vendas_com_nomes_da_epoca")
 
 
 def receipt_key_repair(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,6 +355,11 @@ def delivery_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.delivery_arrival_lag(read_feed_files(spark, base_dir))
 
 
+def feed_load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded and rejected records of every delivered member, with a reject output."""
+    return deliveries.reconcile(read_feed_files(spark, base_dir), new_run_dir(spark, "conferencia_entregas"))
+
+
 def duplicate_feed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members delivered more than once with identical content."""
     return feeds.duplicate_deliveries(read_feed_files(spark, base_dir))

@@ -27,10 +27,11 @@ def broadcast_limit(df: DataFrame) -> int:
 def measured_bytes(df: DataFrame) -> int:
     """An upper estimate of the in-memory size of ``df``, from one aggregate."""
     text_cols = [f.name for f in df.schema.fields
-                 if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+                 if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType))]
     fixed = len(df.schema.fields) - len(text_cols)
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.octet_length(F.col(c))).alias(f"b{i}") for i, c in enumerate(text_cols)]
+    aggs += [F.sum(F.octet_length(F.to_json(c) if isinstance(df.schema[c].dataType, T.ArrayType) else F.col(c))).alias(f"b{i}")
+             for i, c in enumerate(text_cols)]
     row = df.agg(*aggs).first()
     rows = row["n"]
     text = sum((row[f"b{i}"] or 0) for i in range(len(text_cols)))
@@ -46,8 +47,9 @@ def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def left_join_null_safe(fact: DataFrame, dim: DataFrame, key: str,
-                        limit: int | None = None) -> DataFrame:
-    """Left join on ``key`` where a null key matches a null key.
+                        limit: int | None = None, also: Column | None = None) -> DataFrame:
+    """Left join on ``key`` where a null key matches a null key, and on the condition
+    ``also`` over other columns of both sides.
 
     Every fact row is kept; a fact row matching several dimension rows is
     repeated once per match. ``dim`` must carry ``key`` and the attributes to
@@ -55,15 +57,16 @@ def left_join_null_safe(fact: DataFrame, dim: DataFrame, key: str,
     only the rows of hot keys are (see ``split_left_join``).
     """
     other = f"__{key}_dim"
+    also = F.lit(True) if also is None else also
     renamed = dim.withColumnRenamed(key, other)
     limit = broadcast_limit(dim) if limit is None else limit
     if measured_bytes(renamed) <= limit:
         right = F.broadcast(renamed)
-        return fact.join(right, fact[key].eqNullSafe(right[other]), "left").drop(other)
+        return fact.join(right, fact[key].eqNullSafe(right[other]) & also, "left").drop(other)
     if fact.isStreaming:
         # Hot keys of a stream are unknown up front: plain shuffle join.
-        return fact.join(renamed, fact[key].eqNullSafe(renamed[other]), "left").drop(other)
-    return split_left_join(fact, dim, key)
+        return fact.join(renamed, fact[key].eqNullSafe(renamed[other]) & also, "left").drop(other)
+    return split_left_join(fact, dim, key, also=also)
 
 
 #: The most keys whose rows a split join keeps out of the shuffle.
@@ -83,18 +86,20 @@ def is_among(column: Column, keys: list) -> Column:
     return found | column.isNull() if None in keys else found & column.isNotNull()
 
 
-def split_left_join(fact: DataFrame, dim: DataFrame, key: str, most: int = HOT_KEYS) -> DataFrame:
-    """Left join on ``key`` (null matching null) with a large dimension.
+def split_left_join(fact: DataFrame, dim: DataFrame, key: str, most: int = HOT_KEYS,
+                    also: Column | None = None) -> DataFrame:
+    """Left join on ``key`` (null matching null) and ``also`` with a large dimension.
 
     Rows of the ``most`` hottest keys meet their few dimension rows by broadcast and
     never move; the others are shuffled by key. The result equals the plain join.
     """
     hot = hot_keys(fact, key, most)
+    also = F.lit(True) if also is None else also
     other = f"__{key}_dim"
     renamed = dim.withColumnRenamed(key, other)
 
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
-        return left.join(right, left[key].eqNullSafe(right[other]), "left").drop(other)
+        return left.join(right, left[key].eqNullSafe(right[other]) & also, "left").drop(other)
 
     return (joined(fact.where(is_among(F.col(key), hot)),
                    bounded_broadcast(renamed.where(is_among(F.col(other), hot)), DEFAULT_BROADCAST_LIMIT))

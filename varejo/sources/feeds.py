@@ -1,157 +1,104 @@
 """Delivered feed members: parse CSV and JSON bodies into typed rows.
 
-A delivery is a ZIP archive whose members are CSV or JSON files. The
-``feed_files`` table holds one row per member (archive, member, dataset, body,
-arrived_at). Members are parsed into *records*: one row per data record with
-the member's raw column names and the record's raw cell texts, as two aligned
-arrays. Everything after that (name normalisation, null tokens, lenient typing,
-column selection, header checks, audits) is built-in column expressions.
-
-* JSON members are parsed on the JVM with ``from_json``: an array of records,
-  or an object mapping each column to an object from row index to value.
-  Numbers keep their source text.
-* CSV members (';' separated, '"' quoting with doubled quotes, quoted fields
-  may span lines, LF or CRLF, header first) are split into records by a small
-  Arrow-batched helper around Python's ``csv`` module, because no built-in
-  expression splits quoted multi-line CSV held in one cell. Each task handles
-  whole members; Spark spreads members over tasks.
+A delivery is a ZIP archive whose members are CSV or JSON files. The ``feed_files`` table
+holds one row per member (archive, member, dataset, body, arrived_at).
+
+No built-in expression splits quoted CSV that spans lines within one cell, so members are
+read on the executors by ``varejo.sources.members``, in Arrow batches; each task handles
+whole members. What comes out are the raw cells of the declared columns. Null tokens,
+lenient typing, checks and audits are built-in column expressions.
+
+A member that cannot be read, surplus cells and malformed receipt keys never vanish: they
+stop the job, or ``load_outcomes`` and ``rejected_records`` account for them.
 """
 
 from __future__ import annotations
 
-import csv
-import io
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from varejo.functions.text import (BYTE_ORDER_MARK, header_name, is_null_token,
-                                   is_valid_integer, is_valid_measure, lenient_integer,
+from varejo.functions.keys import key_is_wellformed
+from varejo.functions.text import (is_null_token, is_valid_integer, is_valid_measure, lenient_integer,
                                    lenient_measure, null_if_token)
-from varejo.schema import DECLARED, spark_type
+from varejo.schema import DECLARED, RECEIPT, spark_type
+from varejo.sources.members import EQUAL_NAMES, NO_HEADER, UnreadableMember, read_member
 
 MEMBER_KEYS = ["archive", "member", "dataset", "arrived_at"]
 
+# One row for every member (rec is null; names and problem tell what was found) and one
+# for every record (its position, cells, a bit for each cell that it has, surplus cells).
 RECORD_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()),
     T.StructField("dataset", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
     T.StructField("rec", T.LongType()),
+    T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("given", T.LongType()),
+    T.StructField("surplus", T.ArrayType(T.StringType())),
     T.StructField("names", T.ArrayType(T.StringType())),
-    T.StructField("vals", T.ArrayType(T.StringType())),
+    T.StructField("problem", T.StringType()),
 ])
 
-_ARROW_SCHEMA = pa.schema([
+ARROW_SCHEMA = pa.schema([
     ("archive", pa.string()), ("member", pa.string()), ("dataset", pa.string()),
     ("arrived_at", pa.timestamp("us", tz="UTC")), ("rec", pa.int64()),
-    ("names", pa.list_(pa.string())), ("vals", pa.list_(pa.string())),
+    ("cells", pa.list_(pa.string())), ("given", pa.int64()), ("surplus", pa.list_(pa.string())),
+    ("names", pa.list_(pa.string())), ("problem", pa.string()),
 ])
 
-
-FLUSH_RECORDS = 50_000
-
-
-def _csv_batches(batches):
-    """Split CSV member bodies into records (runs on executors). Output is
-    flushed every ``FLUSH_RECORDS`` records so memory stays bounded however
-    many members a batch holds."""
-    csv.field_size_limit(2**31 - 1)  # a field may be as long as its member
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {f.name: [] for f in _ARROW_SCHEMA}
-        for archive, member, dataset, arrived, body in zip(
-                cols["archive"], cols["member"], cols["dataset"], cols["arrived_at"], cols["body"]):
-            if body is None:
-                continue
-            header = None
-            rec = 0
-            for row in csv.reader(io.StringIO(body, newline=""), delimiter=";", quotechar='"'):
-                if not row:
+FLUSH_RECORDS = 20_000
+
+
+def record_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of bounded size from rows in the order of ``ARROW_SCHEMA``."""
+    held = []
+    for row in rows:
+        held.append(row)
+        if len(held) >= FLUSH_RECORDS:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+            held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+
+
+def records_of(members: DataFrame, headers_only: bool = False) -> DataFrame:
+    """The members' rows and, unless ``headers_only``, those of their records, as
+    ``RECORD_SCHEMA`` describes. Works on batch and streaming DataFrames."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for key in zip(*(batch.column(c).to_pylist() for c in [*MEMBER_KEYS, "body"])):
+                *keys, body = key
+                try:
+                    found = read_member(keys[1] or "", body or "", DECLARED.get(keys[2], ()))
+                except UnreadableMember as problem:
+                    yield (*keys, None, None, None, None, None, str(problem))
                     continue
-                if header is None:
-                    header = row
-                    continue
-                out["archive"].append(archive)
-                out["member"].append(member)
-                out["dataset"].append(dataset)
-                out["arrived_at"].append(arrived)
-                out["rec"].append(rec)
-                out["names"].append(header[:len(row)] + [""] * (len(row) - len(header)))
-                out["vals"].append(row)
-                rec += 1
-                if len(out["rec"]) >= FLUSH_RECORDS:
-                    yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
-                    out = {f.name: [] for f in _ARROW_SCHEMA}
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
-
-
-def is_json_member(member: Column) -> Column:
-    return F.lower(member).endswith(".json")
-
-
-def _csv_records(members: DataFrame) -> DataFrame:
-    return (members.where(~is_json_member(F.col("member")))
-            .select(*MEMBER_KEYS, "body")
-            .mapInArrow(_csv_batches, RECORD_SCHEMA))
-
-
-def _json_records(members: DataFrame) -> DataFrame:
-    js = members.where(is_json_member(F.col("member")))
-    text = F.regexp_replace(F.col("body"), "^" + BYTE_ORDER_MARK, "")
-    as_rows = F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
-    as_cols = F.from_json(text, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))
-    as_lists = F.from_json(text, T.MapType(T.StringType(), T.ArrayType(T.StringType())))
-    first = F.regexp_extract(text, r"^\s*(\S)", 1)
-    # A body that cannot be read stops the job; leaving it out would make totals wrong.
-    unreadable = F.raise_error(F.concat(F.lit("unreadable JSON member: "), "archive", F.lit("/"), "member"))
-
-    rows = (js.where((first != "") & (first != "{"))
-            .select(*MEMBER_KEYS, F.posexplode(F.coalesce(F.when(first == "[", as_rows), unreadable)).alias("rec", "m"))
-            .select(*MEMBER_KEYS, F.col("rec").cast("long").alias("rec"),
-                    F.map_keys("m").alias("names"), F.map_values("m").alias("vals")))
-
-    # A column maps row indexes to values, or lists its values in order.
-    indexed = F.transform_values(as_lists, lambda _, cells: F.map_from_arrays(
-        F.transform(cells, lambda _, i: i.cast("string")), cells))
-    by_col = js.where(first == "{").select(*MEMBER_KEYS, F.coalesce(as_cols, indexed, unreadable).alias("m"))
-    names = F.map_keys("m")
-    index = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.map_values("m"), lambda inner: F.transform(F.map_keys(inner), lambda k: k.try_cast("long"))))))
-    columns = (by_col.select(*MEMBER_KEYS, "m", names.alias("names"),
-                             F.posexplode(index).alias("rec", "i"))
-               .select(*MEMBER_KEYS, F.col("rec").cast("long").alias("rec"), "names",
-                       F.transform("names", lambda c: F.element_at(
-                           F.element_at(F.col("m"), c), F.col("i").cast("string"))).alias("vals")))
-    return rows.unionByName(columns)
-
-
-def records_of(members: DataFrame) -> DataFrame:
-    """One row per record of each member row: archive, member, dataset,
-    arrived_at, rec (position in the member), names (raw column names) and
-    vals (raw cell texts). Works on batch and streaming DataFrames."""
-    members = members.select(*MEMBER_KEYS, "body")
-    return _csv_records(members).unionByName(_json_records(members))
+                yield (*keys, None, None, None, None, found.names, found.problem)
+                if not headers_only:
+                    for k, record in enumerate(found.records):
+                        yield (*keys, k, record.cells, record.given, record.surplus or None, None, found.problem)
 
-
-def member_records(feed: DataFrame, dataset: str | None = None) -> DataFrame:
-    """Records of each distinct delivered member (full repeats of a feed row
-    count once)."""
-    members = feed if dataset is None else feed.where(F.col("dataset") == dataset)
-    return records_of(members.select(*MEMBER_KEYS, "body").distinct())
+    return members.select(*MEMBER_KEYS, "body").mapInArrow(lambda batches: record_batches(rows(batches)), RECORD_SCHEMA)
 
 
-def normalised_names(names: Column) -> Column:
-    return F.transform(names, header_name)
+def distinct_members(feed: DataFrame, dataset: str | None = None, once: bool = False) -> DataFrame:
+    """Each distinct feed row; with ``once``, a member that was delivered again later with
+    the same body counts only once (and has no arrival)."""
+    members = feed if dataset is None else feed.where(F.col("dataset") == dataset)
+    if once:
+        return (members.select("archive", "member", "dataset", "body").distinct()
+                .withColumn("arrived_at", F.lit(None).cast("timestamp")))
+    return members.select(*MEMBER_KEYS, "body").distinct()
 
 
-def _cell(record_names: Column, vals: Column, name: str) -> Column:
-    """The raw text of column ``name`` in a record (null when absent)."""
-    pairs = F.arrays_zip(record_names.alias("n"), vals.alias("v"))
-    hit = F.filter(pairs, lambda p: p["n"] == F.lit(name))
-    return F.try_element_at(hit, F.lit(1))["v"]
+def member_records(feed: DataFrame, dataset: str | None = None) -> DataFrame:
+    """Records of each distinct delivered member (full repeats of a feed row count once)."""
+    return records_of(distinct_members(feed, dataset))
 
 
 def typed_value(raw: Column, kind: str) -> Column:
@@ -166,35 +113,33 @@ def ingest(feed: DataFrame, dataset: str, fail_on_collision: bool = False) -> Da
     """Typed rows of every record of the dataset's members, with archive and
     member: declared columns only (lower-case names), absent ones null.
 
-    With ``fail_on_collision`` a member whose header has two names that
-    normalise alike stops the job.
+    A sales member delivered again later counts once; a master's record counts with
+    every delivery. With ``fail_on_collision`` a member whose header has two names
+    that normalise alike stops the job.
     """
-    return typed_records(member_records(feed, dataset), dataset, fail_on_collision)
+    return typed_records(records_of(distinct_members(feed, dataset, once=dataset == "vendas")), dataset, fail_on_collision)
+
+
+def is_record(fail_on_collision: bool = False, stop: bool = True) -> Column:
+    """Whether a row of ``records_of`` is a record to load. A member that cannot be read
+    stops the job unless ``stop`` is false: leaving it out silently would make totals
+    wrong. An empty member has nothing to lose."""
+    problem = F.col("problem")
+    usable = problem.isNull() | (F.lit(not fail_on_collision) & (problem == EQUAL_NAMES))
+    if not stop:
+        return F.col("rec").isNotNull() & usable
+    kind = F.when(F.lower("member").endswith(".json"), "JSON").otherwise("CSV")
+    where = F.concat(F.lit("unreadable "), kind, F.lit(" member: "), "archive", F.lit("/"), "member", F.lit(" ("), "problem", F.lit(")"))
+    return F.when(usable | (problem == NO_HEADER), F.col("rec").isNotNull()).otherwise(F.raise_error(where).cast("boolean"))
 
 
 def typed_records(records: DataFrame, dataset: str, fail_on_collision: bool = False,
-                  keep: tuple[str, ...] = ("archive", "member")) -> DataFrame:
+                  keep: tuple[str, ...] = ("archive", "member"), stop: bool = True) -> DataFrame:
     """Typed declared columns of parsed records, after the ``keep`` columns
     (archive and member by default)."""
-    declared = DECLARED[dataset]
-    recs = records.withColumn("nn", normalised_names(F.col("names")))
-    guard = None
-    if fail_on_collision:
-        clash = F.size(F.array_distinct("nn")) < F.size("nn")
-        guard = F.when(clash, F.raise_error(F.concat(
-            F.lit("two column names normalise alike in "), F.col("archive"), F.lit("/"),
-            F.col("member"))))
-    cols = []
-    for i, name in enumerate(keep):
-        col = F.col(name)
-        if guard is not None and i == 0:
-            # The check rides on a returned column so that it is always evaluated.
-            col = guard.otherwise(col)
-        cols.append(col.alias(name))
-    for name, kind in declared.items():
-        cols.append(typed_value(_cell(F.col("nn"), F.col("vals"), name), kind)
-                    .cast(spark_type(kind)).alias(name.lower()))
-    return recs.select(*cols)
+    return records.where(is_record(fail_on_collision, stop)).select(
+        *keep, *[typed_value(F.col("cells")[k], kind).cast(spark_type(kind)).alias(name.lower())
+                 for k, (name, kind) in enumerate(DECLARED[dataset].items())])
 
 
 def ingest_all(feed: DataFrame) -> dict[str, DataFrame]:
@@ -223,52 +168,86 @@ def header_check(feed: DataFrame) -> DataFrame:
     """Per distinct (archive, member): declared names it lacks, undeclared names
     it carries, and whether two raw names normalise alike.
 
-    CSV names come from the header line split on ';'; JSON names are the keys.
+    A member that cannot be read has no names. Of a member delivered with different
+    headers the latest counts, and of those that arrived together the one whose names
+    come last.
     """
-    members = feed.select(*MEMBER_KEYS[:3], "body").distinct()
-    text = F.regexp_replace(F.col("body"), "^" + BYTE_ORDER_MARK, "")
-    csv_names = F.split(F.split(F.col("body"), "\r?\n", 2)[0], ";")
-    as_rows = F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
-    as_cols = F.from_json(text, T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))
-    first = F.substr(F.ltrim(text), F.lit(1), F.lit(1))
-    json_names = F.when(first == "[", F.array_distinct(F.flatten(F.transform(as_rows, F.map_keys)))) \
-        .otherwise(F.map_keys(as_cols))
-    raw = F.when(is_json_member(F.col("member")), json_names).otherwise(csv_names)
-    named = members.select("archive", "member", "dataset", raw.alias("raw"))
-    named = named.withColumn("nn", F.transform(F.coalesce("raw", F.array().cast("array<string>")),
-                                               header_name))
-    declared = _declared_array(F.col("dataset"))
-    out = named.select(
-        "archive", "member", "dataset",
-        F.array_sort(F.array_except(declared, F.col("nn"))).alias("faltando"),
-        F.array_sort(F.array_except(F.col("nn"), declared)).alias("extras"),
-        (F.size(F.array_distinct("nn")) < F.size("nn")).alias("colisao"))
-    return out.dropDuplicates(["archive", "member"])
+    found = records_of(distinct_members(feed), headers_only=True)
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    latest = found.groupBy("archive", "member").agg(F.max(F.struct(
+        "arrived_at", names.alias("names"), (F.col("problem") == EQUAL_NAMES).alias("clash"), "dataset")).alias("m"))
+    declared = _declared_array(F.col("m.dataset"))
+    return latest.select(
+        "archive", "member", "m.dataset",
+        F.array_sort(F.array_except(declared, "m.names")).alias("faltando"),
+        F.array_sort(F.array_except("m.names", declared)).alias("extras"),
+        F.coalesce("m.clash", F.lit(False)).alias("colisao"))
 
 
 def value_audit(feed: DataFrame) -> DataFrame:
     """Per dataset and declared column present in some member: cells seen, null
     cells (null tokens or JSON null) and cells that fail the column's type."""
-    recs = member_records(feed)
-    cells = recs.select("dataset", F.explode(F.arrays_zip(
-        normalised_names(F.col("names")).alias("n"), F.col("vals").alias("v"))).alias("c"))
-    cells = cells.select("dataset", F.col("c.n").alias("coluna"), F.col("c.v").alias("v"))
-    kinds = [(ds, name, kind) for ds, cols in DECLARED.items() for name, kind in cols.items()]
-    kind = None
-    for ds, name, k in kinds:
-        cond = (F.col("dataset") == ds) & (F.col("coluna") == name)
-        kind = F.when(cond, F.lit(k)) if kind is None else kind.when(cond, F.lit(k))
-    cells = cells.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    cells = (member_records(feed).where(is_record())
+             .select("dataset", "given", F.posexplode("cells").alias("place", "v"))
+             .where(F.expr("given >> place & 1") == 1))
+    columns = F.create_map(*[F.lit(x) for ds, cols in DECLARED.items() for k, name in enumerate(cols) for x in (f"{ds} {k}", name)])
+    kinds = F.create_map(*[F.lit(x) for cols in DECLARED.values() for item in cols.items() for x in item])
+    cells = cells.select("dataset", "v", columns[F.concat("dataset", F.lit(" "), "place")].alias("coluna"))
     null_cell = is_null_token(F.col("v"))
-    bad = (F.when(F.col("kind") == "integer", ~is_valid_integer(F.col("v")))
-           .when(F.col("kind") == "measure", ~is_valid_measure(F.col("v")))
-           .otherwise(F.lit(False)))
+    kind = kinds[F.col("coluna")]
+    bad = (F.when(kind == "integer", ~is_valid_integer(F.col("v")))
+           .when(kind == "measure", ~is_valid_measure(F.col("v"))).otherwise(F.lit(False)))
     return (cells.groupBy("dataset", "coluna")
             .agg(F.count(F.lit(1)).alias("celulas"),
                  F.count(F.when(null_cell, 1)).alias("nulos"),
                  F.count(F.when(~null_cell & bad, 1)).alias("invalidos")))
 
 
+SURPLUS = "celulas_a_mais"
+BAD_KEY = "chave_invalida"
+
+
+def load_outcomes(feed: DataFrame) -> DataFrame:
+    """What became of every record and every unreadable member: archive, member, dataset,
+    rec (null for a member that cannot be read), motivos (why all or part of it was
+    rejected; empty if nothing was) and the rejected celulas.
+
+    Sales records with a malformed receipt key are rejected whole. Of records with more
+    cells than the header, the surplus is. Members delivered again count once.
+    """
+    found = records_of(distinct_members(feed, once=True))
+    place = list(DECLARED["vendas"]).index(RECEIPT.upper())
+    key = null_if_token(F.get("cells", F.lit(place)))
+    bad_key = F.when((F.col("dataset") == "vendas") & ~key_is_wellformed(key), F.lit(BAD_KEY))
+    reasons = F.when(F.col("rec").isNull(), F.array("problem")).otherwise(
+        F.array_compact(F.array(bad_key, F.when(F.col("surplus").isNotNull(), F.lit(SURPLUS)))))
+    # Names that clash leave open which cell is meant, so such members give no records.
+    return (found.where(F.when(F.col("rec").isNull(), F.col("problem").isNotNull()).otherwise(F.col("problem").isNull()))
+            .select("archive", "member", "dataset", "rec", reasons.alias("motivos"),
+                    F.when(bad_key.isNotNull(), F.concat("cells", F.coalesce("surplus", F.array().cast("array<string>"))))
+                    .otherwise(F.col("surplus")).alias("celulas")))
+
+
+def rejected_records(outcomes: DataFrame) -> DataFrame:
+    """The reject output: a row for every unreadable member and for every reason of a record."""
+    return outcomes.select("archive", "member", "dataset", "rec", F.explode("motivos").alias("motivo"), "celulas")
+
+
+def load_reconciliation(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per member, how its records were loaded or rejected; registros is always the sum of
+    chave_invalida and carregados."""
+    is_rec = F.col("rec").isNotNull()
+    bad_key = F.array_contains("motivos", BAD_KEY)
+    counts = outcomes.groupBy("archive", "member", "dataset").agg(
+        F.count_if(~is_rec).alias("ilegiveis"), F.count_if(is_rec).alias("registros"),
+        F.count_if(F.array_contains("motivos", SURPLUS)).alias("largos"),
+        F.count_if(is_rec & bad_key).alias("chave_invalida"), F.count_if(is_rec & ~bad_key).alias("carregados"))
+    deliveries = feed.groupBy("archive", "member", "dataset").agg(F.count(F.lit(1)).alias("entregas"))
+    return deliveries.join(counts, ["archive", "member", "dataset"], "left").select(
+        "archive", "member", "dataset", "entregas",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("ilegiveis", "registros", "largos", "chave_invalida", "carregados")])
+
+
 def duplicate_deliveries(feed: DataFrame) -> DataFrame:
     """Members delivered more than once with the same archive, member and body."""
     return (feed.groupBy("archive", "member", "body")
