@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varejo.operators import (assortment, baskets, customers, enrich, graph, history, indicators, modeling,
                               quality, sales, sketches)
-from varejo.plans import deliveries, nightly, reports, upserts
+from varejo.plans import deliveries, nightly, reports, series, upserts
 from varejo.schema import CUSTOMER, CUSTOMER_NAME, DAY, DISCOUNT, NET, PRODUCT, PRODUCT_NAME
 from varejo.session import new_run_dir
 from varejo.sinks import files
@@ -418,6 +418,12 @@ def archive_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
                        nightly.NightlyOptions(quarantine=True))
 
 
+def archive_nightly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the deliveries night after night into one export; returns it after the last."""
+    t = _tables(spark, base_dir)
+    return series.load_series(read_feed_files(spark, base_dir), t.shoppers, t.products, new_run_dir(spark, "serie_noturna"))
+
+
 def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stop the nightly job midway, rerun it, and return each output's row count."""
     t = _tables(spark, base_dir)

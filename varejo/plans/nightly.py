@@ -17,8 +17,8 @@ A night is named by the content of its input and stages its work in a folder of
 own, ``noites/<name>``, where each finished step leaves a marker. Repeating a night
 skips its finished steps and rewrites the others, so every output ends as after one
 clean run; other input is another night. The published outputs cover the lines of all
-finished nights: a month that gains lines is rewritten whole and the others stay as
-they are. A sales member that an earlier night loaded is not loaded again.
+nights that staged theirs, finished or not: a month that gains lines is rewritten whole
+and the others stay as they are. A sales member is loaded by the first night that stages it.
 """
 
 from __future__ import annotations
@@ -40,8 +40,9 @@ from varejo.sinks import documents, files, jdbc
 from varejo.sources import feeds
 from varejo.sources.archives import read_archives
 
-#: The marker of a night whose every step is done.
-FINISHED = "completa"
+#: The marker of a night whose enriched lines and list of members are written.
+STAGED = "vendas_enriquecidas"
+EXPORTED = "vendas_parquet"
 
 
 class StopRequested(RuntimeError):
@@ -89,22 +90,23 @@ def _commit(spark: SparkSession, folder: str, step: str) -> None:
      .coalesce(1).write.mode("overwrite").json(_marker(folder, step)))
 
 
-def finished_nights(spark: SparkSession, out_dir: str) -> list[str]:
-    """Names of the nights whose every step is done."""
+def staged_nights(spark: SparkSession, out_dir: str, step: str = STAGED) -> list[str]:
+    """Names of the nights whose lines are loaded, whether or not all outputs followed, or
+    of those that finished another ``step``."""
     try:
-        done = spark.read.schema("noite string").json(_marker(night_dir(out_dir, "*"), FINISHED))
+        done = spark.read.schema("noite string").json(_marker(night_dir(out_dir, "*"), step))
         return sorted(row.noite for row in done.collect())
     except AnalysisException:
         return []
 
 
 def new_sales_members(spark: SparkSession, feed: DataFrame, out_dir: str, night: str) -> DataFrame:
-    """The sales members that no other finished night loaded, each as it first arrived."""
+    """The sales members that no other night loaded, each as it first arrived."""
     keyed = feed.where(F.col("dataset") == "vendas").withColumn("digest", F.sha2("body", 256))
     first = keyed.groupBy(*MEMBER).agg(F.min("arrived_at").alias("first_arrival"))
-    for other in finished_nights(spark, out_dir):
-        if other != night and is_committed(spark, night_dir(out_dir, other), "membros"):
-            first = first.join(spark.read.parquet(f"{night_dir(out_dir, other)}/membros"), MEMBER, "left_anti")
+    ledgers = [f"{night_dir(out_dir, other)}/membros" for other in staged_nights(spark, out_dir) if other != night]
+    if ledgers:
+        first = first.join(spark.read.schema(first.select(*MEMBER).schema).parquet(*ledgers), MEMBER, "left_anti")
     return (keyed.join(bounded_broadcast(first), MEMBER)
             .where(F.col("arrived_at").eqNullSafe(F.col("first_arrival"))).drop("first_arrival"))
 
@@ -170,13 +172,15 @@ def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customer
         bad.write.mode("overwrite").parquet(f"{staging}/quarentena")
 
     step("quarentena", quarantine)
-    if members is not None:
-        step("membros", lambda: members.write.mode("overwrite").parquet(f"{staging}/membros"))
     staged = f"{staging}/vendas_enriquecidas"
-    step("vendas_enriquecidas", lambda: enrich.enrich_sales(lines, products, customers)
-         .write.mode("overwrite").parquet(staged))
-    nights = sorted({*finished_nights(spark, out_dir), night})
-    enriched = loaded_lines(spark, out_dir, nights)
+
+    def stage() -> None:
+        loaded = members if members is not None else spark.createDataFrame([], "archive string, member string, digest string")
+        loaded.write.mode("overwrite").parquet(f"{staging}/membros")
+        enrich.enrich_sales(lines, products, customers).write.mode("overwrite").parquet(staged)
+
+    step(STAGED, stage)
+    enriched = loaded_lines(spark, out_dir, staged_nights(spark, out_dir))
     one_each = enriched.withColumn(enrich.WEIGHT, F.lit(1).cast("long"))
 
     if opts.jdbc_url:
@@ -190,13 +194,17 @@ def publish(spark: SparkSession, lines: DataFrame, products: DataFrame, customer
         step("colecao_clientes", lambda: reports.write_customer_collection(
             snapshot, f"{out_dir}/colecao_clientes"))
 
-    step("vendas_parquet", lambda: reports.export_months(
-        reports.in_months_of(enriched, spark.read.parquet(staged)), f"{out_dir}/vendas_parquet"))
+    def export() -> None:
+        # The months of nights that failed before their export are made up for.
+        waiting = set(staged_nights(spark, out_dir)) - set(staged_nights(spark, out_dir, EXPORTED))
+        reports.export_months(reports.in_months_of(enriched, loaded_lines(spark, out_dir, sorted({night, *waiting}))),
+                              f"{out_dir}/vendas_parquet")
+
+    step(EXPORTED, export)
     step("divergencias", lambda: reports.write_discrepancies(
         enriched, products, customers, f"{out_dir}/divergencias").collect())
     step("indicadores_sql", lambda: reports.write_indicator_reports(
         enriched, lambda columns: one_each, f"{out_dir}/indicadores_sql").collect())
-    step(FINISHED, lambda: None)
     return summary(spark, out_dir, opts)
 
 
@@ -206,8 +214,8 @@ def loaded_lines(spark: SparkSession, out_dir: str, nights: list[str]) -> DataFr
 
 
 def summary(spark: SparkSession, out_dir: str, options: NightlyOptions | None = None) -> DataFrame:
-    """(saida, linhas) for each output in ``out_dir`` after its finished nights."""
-    nights = finished_nights(spark, out_dir)
+    """(saida, linhas) for each output in ``out_dir`` after the nights loaded so far."""
+    nights = staged_nights(spark, out_dir)
     parts = [
         ("quarentena", spark.read.parquet(*[f"{night_dir(out_dir, n)}/quarentena" for n in nights])),
         ("vendas_enriquecidas", loaded_lines(spark, out_dir, nights)),

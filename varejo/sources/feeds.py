@@ -88,11 +88,10 @@ def records_of(members: DataFrame, headers_only: bool = False) -> DataFrame:
 
 def distinct_members(feed: DataFrame, dataset: str | None = None, once: bool = False) -> DataFrame:
     """Each distinct feed row; with ``once``, a member that was delivered again later with
-    the same body counts only once (and has no arrival)."""
+    the same body counts only once, as it first arrived."""
     members = feed if dataset is None else feed.where(F.col("dataset") == dataset)
     if once:
-        return (members.select("archive", "member", "dataset", "body").distinct()
-                .withColumn("arrived_at", F.lit(None).cast("timestamp")))
+        return members.groupBy("archive", "member", "dataset", "body").agg(F.min("arrived_at").alias("arrived_at"))
     return members.select(*MEMBER_KEYS, "body").distinct()
 
 
