@@ -87,6 +87,29 @@ def test_near_duplicates(docs, rows):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("n", [300, 1200])
+def test_texts_from_a_template_are_told_apart_without_comparing_all(spark, n):
+    """Texts that share most of a template, among them pairs of near copies."""
+    pick = random.Random(n)
+    template = [f"t{k}" for k in range(420)]
+    texts = [template + [f"x{k}y{j}" for j in range(180)] for k in range(n)]
+    for k in range(0, n, 10):  # every tenth one is nearly the one after it
+        texts[k] = texts[k + 1][:-pick.randrange(1, 60)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {k: k - 1 if k % 10 == 1 else k for k in range(n)}
+    signed = near_duplicates.signed(docs, "doc_id", "text").select(F.col("set_key").alias("node"), "signature", "text_mark", F.col("doc_id").alias("first_id"))
+    nodes = near_duplicates.stored(signed, "template-nodes")
+    crowd = near_duplicates.neighbours(near_duplicates.forest(nodes)).where("b is null").select("a").distinct()
+    sets = near_duplicates.full_sets(docs, nodes, "doc_id", "text")
+    alone = nodes.select("node", F.col("node").alias("root"))
+    assert near_duplicates.crowded_pairs(crowd, alone, sets, nodes).count() < n
+
+
+def test_numerals_are_no_words():
+    assert language.WORD.findall("½ ² Ⅷ 12 a1b 一二 é_x") == ["a", "b", "一二", "é", "x"]
+
+
 def without_repeats(rows, length):
     texts = [t.encode() for _, t in rows]
     seen = Counter(t[p:p + length] for t in texts for p in range(len(t) - length + 1))

@@ -10,10 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Sequence
 from typing import Any
 
-#: Chunks remembered in one Python worker: about 150 MB.
-MEMORY_CHUNKS = 800_000
+#: Memory for chunks and their values in one Python worker.
+MEMORY_BYTES = 128 << 20
+#: What a short chunk takes besides its text: two objects and their places in a dictionary.
+ENTRY_BYTES = 150
 BATCH_CHARS = 1 << 20
 
+#: The memory that this Python worker keeps. Workers go on to other stages.
+_kept: list[ChunkMemory] = []
+
 
 class Known(dict):
     """Chunks remembered for good, and behind them those of the current batch."""
@@ -28,25 +33,37 @@ class ChunkMemory:
     """Encodes the unseen chunks of a batch together, in batches balanced by size.
 
     The memory fills with the chunks met first, which are the frequent ones; later
-    ones are remembered for the current batch only.
+    ones are remembered for the current batch only. A worker keeps one memory: another
+    one that begins to fill takes its place.
     """
 
     def __init__(self, encode: Callable[[list], list[Any]], known: dict[Hashable, Any] | None = None,
-                 limit: int = MEMORY_CHUNKS):
-        self.encode, self.known, self.limit = encode, Known(known or {}), limit
+                 limit: int = MEMORY_BYTES, entry_bytes: int = ENTRY_BYTES):
+        self.encode, self.first, self.limit, self.entry_bytes = encode, known or {}, limit, entry_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.size = Known(self.first), 0
 
     def look_up(self, texts: Sequence[Sequence[Hashable]]) -> Callable[[Hashable], Any]:
         """A function that gives the value of every chunk in ``texts``."""
+        if self.limit and self not in _kept:
+            while _kept:
+                _kept.pop().forget()
+            _kept.append(self)
         fresh = list(set().union(*texts).difference(self.known))
         values: dict[Hashable, Any] = {}
-        start = size = 0
+        start = size = total = 0
         for end, chunk in enumerate(fresh, 1):
             size += len(chunk)
             if size >= BATCH_CHARS or end == len(fresh):
                 values.update(zip(fresh[start:end], self.encode(fresh[start:end]), strict=True))
-                start, size = end, 0
-        if len(self.known) + len(values) <= self.limit:
+                start, size, total = end, 0, total + size
+        total += len(fresh) * self.entry_bytes
+        if self.size + total <= self.limit:
             self.known.update(values)
+            self.known.current = {}
+            self.size += total
         else:
             self.known.current = values
         return self.known.__getitem__

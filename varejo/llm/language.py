@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from varejo.llm.chunk_memory import ChunkMemory
 from varejo.llm.common import by_bytes
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs that count as word characters but are neither letters nor digits, such as ½ and Ⅷ.
+NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 17
 MIN_LEXICON_COUNT = 5
@@ -31,8 +33,8 @@ TRAIN_CHARS = 1500
 SEQUENCE_WORDS = 100
 ROUNDS = 25
 BATCH_BYTES = 6 << 20
-#: Words whose scores one task remembers.
-MEMORY_WORDS = 250_000
+#: What a remembered word's scores take.
+SCORES_BYTES = 500
 #: A text in which no language reaches this share of the words has none.
 MIN_SHARE = 0.3
 NO_LANGUAGE = "und"
@@ -246,7 +248,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = MI
 
 
 def word_memory(model: LanguageModel) -> ChunkMemory:
-    return ChunkMemory(lambda words: list(model.word_scores(words)), limit=MEMORY_WORDS)
+    return ChunkMemory(lambda words: list(model.word_scores(words)), entry_bytes=SCORES_BYTES)
 
 
 def document_shares(words: list[list[str]], model: LanguageModel, memory: ChunkMemory) -> np.ndarray:

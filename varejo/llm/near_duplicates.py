@@ -4,13 +4,16 @@ Every distinct set of word shingles gets a signature of independent minimum hash
 A tree of the forest is one sorted order of the signatures, each tree starting at
 other values. Sets that agree on a tree's first values lie together in a region, and
 the longer a prefix two neighbours share, the more alike they are. Small regions
-give all their pairs as candidates. In large ones neighbours are compared first;
-after the confirmed links have merged most of such a region into one component, only
-the sets outside it are compared with the rest. So no pair that could join two
-components is left out, and a group of copies never produces all its pairs.
+give all their pairs as candidates. Large ones first give only neighbours, in a few
+trees, whose confirmed links merge copies into components. Then the sets of large
+regions go through the forest once more. Their regions are deepened, value by value,
+until they are small, and only pairs of different components come out whose sketches
+agree enough. So the work for a crowd grows with its size, not with its square.
 
 Candidates are confirmed on the full shingle sets. Two sets at the threshold of 0.75
-miss each other in all 32 trees with a probability of 3 in 100 million.
+miss each other in all 32 trees with a probability of 3 in 100 million. In a crowd
+regions are deeper and miss more: one in 30 at the threshold, in 10 million at 0.9, if
+100,000 sets that are half alike surround them and no third set joins the two.
 """
 
 from __future__ import annotations
@@ -37,10 +40,14 @@ SMALL_REGION = 8
 #: Below this share of equal signature values a pair cannot reach the threshold
 #: (a chance of one in 100 million at 0.75).
 MIN_AGREEMENT = 0.5
-#: Both signatures together settle what is left in large regions (three in 100,000).
-LONG_HASHES = 512
-MIN_LONG_AGREEMENT = 0.68
-BLOCK_SETS = 256
+#: Trees whose neighbours are compared where a region is large.
+NEIGHBOUR_TREES = 4
+#: Regions are deepened until they hold so many sets, which are compared with each other.
+CROWD = 256
+#: Hashes of a sketch, of which two bits each are kept. At 0.75 two sketches agree in 0.81
+#: of them, with a deviation of 0.017.
+SKETCH_HASHES = 512
+MIN_SKETCH_AGREEMENT = 0.735
 BATCH_BYTES = 1 << 20
 REGION_ROWS = 500_000
 #: Words are everything but space and the control characters 9 to 13.
@@ -100,23 +107,23 @@ def signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(sign, f"doc_id {id_type}, text_mark long, n_shingles long, set_key binary, signature binary")
 
 
-def forest(nodes: DataFrame) -> DataFrame:
-    """Every node once in each tree's sorted order: tree, label and node."""
+def forest(nodes: DataFrame, *more: str) -> DataFrame:
+    """Every node once in each tree's sorted order: tree, label, node and the columns ``more``."""
     size = 2 * LABEL_VALUES
     around = F.concat("signature", F.substring("signature", 1, size))  # the last trees go on at the first values
     trees = F.sequence(F.lit(0), F.lit(TREES - 1))
-    entries = nodes.select("node", around.alias("values"), F.explode(trees).alias("tree"))
+    entries = nodes.select("node", *more, around.alias("values"), F.explode(trees).alias("tree"))
     label = F.expr(f"substring(values, {2 * MIN_DEPTH} * tree + 1, {size})")
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (entries.select("tree", label.alias("label"), "node")
+    return (entries.select("tree", label.alias("label"), "node", *more)
             .repartitionByRange(partitions, "tree", "label", "node").sortWithinPartitions("tree", "label", "node"))
 
 
 def neighbours(entries: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b) of all regions, and the members (a, region) of large ones.
+    """Candidate pairs (a, b) of all regions, and the members (a, null) of large ones.
 
     A region that continues in the next partition loses the pairs across that border
-    in this tree only; the members of large regions meet again by region.
+    in this tree only.
     """
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
@@ -147,19 +154,19 @@ def neighbours(entries: DataFrame) -> DataFrame:
         size = np.repeat(sizes, sizes)
         left, right = [], []
         for apart in range(1, SMALL_REGION):
-            here = np.flatnonzero((region[apart:] == region[:-apart]) & ((size[apart:] <= SMALL_REGION) | (apart == 1)))
+            near = size[apart:] <= SMALL_REGION
+            if apart == 1:
+                near |= region[1:] >> 16 * MIN_DEPTH < NEIGHBOUR_TREES
+            here = np.flatnonzero((region[apart:] == region[:-apart]) & near)
             left.append(here)
             right.append(here + apart)
-        members = np.flatnonzero(size > SMALL_REGION)
         nodes = table.column("node").combine_chunks()
         a, b = np.concatenate(left), np.concatenate(right)
-        for one, two, of in ((a, b, None), (members, None, region[members])):
-            if len(one):
-                yield pa.RecordBatch.from_arrays(
-                    [nodes.take(pa.array(one)), nodes.take(pa.array(two)) if two is not None else pa.nulls(len(one), pa.binary()),
-                     pa.array(of, pa.int64()) if of is not None else pa.nulls(len(one), pa.int64())], ["a", "b", "region"])
+        yield pa.RecordBatch.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["a", "b"])
+        crowded = nodes.filter(pa.array(size > SMALL_REGION))
+        yield pa.RecordBatch.from_arrays([crowded, pa.nulls(len(crowded), pa.binary())], ["a", "b"])
 
-    return entries.mapInArrow(walk, "a binary, b binary, region long")
+    return entries.mapInArrow(walk, "a binary, b binary")
 
 
 def agreeing(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -211,66 +218,84 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
             .select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, "a binary, b binary"))
 
 
-def long_signatures(sets: DataFrame) -> DataFrame:
-    """(a, values): signatures fine enough to tell 0.6 from 0.75."""
+def sketches(sets: DataFrame) -> DataFrame:
+    """(a, sketch): two bits each of many minimum hashes, in a few machine words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for shingles in batch.column("shingles"):
                 values = np.frombuffer(shingles.as_buffer(), np.uint64)
-                least = [(values * factor >> np.uint64(20)).min() for factor in factors]
-                found.append((word_hashes.mixed(np.array(least, np.uint64)) >> np.uint64(56)).astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("a"), pa.array(found, pa.binary())], ["a", "values"])
-
-    factors = hash_factors(HASHES + LONG_HASHES)[HASHES:]  # none that the short signatures use
-    return sets.select(F.col("node").alias("a"), "shingles").mapInArrow(sign, "a binary, values binary")
+                least = np.array([(values * factor >> np.uint64(20)).min() for factor in factors], np.uint64)
+                bits = (word_hashes.mixed(least) >> np.uint64(62)).astype(np.uint8).reshape(-1, 4)
+                found.append((bits << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["a", "sketch"])
+
+    factors = hash_factors(HASHES + SKETCH_HASHES)[HASHES:]  # none that the signatures use
+    return sets.select("node", "shingles").mapInArrow(sign, "a binary, sketch binary")
+
+
+class Crowd:
+    """Sorted entries of one tree whose labels begin alike."""
+
+    def __init__(self, rows: pa.Table):
+        self.labels = np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u2").reshape(-1, LABEL_VALUES)
+        self.roots = np.frombuffer(b"".join(rows.column("root").to_pylist()), np.uint64)
+        self.sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
+
+    def near_pairs(self, begin: int, end: int, depth: int = MIN_DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of rows in different components whose sketches agree enough."""
+        if (self.roots[begin:end] == self.roots[begin]).all():
+            return
+        if end - begin > CROWD and depth < LABEL_VALUES:
+            values = self.labels[begin:end, depth]
+            cuts = [begin, *(np.flatnonzero(values[1:] != values[:-1]) + begin + 1).tolist(), end]
+            for one, two in zip(cuts[:-1], cuts[1:], strict=True):
+                yield from self.near_pairs(one, two, depth + 1)
+            return
+        # What no value divides is compared with at least as many neighbours as a region has.
+        for at in range(begin, end, CROWD):
+            left, right = slice(at, min(at + CROWD, end)), slice(at, min(at + 2 * CROWD, end))
+            differ = np.zeros((left.stop - at, right.stop - at), np.int64)
+            for one, two in zip(self.sketches[left].T, self.sketches[right].T, strict=True):
+                bits = one[:, None] ^ two
+                differ += np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555))
+            a, b = np.nonzero((differ <= (1 - MIN_SKETCH_AGREEMENT) * SKETCH_HASHES) & (self.roots[left][:, None] != self.roots[right]))
+            yield a[a < b] + at, b[a < b] + at
+
+
+def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``crowd`` (a) in different components that may reach the threshold."""
+    placed = (crowd.join(roots.withColumnRenamed("node", "a"), "a", "left")
+              .select("a", F.substring(F.coalesce("root", "a"), 1, 8).alias("root")))
+    rows = (nodes.withColumnRenamed("node", "a").select("a", "signature").join(placed, "a")
+            .join(sketches(sets.join(crowd.withColumnRenamed("a", "node"), "node", "left_semi")), "a"))
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            begins = region_starts(held)
+            last = len(held) if len(held) - begins[-1] > REGION_ROWS else int(begins[-1])
+            if last:
+                yield from pairs(held.slice(0, last), begins[begins < last])
+                held = held.slice(last) if last < len(held) else None
+        if held is not None:
+            yield from pairs(held, region_starts(held))
 
-def left_apart(members: DataFrame, roots: DataFrame, sets: DataFrame, signed_nodes: DataFrame) -> DataFrame:
-    """Pairs of different components in large regions that may reach the threshold.
+    def region_starts(table: pa.Table) -> np.ndarray:
+        key = np.frombuffer(b"".join(table.column("label").to_pylist()), ">u2").reshape(-1, LABEL_VALUES)[:, :MIN_DEPTH]
+        tree = table.column("tree").to_numpy()
+        return np.flatnonzero(np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
 
-    Each set outside a region's largest component is compared with every set of the
-    region outside its own component. Blocks of long signatures meet, not rows, and
-    only the pairs whose signatures agree come out.
-    """
-    nodes = members.select("a").distinct()
-    values = long_signatures(sets.join(nodes, sets["node"] == nodes["a"], "left_semi"))
-    placed = stored(members.join(roots, members["a"] == roots["node"], "left")
-                    .select("region", "a", F.coalesce("root", "a").alias("root")), "region-members")
-    counted = placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
-    regions = (counted.groupBy("region").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n"))
-               .where("most.n < n"))
-    block = F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / BLOCK_SETS))
-    short = signed_nodes.select(F.col("node").alias("a"), "signature")
-    rows = placed.join(regions, "region").join(values, "a").join(short, "a").select(
-        "region", block.alias("block"), (F.col("root") != F.col("most.root")).alias("outside"),
-        F.struct("a", F.substring("root", 1, 8).alias("root"), "values", "signature").alias("set"))
-    blocks = stored(rows.groupBy("region", "outside", "block").agg(F.collect_list("set").alias("sets")), "blocks")
+    def pairs(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found, names = Crowd(table), table.column("node").combine_chunks()
+        for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(table)], strict=True):
+            for a, b in found.near_pairs(begin, end):
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b))], ["a", "b"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for region, one, two in zip(*(batch.column(c) for c in ("region", "sets", "others")), strict=True):
-                (a, root_a, long_a, tree_a), (b, root_b, long_b, tree_b) = unpack(one.as_py()), unpack(two.as_py())
-                tree = region.as_py() >> 16 * MIN_DEPTH
-                left, right = [], []
-                for k in range(len(a)):
-                    in_trees = tree_b == tree_a[k]
-                    equal = (long_b == long_a[k]).sum(axis=1) + in_trees.sum(axis=(1, 2))
-                    near = np.flatnonzero((equal >= MIN_LONG_AGREEMENT * (LONG_HASHES + HASHES)) & (root_b != root_a[k]))
-                    # Two sets meet in many trees; the first of these names the pair.
-                    first = in_trees[near].all(axis=2).argmax(axis=1)
-                    for j in near[first == tree]:
-                        left.append(min(a[k], b[j]))
-                        right.append(max(a[k], b[j]))
-                yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
-
-    def unpack(block: list[dict]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-        return ([x["a"] for x in block], np.frombuffer(b"".join(x["root"] for x in block), np.uint64),
-                np.frombuffer(b"".join(x["values"] for x in block), np.uint8).reshape(-1, LONG_HASHES),
-                np.frombuffer(b"".join(x["signature"] for x in block), np.uint16).reshape(-1, TREES, MIN_DEPTH))
-
-    return (blocks.where("outside").join(blocks.select("region", F.col("sets").alias("others")), "region")
-            .select("region", "sets", "others").mapInArrow(compare, "a binary, b binary").distinct())
+    found = forest(rows.withColumnRenamed("a", "node"), "root", "sketch").mapInArrow(compare, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str = "doc_id",
@@ -294,12 +319,12 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str
     found = stored(neighbours(forest(nodes)), "neighbours")
     candidates = found.where("b is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     candidates = stored(agreeing(candidates, nodes), "candidates")
-    members = found.where("region is not null").select("a", "region")
-    in_question = candidates.select("a").union(candidates.select("b")).union(members.select("a")).distinct()
+    crowd = stored(found.where("b is null").select("a").distinct(), "crowd")
+    in_question = candidates.select("a").union(candidates.select("b")).union(crowd).distinct()
     sets = stored(full_sets(docs, nodes.join(in_question.withColumnRenamed("a", "node"), "node"), id_col, text_col), "sets")
     links = stored(confirmed(candidates, sets, min_percent), "links")
     roots = components(links)
-    apart = stored(left_apart(members, roots, sets, nodes).join(candidates, ["a", "b"], "left_anti"), "apart")
+    apart = stored(crowded_pairs(crowd, roots, sets, nodes).join(candidates, ["a", "b"], "left_anti"), "apart")
     if not apart.isEmpty():
         more = stored(confirmed(apart, sets, min_percent), "more-links")
         if not more.isEmpty():

@@ -31,6 +31,7 @@ from varejo.llm.common import by_bytes, stored
 SEQUENCE_TOKENS = 1024
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 BATCH_BYTES = 6 << 20
+JOINED_CHUNKS = 1000
 #: The tokenizer's own split never joins text across a lone space before a word.
 BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
 
@@ -52,15 +53,33 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str("One two, three's\n four") if self.tokenizer.pre_tokenizer else []
         if [piece for piece, _ in split][:2] != ["One", "Ġtwo"]:
             raise ValueError(f"{path}: this tokenizer does not split texts before a space")
+        self.begins_with_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.begins_with_space[[code for token, code in self.tokenizer.get_vocab().items() if token[0] == "Ġ"]] = True
         self.memory = ChunkMemory(self._encode)
         self.wide_memory = ChunkMemory(self._encode_wide, limit=0)
 
     def _encode(self, chunks: list[str | bytes]) -> list[bytes | None]:
         """The ids of chunks, each with the space before it; a text's first chunk, which
         has none, comes as bytes. None where white space at a chunk's ends belongs
-        together with the space beside it."""
-        return [None if (x[-1:].isspace() or x[:1].isspace() or not x) and x != b"" else ids
-                for x, ids in zip(chunks, self._encode_wide(chunks), strict=True)]
+        together with the space beside it.
+
+        Most chunks are encoded as one text, which is faster than each alone: only their
+        first tokens begin with a space.
+        """
+        plain = [x for x in chunks if isinstance(x, str) and x and not x[0].isspace() and not x[-1].isspace()]
+        known: dict[str | bytes, bytes | None] = {}
+        parts = [plain[at:at + JOINED_CHUNKS] for at in range(0, len(plain), JOINED_CHUNKS)]
+        joined = self.tokenizer.encode_batch_fast([" " + " ".join(part) for part in parts], add_special_tokens=False)
+        for part, found in zip(parts, joined, strict=True):
+            ids = np.array(found.ids, f"u{len(self.end)}")
+            starts = np.flatnonzero(self.begins_with_space[ids]) * len(self.end)
+            if len(starts) == len(part) and not starts[0]:  # else a special token took a space
+                raw, starts = ids.tobytes(), starts.tolist()
+                known.update(zip(part, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)])), strict=True))
+        apart = [x for x in chunks if x not in known]
+        for x, ids in zip(apart, self._encode_wide(apart), strict=True):
+            known[x] = None if x != b"" and (not x or x[:1].isspace() or x[-1:].isspace()) else ids
+        return list(map(known.__getitem__, chunks))
 
     def _encode_wide(self, chunks: list[str | bytes]) -> list[bytes]:
         texts = [" " + x if isinstance(x, str) else x.decode() for x in chunks]
