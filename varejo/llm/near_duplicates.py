@@ -235,9 +235,11 @@ def sketches(sets: DataFrame) -> DataFrame:
 
 
 class Crowd:
-    """Sorted entries of one tree whose labels begin alike."""
+    """Sorted entries of a tree. With ``best_only`` a set is paired with one set of another
+    component in its region, the most alike."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, best_only: bool):
+        self.best_only = best_only
         self.labels = np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u2").reshape(-1, LABEL_VALUES)
         self.roots = np.frombuffer(b"".join(rows.column("root").to_pylist()), np.uint64)
         self.sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
@@ -252,6 +254,9 @@ class Crowd:
             for one, two in zip(cuts[:-1], cuts[1:], strict=True):
                 yield from self.near_pairs(one, two, depth + 1)
             return
+        # Sets of smaller components look for partners in larger ones.
+        _, component, sizes = np.unique(self.roots[begin:end], return_inverse=True, return_counts=True)
+        rank = np.argsort(np.argsort(sizes, kind="stable"))[component]
         # What no value divides is compared with at least as many neighbours as a region has.
         for at in range(begin, end, CROWD):
             left, right = slice(at, min(at + CROWD, end)), slice(at, min(at + 2 * CROWD, end))
@@ -259,11 +264,17 @@ class Crowd:
             for one, two in zip(self.sketches[left].T, self.sketches[right].T, strict=True):
                 bits = one[:, None] ^ two
                 differ += np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555))
-            a, b = np.nonzero((differ <= (1 - MIN_SKETCH_AGREEMENT) * SKETCH_HASHES) & (self.roots[left][:, None] != self.roots[right]))
-            yield a[a < b] + at, b[a < b] + at
+            near = (differ <= (1 - MIN_SKETCH_AGREEMENT) * SKETCH_HASHES) & (self.roots[left][:, None] != self.roots[right])
+            a, b = np.nonzero(np.triu(near, 1))
+            if self.best_only:
+                seeker = np.where(rank[a + at - begin] < rank[b + at - begin], a, b)
+                order = np.lexsort((differ[a, b], seeker))
+                order = order[np.append(True, seeker[order][1:] != seeker[order][:-1])[:len(order)]]
+                a, b = a[order], b[order]
+            yield a + at, b + at
 
 
-def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: DataFrame, best_only: bool = False) -> DataFrame:
     """Pairs (a, b) of ``crowd`` (a) in different components that may reach the threshold."""
     placed = (crowd.join(roots.withColumnRenamed("node", "a"), "a", "left")
               .select("a", F.substring(F.coalesce("root", "a"), 1, 8).alias("root")))
@@ -289,7 +300,7 @@ def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: Da
         return np.flatnonzero(np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
 
     def pairs(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, names = Crowd(table), table.column("node").combine_chunks()
+        found, names = Crowd(table, best_only), table.column("node").combine_chunks()
         for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(table)], strict=True):
             for a, b in found.near_pairs(begin, end):
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b))], ["a", "b"])
@@ -324,11 +335,16 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str
     sets = stored(full_sets(docs, nodes.join(in_question.withColumnRenamed("a", "node"), "node"), id_col, text_col), "sets")
     links = stored(confirmed(candidates, sets, min_percent), "links")
     roots = components(links)
-    apart = stored(crowded_pairs(crowd, roots, sets, nodes).join(candidates, ["a", "b"], "left_anti"), "apart")
-    if not apart.isEmpty():
+    tried = candidates
+    # The most alike sets join most components; what they leave apart is compared in full.
+    for best_only in (True, False):
+        apart = stored(crowded_pairs(crowd, roots, sets, nodes, best_only).join(tried, ["a", "b"], "left_anti"), "apart")
+        if apart.isEmpty():
+            break
         more = stored(confirmed(apart, sets, min_percent), "more-links")
         if not more.isEmpty():
-            roots = components(links.unionByName(more))
+            links, tried = links.unionByName(more), tried.unionByName(apart)
+            roots = components(links)
     grouped = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_set = grouped.join(smallest, "root").select(F.col("node").alias("set_key"), "component_id")
