@@ -106,6 +106,18 @@ def test_texts_from_a_template_are_told_apart_without_comparing_all(spark, n):
     assert near_duplicates.crowded_pairs(crowd, alone, sets, nodes).count() < n
 
 
+def test_seekers_find_their_components(spark):
+    """Made-up sets: one seeker has a link to both components of the crowd, one to none."""
+    sets = {b"s1": range(100), b"s2": range(900, 1000), b"c1": range(10, 110), b"c2": range(12, 112), b"d1": range(-10, 90), b"e1": range(40, 140)}
+    shingles = spark.createDataFrame([(bytearray(k), bytearray(np.array(v, np.int64).astype(np.uint64).tobytes())) for k, v in sets.items()],
+                                     "node binary, shingles binary").coalesce(1)
+    crowd = spark.createDataFrame([(bytearray(k),) for k in sets if k[:1] != b"s"], "a binary")
+    roots = spark.createDataFrame([(bytearray(b"c1"), bytearray(b"c1")), (bytearray(b"c2"), bytearray(b"c1"))], "node binary, root binary")
+    seekers = spark.createDataFrame([(bytearray(b"s1"),), (bytearray(b"s2"),)], "a binary")
+    found = near_duplicates.searched(seekers, crowd, roots, shingles, 75).collect()
+    assert sorted((bytes(r.a), bytes(r.b)[:1]) for r in found) == [(b"s1", b"c"), (b"s1", b"d")]
+
+
 def test_numerals_are_no_words():
     assert language.WORD.findall("½ ² Ⅷ 12 a1b 一二 é_x") == ["a", "b", "一二", "é", "x"]
 

@@ -7,8 +7,9 @@ the longer a prefix two neighbours share, the more alike they are. Small regions
 give all their pairs as candidates. Large ones first give only neighbours, in a few
 trees, whose confirmed links merge copies into components. Then the sets of large
 regions go through the forest once more. Their regions are deepened, value by value,
-until they are small, and only pairs of different components come out whose sketches
-agree enough. So the work for a crowd grows with its size, not with its square.
+until they are small, and every set is paired with the one of another component whose
+sketch agrees most. Sets that still seem close to another component after that are
+compared with the whole crowd. So no group of copies produces all its pairs.
 
 Candidates are confirmed on the full shingle sets. Two sets at the threshold of 0.75
 miss each other in all 32 trees with a probability of 3 in 100 million. In a crowd
@@ -48,6 +49,8 @@ CROWD = 256
 #: of them, with a deviation of 0.017.
 SKETCH_HASHES = 512
 MIN_SKETCH_AGREEMENT = 0.735
+#: Shingles of the sets that are searched for together, in every task.
+SEEKER_BYTES = 32 << 20
 BATCH_BYTES = 1 << 20
 REGION_ROWS = 500_000
 #: Words are everything but space and the control characters 9 to 13.
@@ -235,17 +238,16 @@ def sketches(sets: DataFrame) -> DataFrame:
 
 
 class Crowd:
-    """Sorted entries of a tree. With ``best_only`` a set is paired with one set of another
-    component in its region, the most alike."""
+    """Sorted entries of a tree."""
 
-    def __init__(self, rows: pa.Table, best_only: bool):
-        self.best_only = best_only
+    def __init__(self, rows: pa.Table):
         self.labels = np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u2").reshape(-1, LABEL_VALUES)
         self.roots = np.frombuffer(b"".join(rows.column("root").to_pylist()), np.uint64)
         self.sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
 
     def near_pairs(self, begin: int, end: int, depth: int = MIN_DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of rows in different components whose sketches agree enough."""
+        """Rows that may have a link to a larger component of their region, each with the row
+        whose sketch agrees most."""
         if (self.roots[begin:end] == self.roots[begin]).all():
             return
         if end - begin > CROWD and depth < LABEL_VALUES:
@@ -254,7 +256,6 @@ class Crowd:
             for one, two in zip(cuts[:-1], cuts[1:], strict=True):
                 yield from self.near_pairs(one, two, depth + 1)
             return
-        # Sets of smaller components look for partners in larger ones.
         _, component, sizes = np.unique(self.roots[begin:end], return_inverse=True, return_counts=True)
         rank = np.argsort(np.argsort(sizes, kind="stable"))[component]
         # What no value divides is compared with at least as many neighbours as a region has.
@@ -266,16 +267,15 @@ class Crowd:
                 differ += np.bitwise_count((bits | bits >> np.uint64(1)) & np.uint64(0x5555555555555555))
             near = (differ <= (1 - MIN_SKETCH_AGREEMENT) * SKETCH_HASHES) & (self.roots[left][:, None] != self.roots[right])
             a, b = np.nonzero(np.triu(near, 1))
-            if self.best_only:
-                seeker = np.where(rank[a + at - begin] < rank[b + at - begin], a, b)
-                order = np.lexsort((differ[a, b], seeker))
-                order = order[np.append(True, seeker[order][1:] != seeker[order][:-1])[:len(order)]]
-                a, b = a[order], b[order]
-            yield a + at, b + at
+            behind = rank[a + at - begin] < rank[b + at - begin]
+            seeker, partner = np.where(behind, a, b), np.where(behind, b, a)
+            order = np.lexsort((differ[a, b], seeker))
+            first = order[np.append(True, seeker[order][1:] != seeker[order][:-1])[:len(order)]]
+            yield seeker[first] + at, partner[first] + at
 
 
-def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: DataFrame, best_only: bool = False) -> DataFrame:
-    """Pairs (a, b) of ``crowd`` (a) in different components that may reach the threshold."""
+def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Sets a of ``crowd`` that may have a link to another component, and their most alike b there."""
     placed = (crowd.join(roots.withColumnRenamed("node", "a"), "a", "left")
               .select("a", F.substring(F.coalesce("root", "a"), 1, 8).alias("root")))
     rows = (nodes.withColumnRenamed("node", "a").select("a", "signature").join(placed, "a")
@@ -300,13 +300,53 @@ def crowded_pairs(crowd: DataFrame, roots: DataFrame, sets: DataFrame, nodes: Da
         return np.flatnonzero(np.append(True, (tree[1:] != tree[:-1]) | (key[1:] != key[:-1]).any(axis=1)))
 
     def pairs(table: pa.Table, begins: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, names = Crowd(table, best_only), table.column("node").combine_chunks()
+        found, names = Crowd(table), table.column("node").combine_chunks()
         for begin, end in zip(begins.tolist(), [*begins[1:].tolist(), len(table)], strict=True):
             for a, b in found.near_pairs(begin, end):
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b))], ["a", "b"])
 
-    found = forest(rows.withColumnRenamed("a", "node"), "root", "sketch").mapInArrow(compare, "a binary, b binary")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return forest(rows.withColumnRenamed("a", "node"), "root", "sketch").mapInArrow(compare, "a binary, b binary").distinct()
+
+
+def searched(seekers: DataFrame, crowd: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between ``seekers`` (a) and all components of ``crowd`` that they have a
+    link to. Blocks of seekers of a bounded size are compared with every set on the spot, so
+    no pair is written that is not a link."""
+    wanted = stored(sets.join(seekers.withColumnRenamed("a", "node"), "node", "left_semi"), "seekers")
+    size = wanted.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+    blocks = -(-size // SEEKER_BYTES) or 1
+    placed = stored(sets.join(crowd.withColumnRenamed("a", "node"), "node", "left_semi").join(roots, "node", "left")
+                    .select("node", F.coalesce("root", "node").alias("root"), "shingles"), "crowd-sets")
+    found = None
+    for block in range(blocks):
+        rows = wanted.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block).collect()
+        links = linked_to([bytes(r["node"]) for r in rows], [np.frombuffer(r["shingles"], np.uint64) for r in rows], placed, min_percent)
+        found = links if found is None else found.unionByName(links)
+    return found
+
+
+def linked_to(names: list[bytes], seekers: list[np.ndarray], placed: DataFrame, min_percent: int) -> DataFrame:
+    """A link (a, b) of each seeker to every component, at most one from each batch."""
+    values = np.concatenate(seekers) if seekers else np.zeros(0, np.uint64)
+    order = np.argsort(values, kind="stable")
+    index = placed.sparkSession.sparkContext.broadcast(
+        (names, np.fromiter(map(len, seekers), np.int64, len(seekers)), values[order], np.repeat(np.arange(len(seekers)), [len(s) for s in seekers])[order]))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, sizes, values, owners = index.value
+        for batch in batches:
+            links: dict[tuple[int, bytes], bytes] = {}
+            for node, root, shingles in zip(*(batch.column(c) for c in ("node", "root", "shingles")), strict=True):
+                mine = np.frombuffer(shingles.as_buffer(), np.uint64)
+                begins = np.searchsorted(values, mine)
+                counts = np.searchsorted(values, mine, "right") - begins
+                at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                shared = np.bincount(owners[at], minlength=len(names))
+                for k in np.flatnonzero(100 * shared >= min_percent * (sizes + len(mine) - shared)).tolist():
+                    links.setdefault((k, root.as_py()), node.as_py())
+            yield pa.RecordBatch.from_arrays([pa.array([names[k] for k, _ in links], pa.binary()), pa.array(links.values(), pa.binary())], ["a", "b"])
+
+    return placed.mapInArrow(search, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str = "doc_id",
@@ -335,16 +375,14 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, id_col: str
     sets = stored(full_sets(docs, nodes.join(in_question.withColumnRenamed("a", "node"), "node"), id_col, text_col), "sets")
     links = stored(confirmed(candidates, sets, min_percent), "links")
     roots = components(links)
-    tried = candidates
-    # The most alike sets join most components; what they leave apart is compared in full.
-    for best_only in (True, False):
-        apart = stored(crowded_pairs(crowd, roots, sets, nodes, best_only).join(tried, ["a", "b"], "left_anti"), "apart")
-        if apart.isEmpty():
-            break
-        more = stored(confirmed(apart, sets, min_percent), "more-links")
-        if not more.isEmpty():
-            links, tried = links.unionByName(more), tried.unionByName(apart)
-            roots = components(links)
+    # The most alike sets join most components. What may still have a link is searched for.
+    apart = stored(crowded_pairs(crowd, roots, sets, nodes), "apart")
+    if not apart.isEmpty():
+        links = stored(links.unionByName(confirmed(apart, sets, min_percent)), "more-links")
+        roots = components(links)
+        seekers = stored(crowded_pairs(crowd, roots, sets, nodes).select("a").distinct(), "seekers")
+        if not seekers.isEmpty():
+            roots = components(links.unionByName(searched(seekers, crowd, roots, sets, min_percent)))
     grouped = nodes.join(roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_set = grouped.join(smallest, "root").select(F.col("node").alias("set_key"), "component_id")
