@@ -12,9 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varejo.operators import (assortment, baskets, customers, enrich, graph, history, indicators, modeling,
-                              quality, sales, sketches)
-from varejo.plans import deliveries, nightly, reports, series, upserts
+from varejo.operators import (assortment, baskets, customers, enrich, graph, history, identity, indicators,
+                              modeling, quality, sales, sketches)
+from varejo.plans import deliveries, nightly, publication, reports, series, upserts
 from varejo.schema import CUSTOMER, CUSTOMER_NAME, DAY, DISCOUNT, NET, PRODUCT, PRODUCT_NAME
 from varejo.session import new_run_dir
 from varejo.sinks import files
@@ -378,6 +378,12 @@ def indicator_reports(spark: SparkSession, base_dir: str) -> DataFrame:
                                            new_run_dir(spark, "indicadores_sql"))
 
 
+def publish_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every output under one folder; returns the manifest with each one's rows."""
+    t = _tables(spark, base_dir)
+    return publication.publish(t.lines, t.products, t.shoppers, new_run_dir(spark, "publicacao"))
+
+
 def discrepancy_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the unresolved customer and product id lists as CSV; returns the ids."""
     t = _tables(spark, base_dir)
@@ -453,6 +459,12 @@ def customer_master_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return upserts.customer_master_history(read_feed_files(spark, base_dir))
 
 
+def customer_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One common id for the customer ids of the same person."""
+    t = _tables(spark, base_dir)
+    return identity.merged_identities(upserts.upsert_customers(t.shoppers, read_feed_files(spark, base_dir)))
+
+
 def product_master_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product master with the newest delivered record of each id applied."""
     t = _tables(spark, base_dir)
