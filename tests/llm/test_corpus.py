@@ -119,7 +119,7 @@ def test_seekers_find_their_components(spark):
 
 
 def test_numerals_are_no_words():
-    assert language.WORD.findall("½ ² Ⅷ 12 a1b 一二 é_x") == ["a", "b", "一二", "é", "x"]
+    assert language.words_of("½ ² Ⅷ 12 a1b 一二 é_x") == ["a", "b", "一二", "é", "x"]
 
 
 def without_repeats(rows, length):

@@ -13,7 +13,7 @@ from typing import Any
 #: Memory for chunks and their values in one Python worker.
 MEMORY_BYTES = 128 << 20
 #: What a short chunk takes besides its text: two objects and their places in a dictionary.
-ENTRY_BYTES = 150
+ENTRY_BYTES = 200
 BATCH_CHARS = 1 << 20
 
 #: The memory that this Python worker keeps. Workers go on to other stages.

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from varejo.llm.chunk_memory import ChunkMemory
 from varejo.llm.common import by_bytes
 
+WORD = re.compile(r"[^\W\d_]+")
 #: Signs that count as word characters but are neither letters nor digits, such as ½ and Ⅷ.
 NUMERALS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 GRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 17
 MIN_LEXICON_COUNT = 5
@@ -41,6 +42,12 @@ NO_LANGUAGE = "und"
 START, END = "\x02", "\x03"
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters. Looking for numerals is slow, and few texts have any."""
+    found = WORD.findall(text)
+    return found if all(map(str.isalpha, found)) else LETTERS.findall(text)
+
+
 def gram_features(words: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """For each n the bucket of the n-gram at every character (BUCKETS where it would
     leave its word), the words' starts and a hash of each whole word."""
@@ -116,7 +123,7 @@ def train(texts: list[str], languages: list[str], rounds: int = ROUNDS, seed: in
     random = np.random.default_rng(seed)
     spans: dict[str, list[list[str]]] = {label: [] for label in labels}
     for text, language in zip(texts, languages, strict=True):
-        words = [w.lower() for w in WORD.findall(text)]
+        words = [w.lower() for w in words_of(text)]
         while words:
             n = int(random.integers(5, 60))
             spans[language].append(words[:n])
@@ -201,7 +208,7 @@ def fit_language_model(docs: DataFrame, train_docs: int = TRAIN_DOCS, train_char
 
 def labelled(texts: list[str | None], model: LanguageModel, memory: ChunkMemory) -> tuple[list[str], list[float]]:
     """Each text's language and that language's share of its words."""
-    words = [WORD.findall(text.lower()) if text and model.languages else [] for text in texts]
+    words = [words_of(text.lower()) if text and model.languages else [] for text in texts]
     shares = document_shares(words, model, memory)
     best = shares.argmax(axis=1)
     return ([model.languages[k] if w else NO_LANGUAGE for k, w in zip(best, words, strict=True)],

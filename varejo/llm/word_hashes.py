@@ -14,6 +14,7 @@ INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: A-Z to a-z, all other bytes as they are.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
+KEPT_POWERS = 1 << 20
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -24,16 +25,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the factor and of its inverse."""
-    if not len(_powers) or len(_powers["up"]) < n:
-        size = 1 << max(16, (n - 1).bit_length())
-        for name, base in (("up", FACTOR), ("down", INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps)
+    """The first n powers of the factor and of its inverse. Long runs of them are made
+    anew each time, since workers outlive their tasks."""
+    if n > KEPT_POWERS:
+        return power_run(FACTOR, n), power_run(INVERSE, n)
+    if not _powers:
+        _powers.update(up=power_run(FACTOR, KEPT_POWERS), down=power_run(INVERSE, KEPT_POWERS))
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def power_run(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, out=steps)
+
+
 def running_sums(raw: np.ndarray) -> np.ndarray:
     """Sums from which ``run_hashes`` takes the hash of any run of bytes."""
     sums = np.zeros(len(raw) + 1, np.uint64)
