@@ -47,7 +47,7 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_small_masters_are_broadcast(spark, small):
-    plan = plan_text(jobs.enrich_sales(spark, small))
+    plan = plan_text(_indicator_plans(spark, small)["enrich_sales"])
     assert "BroadcastHashJoin" in plan
 
 

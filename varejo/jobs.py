@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from varejo.operators import (assortment, baskets, customers, enrich, graph, history, identity, indicators,
-                              modeling, quality, sales, sketches)
+                              modeling, quality, recommendations, sales, sketches)
 from varejo.plans import deliveries, nightly, publication, reports, series, upserts
 from varejo.schema import CUSTOMER, CUSTOMER_NAME, DAY, DISCOUNT, NET, PRODUCT, PRODUCT_NAME
 from varejo.session import new_run_dir
@@ -593,6 +593,11 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return modeling.customer_segments(t.lines, t.shoppers)
 
 
+def customer_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products for each customer that they haven't bought yet."""
+    return recommendations.recommend(_lines(spark, base_dir))
+
+
 def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next 28 days of line counts per store and category (weekday means)."""
     t = _tables(spark, base_dir)
