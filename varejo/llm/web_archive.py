@@ -9,6 +9,7 @@ for, so any file system that Spark writes to will do.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterator
@@ -49,7 +50,6 @@ def archive_records(pages: DataFrame, min_payload_bytes: int = 0, id_col: str =
     id is the response. A null payload is empty; a null id comes after all others.
     When the row to keep is itself repeated, its further copies are revisits too.
     """
-    spark = pages.sparkSession
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.regexp_replace(url_col, r"[\r\n]", "%0A").alias("url"),
                         payload.alias("payload"))
@@ -72,7 +72,7 @@ def archive_records(pages: DataFrame, min_payload_bytes: int = 0, id_col: str =
         again.where(is_first).groupBy("digest", "size", "page_id", "url", "first_id", "first_url")
         .agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), (F.col("n") - 1).cast("int")))).drop("n")))
-    now = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def record(kind: str, name: Column, size: Column, body: Column, *more: Column) -> Column:
         http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
