@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varejo.operators import (assortment, baskets, customers, enrich, graph, history, identity, indicators,
                               modeling, quality, recommendations, sales, sketches)
-from varejo.plans import deliveries, nightly, publication, reports, series, upserts
+from varejo.plans import deliveries, nightly, publication, reports, running_indicators, series, upserts
 from varejo.schema import CUSTOMER, CUSTOMER_NAME, DAY, DISCOUNT, NET, PRODUCT, PRODUCT_NAME
 from varejo.session import new_run_dir
 from varejo.sinks import files
@@ -430,6 +431,24 @@ def archive_nightly_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.load_series(read_feed_files(spark, base_dir), t.shoppers, t.products, new_run_dir(spark, "serie_noturna"))
 
 
+#: The loads of ``incremental_indicators`` end where these days begin (UTC); the last one takes the rest.
+LOAD_ENDS = [dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc),
+             dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)]
+
+
+def incremental_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six indicators after the sales lines came in four loads, each of which read only
+    its own lines; every row tells the load since which it stands."""
+    t = _tables(spark, base_dir)
+    out = new_run_dir(spark, "indicadores_incrementais")
+    bounds = [None, *LOAD_ENDS, None]
+    for number, (start, end) in enumerate(zip(bounds, bounds[1:]), 1):
+        lines = t.lines if start is None else t.lines.where(F.col("arrived_at") >= F.lit(start))
+        lines = lines if end is None else lines.where(F.col("arrived_at") < F.lit(end))
+        found = running_indicators.load(lines, t.products, t.shoppers, number, out)
+    return found
+
+
 def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stop the nightly job midway, rerun it, and return each output's row count."""
     t = _tables(spark, base_dir)

@@ -119,8 +119,13 @@ def top_customers_best_weekday(weighted: DataFrame, n: int = TOP_CUSTOMERS) -> D
     One count per customer and weekday, undated lines included, gives both the
     ranking and the best weekday."""
     d = sale_date(F.col(DAY))
-    days = (weighted.groupBy(CUSTOMER, weekday_number(d).alias("numero"), weekday_name(d).alias("dia"))
-            .agg(F.sum(WEIGHT).alias("qtd")))
+    return best_weekday_of_top(weighted.groupBy(CUSTOMER, weekday_number(d).alias("numero"), weekday_name(d).alias("dia"))
+                               .agg(F.sum(WEIGHT).alias("qtd")), n)
+
+
+def best_weekday_of_top(days: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
+    """``top_customers_best_weekday`` from the lines (qtd) per customer and weekday (numero
+    and dia, null for undated lines)."""
     best = F.max(F.when(F.col("numero").isNotNull(), F.struct("qtd", (-F.col("numero")).alias("neg"), "dia")))
     top = (days.groupBy(CUSTOMER).agg(F.sum("qtd").alias("total"), best.alias("melhor"))
            .orderBy(F.desc("total"), F.asc_nulls_last(CUSTOMER)).limit(n))
