@@ -7,17 +7,28 @@ dataset, body, arrived_at). A deflated member cannot be split, so parallelism
 is the number of archives; land the result as Parquet once and parse from
 there. Directory entries are skipped; every data member is kept (members are
 never overwritten by one another).
+
+Members too large for a cell, or for the memory of a task, are read by ``archive_records``:
+it unpacks and parses them as a stream, so that only a few records are held at a time.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from varejo.schema import DECLARED, SALES_COLUMNS
+from varejo.sources import feeds
+from varejo.sources.members import OPEN_QUOTE, UnreadableMember, is_json, read_csv, read_json
+
 DATASETS = ("vendas", "clientes", "produtos")
 
 MEMBER_SCHEMA = T.StructType([
@@ -65,6 +76,65 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFr
     return files.select("path", "content", "modificationTime").mapInArrow(_members, MEMBER_SCHEMA)
 
 
+#: A CSV cell of more characters is taken for a quote that was left open.
+LONGEST_CELL = 64 * 1024 * 1024
+
+
+def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    if "://" not in path:
+        path = "file://" + path.removeprefix("file:")
+    return fs.FileSystem.from_uri(path)
+
+
+def _streamed_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, keys: tuple) -> Iterator[tuple]:
+    declared = DECLARED.get(keys[2], ())
+    limit = csv.field_size_limit(LONGEST_CELL)
+    try:
+        with io.TextIOWrapper(archive.open(info), encoding="utf-8", newline="") as lines:
+            found = read_json(lines.read(), declared) if is_json(info.filename) else read_csv(lines, declared)
+            yield (*keys, None, None, None, None, found.names, found.problem)
+            for k, record in enumerate(found.records):
+                yield (*keys, k, record.cells, record.given, record.surplus or None, None, found.problem)
+    except UnreadableMember as problem:
+        yield (*keys, None, None, None, None, None, str(problem))
+    except csv.Error:
+        yield (*keys, None, None, None, None, None, OPEN_QUOTE)
+    finally:
+        csv.field_size_limit(limit)
+
+
+def _streamed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for path, modified in zip(*(batch.column(c).to_pylist() for c in ("path", "modificationTime"))):
+            name = path.rsplit("/", 1)[-1]
+            files, place = open_filesystem(path)
+            with files.open_input_file(place) as packed, zipfile.ZipFile(packed) as archive:
+                for info in archive.infolist():
+                    if not info.is_dir():
+                        yield from _streamed_member(archive, info, (name, info.filename.rsplit("/", 1)[-1], dataset_of(name), modified))
+
+
+def archive_records(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """The records of all members of the archives under ``path``, as ``feeds.records_of``
+    gives them, whatever the members' size.
+
+    An archive is read by one task, from its file. Only JSON members are held whole. A
+    quote left open shows at the member's end, after its records: load them only where
+    such a member stops the job, as it does by default.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    return (files.select("path", "modificationTime")
+            .mapInArrow(lambda batches: feeds.record_batches(_streamed_rows(batches)), feeds.RECORD_SCHEMA))
+
+
+def load_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales lines of the archives under ``path``, one for every record."""
+    records = archive_records(spark, path).where(F.col("dataset") == "vendas")
+    return feeds.typed_records(records, "vendas", fail_on_collision=True, keep=()).select(*SALES_COLUMNS)
+
+
 class _MemberPartition:
     """One archive member to read (a picklable input partition)."""
 

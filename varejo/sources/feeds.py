@@ -51,19 +51,26 @@ ARROW_SCHEMA = pa.schema([
     ("names", pa.list_(pa.string())), ("problem", pa.string()),
 ])
 
+# An Arrow batch ends with the record that reaches either.
 FLUSH_RECORDS = 20_000
+FLUSH_CHARACTERS = 4_000_000
 
 
 def record_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     """Arrow batches of bounded size from rows in the order of ``ARROW_SCHEMA``."""
-    held = []
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+
+    cells = ARROW_SCHEMA.get_field_index("cells")
+    held, characters = [], 0
     for row in rows:
         held.append(row)
-        if len(held) >= FLUSH_RECORDS:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), ARROW_SCHEMA)], schema=ARROW_SCHEMA)
-            held = []
+        characters += sum(map(len, filter(None, row[cells] or ())))
+        if len(held) >= FLUSH_RECORDS or characters >= FLUSH_CHARACTERS:
+            yield batch()
+            held, characters = [], 0
     if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), ARROW_SCHEMA)], schema=ARROW_SCHEMA)
+        yield batch()
 
 
 def records_of(members: DataFrame, headers_only: bool = False) -> DataFrame:
