@@ -129,6 +129,15 @@ def test_stream_feed_ingest_once_per_delivery(spark, odd):
     assert not diff(spark_rows(jobs.stream_feed_ingest(spark, odd)), spark_rows(expected))
 
 
+@pytest.mark.parametrize("job", [
+    jobs.stream_enrich_sales,
+])
+def test_streams_read_tables_stored_in_several_files(spark, odd, scratch, job):
+    for name in ("receipt_lines", "products", "shoppers", "feed_files"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert not diff(spark_rows(job(spark, scratch)), spark_rows(job(spark, odd)))
+
+
 def test_nightly_resume_ends_as_a_clean_run(spark, odd, scratch):
     t = RetailTables.load(spark, odd)
     clean = nightly.publish(spark, t.lines, t.products, t.shoppers, f"{scratch}/clean",
