@@ -132,6 +132,7 @@ def test_stream_feed_ingest_once_per_delivery(spark, odd):
 @pytest.mark.parametrize("job", [
     jobs.stream_enrich_sales,
     jobs.stream_feed_ingest,
+    jobs.stream_store_running_totals,
 ])
 def test_streams_read_tables_stored_in_several_files(spark, odd, scratch, job):
     for name in ("receipt_lines", "products", "shoppers", "feed_files"):
