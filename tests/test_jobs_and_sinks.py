@@ -133,6 +133,7 @@ def test_stream_feed_ingest_once_per_delivery(spark, odd):
     jobs.stream_enrich_sales,
     jobs.stream_feed_ingest,
     jobs.stream_store_running_totals,
+    jobs.stream_receipts_per_day,
 ])
 def test_streams_read_tables_stored_in_several_files(spark, odd, scratch, job):
     for name in ("receipt_lines", "products", "shoppers", "feed_files"):
