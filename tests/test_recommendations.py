@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from conftest import data_dir
 
@@ -40,6 +41,22 @@ def test_tastes_are_found(spark):
     assert hits > 2 * plain and hits > 150
 
 
+def test_best_products_are_found_without_scoring_all():
+    rng = np.random.default_rng(4)
+    customers, factors = rng.zipf(1.5, 50_000).clip(max=10_000), rng.gamma(0.3, 0.3, (50_000, recommendations.RANK)).astype(np.float32)
+    scorer = recommendations.Scorer(rng.permutation(50_000), customers, factors)
+    looked_at, top = [], scorer.top
+    scorer.top = lambda groups, *rest: looked_at.append(len(groups)) or top(groups, *rest)
+    for taste in (rng.normal(0, 1, (40, recommendations.RANK)) * rng.choice([0, 0.1, 1], (40, 1))):
+        bought = rng.choice(50_000, 30, replace=False)
+        scores = np.log(customers) + factors @ taste
+        scores[bought] = -np.inf
+        expected = np.lexsort((scorer.ids, -scores))[:10]
+        found, marks = scorer.best(taste, bought, 10)
+        assert found.tolist() == expected.tolist() and np.allclose(marks, scores[expected])
+    assert sum(looked_at) < 40 * len(scorer.groups) / 4
+
+
 @pytest.mark.parametrize("rows", [[], [(None, 1)]])
 def test_no_purchases(spark, rows):
     assert recommendations.recommend(spark.createDataFrame(rows, "cod_id_cliente long, cod_id_produto long")).collect() == []
