@@ -133,3 +133,12 @@ def test_counts_for_large_masters_shuffle_groups_only(spark, small):
     lines_scan = plan.index("cod_id_venda_unico:string")
     above = plan[:lines_scan]  # the nearest exchange over the lines already follows a partial sum
     assert above.rindex("partial_sum") > above.rindex("Exchange")
+
+
+def test_only_lines_with_repeated_hashes_are_compared(spark, odd):
+    from varejo.operators import quality
+
+    lines = spark.read.parquet(f"{odd}/receipt_lines.parquet")
+    found = quality.duplicate_sale_lines(lines.unionByName(lines.limit(5)))
+    assert found.count() >= 1
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()

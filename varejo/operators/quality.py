@@ -16,6 +16,7 @@ from varejo.operators.joins import bounded_broadcast, duplicate_key_counts
 from varejo.schema import (BARCODE, CATEGORY_LIST, CUSTOMER, CUSTOMER_NAME, CUSTOMER_SEX,
                            CUSTOMER_TYPE, DAY, DISCOUNT, GROSS, LINE_COLUMNS, NET, PRODUCT,
                            PRODUCT_NAME, QUANTITY, RECEIPT, STORE)
+from varejo.session import ensure_checkpoint_dir
 
 AMOUNT_TOLERANCE = "0.01"
 
@@ -72,8 +73,14 @@ def amount_consistency_check(lines: DataFrame) -> DataFrame:
 
 def duplicate_sale_lines(lines: DataFrame) -> DataFrame:
     """Lines that occur more than once with all twelve columns equal (nulls
-    equal), with the number of copies."""
-    return (lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
+    equal), with the number of copies. Only lines whose hash is repeated, which
+    those of all copies are, are compared by their columns."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    mark = F.xxhash64(*LINE_COLUMNS)
+    repeated = (lines.groupBy(mark.alias("__mark")).agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("__mark").checkpoint())
+    return (lines.withColumn("__mark", mark).join(bounded_broadcast(repeated), "__mark", "left_semi")
+            .groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
             .where(F.col("copias") > 1))
 
 
