@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from varejo import jobs
+from varejo.operators import graph
 from varejo.operators.enrich import REPAIRED_LINES_SQL
 
 
@@ -141,3 +142,11 @@ def test_frequent_pairs_lift(spark, medium, baskets):
     assert {k: v.suporte for k, v in got.items()} == expected
     for (a, c), row in got.items():
         assert row.lift == pytest.approx(row.suporte * r / (single[a] * single[c]), rel=1e-12)
+
+
+def test_pairs_are_computed_once_for_both_directions(spark):
+    pairs = spark.range(1, 4).selectExpr("id AS a", "id + 1 AS b", "id * 10 AS suporte")
+    edges = graph.both_directions(pairs)
+    assert edges._jdf.queryExecution().executedPlan().toString().count("Range (") == 1
+    assert sorted(map(tuple, edges.collect())) == sorted(
+        edge for k in (1, 2, 3) for edge in ((k, k + 1, 10 * k), (k + 1, k, 10 * k)))

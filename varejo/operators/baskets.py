@@ -52,9 +52,11 @@ def count_receipts(items: DataFrame) -> int:
 
 def pair_support(items: DataFrame, min_support: int) -> DataFrame:
     """(a, b, suporte) for a < b with at least ``min_support`` shared receipts."""
-    frequent = bounded_broadcast(item_support(items).where(F.col("suporte") >= min_support)
-                                 .select("item"))
-    kept = items.join(frequent, "item", "left_semi")
+    kept = items
+    if min_support > 1:  # every item is on one receipt at least
+        frequent = bounded_broadcast(item_support(items).where(F.col("suporte") >= min_support)
+                                     .select("item"))
+        kept = items.join(frequent, "item", "left_semi")
     left = kept.select("cupom", F.col("item").alias("a"))
     right = kept.select("cupom", F.col("item").alias("b"))
     return (left.join(right, "cupom").where(F.col("a") < F.col("b"))

@@ -4,10 +4,11 @@ centrality.
 Nodes are products found in at least one basket. Two products are linked with
 weight w(a, b) = receipts holding both. Both algorithms iterate with
 DataFrames: each round is a join of the edge list with the current node
-values and an aggregate per node, and lineage is cut every round with
-``DataFrame.checkpoint`` into the shared checkpoint folder, so a lost executor
-never recomputes earlier rounds and plans stay small. The graph has one node
-per product, so each round moves at most one row per product and edge.
+values and an aggregate per node, written to the shared working folder, so a
+lost executor never recomputes earlier rounds and plans stay small.
+
+The centrality stores its edges by the node they lead to. A round then sends the
+nodes' values to the edges and moves one row per node, never the edges.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varejo.operators.baskets import materialized_items, pair_support
-from varejo.session import ensure_checkpoint_dir
+from varejo.session import ensure_checkpoint_dir, new_run_dir
 
 COMPONENT_MIN_SHARED = 5
 DAMPING = 0.85
 TOLERANCE = 1e-11
 MAX_ROUNDS = 300
 CHECK_EVERY = 5
+#: The most nodes whose values are broadcast to the edges: about half a GB.
+BROADCAST_NODES = 8_000_000
 
 
 def nodes(items: DataFrame) -> DataFrame:
@@ -30,9 +33,10 @@ def nodes(items: DataFrame) -> DataFrame:
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    forward = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "suporte")
-    backward = pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"), "suporte")
-    return forward.unionByName(backward)
+    """Each pair as an edge from a to b and one from b to a; ``pairs`` is computed once."""
+    ends = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                   F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
+    return pairs.select(F.inline(ends), "suporte")
 
 
 def connected_components(node_ids: DataFrame, edges: DataFrame) -> DataFrame:
@@ -73,38 +77,42 @@ def weighted_pagerank(node_ids: DataFrame, edges: DataFrame, damping: float = DA
     ``tolerance``.
 
     Nodes without edges receive no inflow, so each round their score is just
-    the base term and D follows a scalar recurrence kept on the driver. A round
-    is then one Spark job (the new scores, checkpointed); the change between
-    rounds is measured every ``CHECK_EVERY`` rounds.
+    the base term and D follows a scalar recurrence kept on the driver. The change
+    between rounds is measured every ``CHECK_EVERY`` rounds.
     """
     spark = node_ids.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = node_ids.count()
+    folder = new_run_dir(spark, "centralidade")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    # Sorted, the ends of the edges take little room, and a task adds up whole nodes.
+    links = stored(edges.select("src", "dst", "suporte").repartition("dst").sortWithinPartitions("dst", "src"), "arestas")
+    weights = links.groupBy("src").agg(F.sum("suporte").alias("W"))
+    everyone = stored(node_ids.select("id").join(weights, F.col("id") == F.col("src"), "left").select("id", "W"), "nos")
+    n, linked = everyone.agg(F.count(F.lit(1)), F.count("W")).first()
     if n == 0:
         return node_ids.select("id", F.lit(None).cast("double").alias("score"))
-    out_weight = edges.groupBy("src").agg(F.sum("suporte").alias("W"))
-    moves = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.col("suporte") / F.col("W")).alias("p")).checkpoint())
-    with_edges = out_weight.select(F.col("src").alias("id")).checkpoint()
-    isolated = n - with_edges.count()
-    everyone = node_ids.select("id").checkpoint()
-    scores = everyone.select("id", F.lit(1.0 / n).alias("score"))
+    isolated = n - linked
+    scores = everyone.select("id", "W", F.lit(1.0 / n).alias("score"))
     dangling_mass = isolated / n
     for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        inflow = (moves.join(scores.select(F.col("id").alias("src"), "score"), "src")
-                  .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-        new = (everyone.join(inflow, everyone["id"] == inflow["dst"], "left")
-               .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("score")).checkpoint())
+        given = scores.where(F.col("W").isNotNull()).select(F.col("id").alias("src"), (F.col("score") / F.col("W")).alias("part"))
+        inflow = (links.join(F.broadcast(given) if linked <= BROADCAST_NODES else given, "src")
+                  .groupBy("dst").agg(F.sum(F.col("part") * F.col("suporte")).alias("inflow")))
+        new = stored(everyone.join(inflow, everyone["id"] == inflow["dst"], "left")
+                     .select("id", "W", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")),
+                     f"rodada={round_no}")
         dangling_mass = isolated * base
         if round_no % CHECK_EVERY == 0 or round_no == max_rounds:
-            delta = (new.join(scores.withColumnRenamed("score", "old"), "id")
+            delta = (new.join(scores.select("id", F.col("score").alias("old")), "id")
                      .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
             if delta < tolerance:
-                return new
+                return new.select("id", "score")
         scores = new
-    return scores
+    return scores.select("id", "score")
 
 
 def product_copurchase_rank(lines: DataFrame) -> DataFrame:
