@@ -4,9 +4,10 @@ and the small API helpers."""
 from __future__ import annotations
 
 import glob
+import re
 
 from varejo import jobs
-from varejo.operators import enrich, indicators
+from varejo.operators import assortment, enrich, indicators
 from varejo.sinks import files
 from varejo.sources import feeds
 from varejo.sources.tables import RetailTables
@@ -142,3 +143,10 @@ def test_only_lines_with_repeated_hashes_are_compared(spark, odd):
     found = quality.duplicate_sale_lines(lines.unionByName(lines.limit(5)))
     assert found.count() >= 1
     assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_basket_sizes_take_more_tasks_for_more_lines(spark, small, monkeypatch):
+    lines = RetailTables.load(spark, small).lines
+    monkeypatch.setattr(assortment, "LINES_PER_TASK", lines.count() // 50)
+    plan = plan_text(assortment.basket_size_distribution(lines))
+    assert len(re.findall(r"hashpartitioning\(cod_id_venda_unico#\d+(?:, parte#\d+)?, 51\)", plan)) == 2

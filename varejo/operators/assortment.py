@@ -11,6 +11,10 @@ from varejo.schema import DAY, NET, PRODUCT, RECEIPT, STORE
 
 #: Percent of a store's net sales held by its A products, and by A and B together.
 A_PERCENT, B_PERCENT = 80, 95
+#: The sales lines that one task groups, so that its memory doesn't grow with their number.
+LINES_PER_TASK = 250_000
+#: The most tasks among which the products of one receipt are dealt out.
+RECEIPT_PARTS = 64
 
 
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
@@ -21,11 +25,17 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
     earliest real date; either is null where it has none.
     """
     store, date = F.min(STORE).alias(STORE), F.min("data").alias("data")
-    # Grouping by product first spreads a huge receipt over many tasks.
-    by_product = (repaired_lines(lines).withColumn("data", sale_date(F.col(DAY))).groupBy(RECEIPT, PRODUCT)
+    tasks = lines.count() // LINES_PER_TASK + 1
+    # Dealing a huge receipt out by its products spreads it over many tasks.
+    by_product = (repaired_lines(lines)
+                  .select(STORE, RECEIPT, PRODUCT, sale_date(F.col(DAY)).alias("data"),
+                          F.pmod(F.hash(PRODUCT), F.lit(RECEIPT_PARTS)).alias("parte"))
+                  .repartition(tasks, RECEIPT, "parte").groupBy(RECEIPT, "parte", PRODUCT)
                   .agg(F.count(F.lit(1)).alias("linhas"), store, date))
-    receipts = by_product.groupBy(RECEIPT).agg(
+    parts = by_product.groupBy(RECEIPT, "parte").agg(
         F.count(PRODUCT).alias("produtos"), F.sum("linhas").alias("linhas"), store, date)
+    receipts = parts.repartition(tasks, RECEIPT).groupBy(RECEIPT).agg(
+        F.sum("produtos").alias("produtos"), F.sum("linhas").alias("linhas"), store, date)
     sizes = F.create_map(F.lit("produtos"), F.col("produtos"), F.lit("linhas"), F.col("linhas"))
     return (receipts.select(STORE, F.year("data").alias("ano"), F.month("data").alias("mes"),
                             F.explode(sizes).alias("medida", "tamanho"))
