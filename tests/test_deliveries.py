@@ -6,9 +6,11 @@ import csv
 import datetime as dt
 import io
 import json
+import tracemalloc
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 
@@ -144,3 +146,18 @@ def test_header_check_reads_every_form(spark):
                                  + [("p.zip", "c.csv", "produtos", "OLD\n1", T0 - dt.timedelta(1))], FEED_SCHEMA)
     found = {r.member: (6 - len(r.faltando), r.extras, r.colisao) for r in feeds.header_check(feed).collect()}
     assert found == {"a.json": (1, ["X"], False), "b.json": (2, [], False), "c.csv": (1, ["OBS"], False), "d.csv": (0, [], False)}
+
+
+def test_bodies_leave_their_batch_one_at_a_time():
+    body = "COD_ID_LOJA;DES_SEXO_CLIENTE\n1;" + "x" * 500_000  # made up for the test
+    batch = pa.RecordBatch.from_pydict({
+        "archive": ["vendas_1.zip"] * 60, "member": [f"{k}.csv" for k in range(60)], "dataset": ["vendas"] * 60,
+        "arrived_at": [dt.datetime(2024, 1, 1)] * 60, "body": [body] * 60})
+    tracemalloc.start()
+    try:
+        found = sum(1 for _ in feeds.member_rows(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 120
+    assert peak < 10_000_000

@@ -73,24 +73,29 @@ def record_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield batch()
 
 
+def member_rows(batches: Iterator[pa.RecordBatch], headers_only: bool = False) -> Iterator[tuple]:
+    """The rows of delivered members and their records; one body at a time is taken out
+    of its batch."""
+    for batch in batches:
+        columns = [batch.column(c) for c in [*MEMBER_KEYS, "body"]]
+        for place in range(batch.num_rows):
+            *keys, body = (column[place].as_py() for column in columns)
+            try:
+                found = read_member(keys[1] or "", body or "", DECLARED.get(keys[2], ()))
+            except UnreadableMember as problem:
+                yield (*keys, None, None, None, None, None, str(problem))
+                continue
+            yield (*keys, None, None, None, None, found.names, found.problem)
+            if not headers_only:
+                for k, record in enumerate(found.records):
+                    yield (*keys, k, record.cells, record.given, record.surplus or None, None, found.problem)
+
+
 def records_of(members: DataFrame, headers_only: bool = False) -> DataFrame:
     """The members' rows and, unless ``headers_only``, those of their records, as
     ``RECORD_SCHEMA`` describes. Works on batch and streaming DataFrames."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for key in zip(*(batch.column(c).to_pylist() for c in [*MEMBER_KEYS, "body"])):
-                *keys, body = key
-                try:
-                    found = read_member(keys[1] or "", body or "", DECLARED.get(keys[2], ()))
-                except UnreadableMember as problem:
-                    yield (*keys, None, None, None, None, None, str(problem))
-                    continue
-                yield (*keys, None, None, None, None, found.names, found.problem)
-                if not headers_only:
-                    for k, record in enumerate(found.records):
-                        yield (*keys, k, record.cells, record.given, record.surplus or None, None, found.problem)
-
-    return members.select(*MEMBER_KEYS, "body").mapInArrow(lambda batches: record_batches(rows(batches)), RECORD_SCHEMA)
+    return members.select(*MEMBER_KEYS, "body").mapInArrow(
+        lambda batches: record_batches(member_rows(batches, headers_only)), RECORD_SCHEMA)
 
 
 def distinct_members(feed: DataFrame, dataset: str | None = None, once: bool = False) -> DataFrame:
