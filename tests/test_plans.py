@@ -6,7 +6,10 @@ from __future__ import annotations
 import glob
 import re
 
+from pyspark.sql import functions as F
+
 from varejo import jobs
+from varejo.functions.dates import sale_date
 from varejo.operators import assortment, enrich, indicators
 from varejo.sinks import files
 from varejo.sources import feeds
@@ -150,3 +153,15 @@ def test_basket_sizes_take_more_tasks_for_more_lines(spark, small, monkeypatch):
     monkeypatch.setattr(assortment, "LINES_PER_TASK", lines.count() // 50)
     plan = plan_text(assortment.basket_size_distribution(lines))
     assert len(re.findall(r"hashpartitioning\(cod_id_venda_unico#\d+(?:, parte#\d+)?, 51\)", plan)) == 2
+
+
+def test_sale_dates_are_read_without_parsing_text(spark):
+    days = [None, 0, 9991231, 20240229, 20230229, 20240100, 20240132, 20241301, 20240010, 10000101, 99991231, 2**62]
+    found = spark.createDataFrame([(d,) for d in days], "day long").select("day", sale_date(F.col("day")).alias("date"))
+    assert "gettimestamp" not in plan_text(found)
+    assert {r.day: str(r.date) for r in found.collect() if r.date} == {
+        20240229: "2024-02-29", 10000101: "1000-01-01", 99991231: "9999-12-31"}
+
+
+def test_best_weekdays_add_up_customers_without_sorting_them(spark, small):
+    assert "SortAggregate" not in plan_text(_indicator_plans(spark, small)["top_customers_best_weekday"])

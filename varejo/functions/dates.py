@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # The same reading of a yyyyMMdd integer in DuckDB SQL, for reference queries.
 SALE_DATE_SQL = ("CASE WHEN {c} BETWEEN 10000101 AND 99991231 THEN "
@@ -16,10 +17,15 @@ def sale_date(day: Column) -> Column:
     """The calendar date of a yyyyMMdd integer; null when missing or impossible.
 
     Only eight-digit values are read, so 0 or seven-digit values are null, and
-    the parse is strict, so 20230229 or 20221331 are null too.
+    so are 20230229 or 20221331. The date is counted on from the first of its month,
+    without a text in between: a day that the month lacks ends up in another one.
     """
-    return F.when(day.between(10000101, 99991231),
-                  F.try_to_date(day.cast("string"), "yyyyMMdd"))
+    digits = F.when(day.between(10000101, 99991231), day)
+    year = (digits / 10000).cast("int")
+    month = (digits / 100).cast("int") % 100
+    first = F.make_date(year, F.when(month.between(1, 12), month), F.lit(1))
+    date = F.date_add(first, (digits % 100).cast("int") - 1)
+    return F.when(F.month(date) == month, date)
 
 
 def weekday_number(date: Column) -> Column:
@@ -29,7 +35,12 @@ def weekday_number(date: Column) -> Column:
 
 def weekday_name(date: Column) -> Column:
     """Full English weekday name (Monday .. Sunday)."""
-    return F.date_format(date, "EEEE")
+    return numbered_weekday(weekday_number(date))
+
+
+def numbered_weekday(number: Column) -> Column:
+    """The name of weekday 1 (Monday) to 7 (Sunday); null for a null number."""
+    return F.get(F.array(*[F.lit(name) for name in WEEKDAYS]), number - 1)
 
 
 def micros_after_day_start(ts: Column, date: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varejo.functions.dates import SALE_DATE_SQL, sale_date, weekday_name, weekday_number
+from varejo.functions.dates import SALE_DATE_SQL, numbered_weekday, sale_date, weekday_name, weekday_number
 from varejo.operators.enrich import ENRICHED_LINES_SQL, WEIGHT, repaired_lines
 from varejo.schema import CUSTOMER, DAY, DISCOUNT, PRODUCT, RECEIPT
 
@@ -118,19 +118,21 @@ def top_customers_best_weekday(weighted: DataFrame, n: int = TOP_CUSTOMERS) -> D
 
     One count per customer and weekday, undated lines included, gives both the
     ranking and the best weekday."""
-    d = sale_date(F.col(DAY))
-    return best_weekday_of_top(weighted.groupBy(CUSTOMER, weekday_number(d).alias("numero"), weekday_name(d).alias("dia"))
+    return best_weekday_of_top(weighted.groupBy(CUSTOMER, weekday_number(sale_date(F.col(DAY))).alias("numero"))
                                .agg(F.sum(WEIGHT).alias("qtd")), n)
 
 
 def best_weekday_of_top(days: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
-    """``top_customers_best_weekday`` from the lines (qtd) per customer and weekday (numero
-    and dia, null for undated lines)."""
-    best = F.max(F.when(F.col("numero").isNotNull(), F.struct("qtd", (-F.col("numero")).alias("neg"), "dia")))
-    top = (days.groupBy(CUSTOMER).agg(F.sum("qtd").alias("total"), best.alias("melhor"))
+    """``top_customers_best_weekday`` from the lines (qtd) per customer and weekday (numero,
+    null for undated lines)."""
+    # Most lines first, then the earliest weekday, as one number: customers are then
+    # added up as they come, which a maximum over structs would sort first.
+    rank = F.col("qtd") * 8 - F.col("numero")
+    top = (days.groupBy(CUSTOMER).agg(F.sum("qtd").alias("total"), F.max_by("numero", rank).alias("melhor"),
+                                      F.max_by("qtd", rank).alias("qtd"))
            .orderBy(F.desc("total"), F.asc_nulls_last(CUSTOMER)).limit(n))
     return (top.where(F.col(CUSTOMER).isNotNull() & F.col("melhor").isNotNull())
-            .select(CUSTOMER, F.col("melhor.dia").alias("melhor_dia_semana"), "melhor.qtd")
+            .select(CUSTOMER, numbered_weekday(F.col("melhor")).alias("melhor_dia_semana"), "qtd")
             .orderBy(F.desc("qtd"), F.asc(CUSTOMER)))
 
 

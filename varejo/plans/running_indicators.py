@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varejo.functions.dates import sale_date, weekday_name, weekday_number
+from varejo.functions.dates import sale_date, weekday_number
 from varejo.operators.enrich import WEIGHT, key_violations, repaired_lines, weighted_lines
 from varejo.operators.indicators import best_weekday_of_top
 from varejo.schema import CUSTOMER, DAY, DISCOUNT, PRODUCT, RECEIPT
@@ -36,12 +36,11 @@ def load(lines: DataFrame, products: DataFrame, shoppers: DataFrame, number: int
     _write(key_violations(lines), out_dir, "quarentena", number)
     by_product = (weighted_lines(lines, products, shoppers, [PRODUCT, DISCOUNT]).groupBy(PRODUCT)
                   .agg(F.sum(WEIGHT).alias("linhas"), F.sum(DISCOUNT).cast("decimal(38,4)").alias("desconto")))
-    date = sale_date(F.col(DAY))
     by_weekday = (weighted_lines(lines, products, shoppers, [CUSTOMER, DAY])
-                  .groupBy(CUSTOMER, weekday_number(date).alias("numero"), weekday_name(date).alias("dia"))
+                  .groupBy(CUSTOMER, weekday_number(sale_date(F.col(DAY))).alias("numero"))
                   .agg(F.sum(WEIGHT).alias("qtd")))
     sold = _added(by_product, [PRODUCT], out_dir, "produtos", number)
-    bought = _added(by_weekday, [CUSTOMER, "numero", "dia"], out_dir, "clientes", number)
+    bought = _added(by_weekday, [CUSTOMER, "numero"], out_dir, "clientes", number)
     receipts = _added(_new_per_day(lines, RECEIPT, out_dir, number), [DAY], out_dir, "recibos_por_dia", number)
     assortment = _added(_new_per_day(lines, PRODUCT, out_dir, number), [DAY], out_dir, "produtos_por_dia", number)
     customers = bought.groupBy(CUSTOMER).agg(F.sum("qtd").alias("qtd"))
@@ -63,7 +62,7 @@ def _write(rows: DataFrame, out_dir: str, name: str, number: int) -> DataFrame:
 def _added(new: DataFrame, keys: list[str], out_dir: str, name: str, number: int) -> DataFrame:
     """The load's sums per ``keys`` added to those of the loads before it."""
     if number > 1:
-        before = new.sparkSession.read.parquet(f"{out_dir}/{name}/carga={number - 1}")
+        before = new.sparkSession.read.parquet(f"{out_dir}/{name}/carga={number - 1}").select(*new.columns)
         sums = [F.sum(c).cast(new.schema[c].dataType).alias(c) for c in new.columns if c not in keys]
         new = new.unionByName(before).groupBy(*keys).agg(*sums)
     return _write(new, out_dir, name, number)
@@ -79,8 +78,8 @@ def _new_per_day(lines: DataFrame, column: str, out_dir: str, number: int) -> Da
                 .where(F.col(DAY).between(first, last) | F.col(DAY).isNull())
                 .select(F.col(DAY).alias("__day"), F.col(column).alias("__value")))
         pairs = pairs.join(seen, F.col(DAY).eqNullSafe(F.col("__day")) & F.col(column).eqNullSafe(F.col("__value")), "left_anti")
-    # Files of few days each: a later load skips those of days it has no lines of.
-    new = _write(pairs.repartitionByRange(DAY, column).sortWithinPartitions(DAY), out_dir, name, number)
+    # In the order of days: a later load skips the pages of days it has no lines of.
+    new = _write(pairs.sortWithinPartitions(DAY), out_dir, name, number)
     return new.groupBy(DAY).agg(F.count(column).alias("n"))
 
 
