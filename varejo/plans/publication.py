@@ -30,7 +30,8 @@ def publish(lines: DataFrame, products: DataFrame, shoppers: DataFrame, out_dir:
         lines, lambda columns: enrich.weighted_lines(lines, products, shoppers, columns), f"{out_dir}/indicadores_sql")
 
     date = sale_date(F.col(DAY))
-    now = enrich.repaired_lines(lines).select(F.year(date).alias("__ano"), F.month(date).alias("__mes")).distinct()
+    now = (enrich.repaired_lines(lines).select(DAY).distinct()
+           .select(F.year(date).alias("__ano"), F.month(date).alias("__mes")).distinct())
     months = (reports.read_months(spark, f"{out_dir}/{EXPORT}").groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("linhas"))
               .join(F.broadcast(now), F.col("ano").eqNullSafe(F.col("__ano")) & F.col("mes").eqNullSafe(F.col("__mes")), "left_semi"))
     named = spark.createDataFrame([(name,) for name in reports.DISCREPANCY_LISTS], "saida string")
