@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from varejo import jobs
 from varejo.functions.dates import sale_date
 from varejo.operators import assortment, enrich, indicators
+from varejo.plans import reports
 from varejo.sinks import files
 from varejo.sources import feeds
 from varejo.sources.tables import RetailTables
@@ -165,3 +166,10 @@ def test_sale_dates_are_read_without_parsing_text(spark):
 
 def test_best_weekdays_add_up_customers_without_sorting_them(spark, small):
     assert "SortAggregate" not in plan_text(_indicator_plans(spark, small)["top_customers_best_weekday"])
+
+
+def test_the_month_of_a_line_is_worked_out_once(spark, small):
+    t = RetailTables.load(spark, small)
+    plan = plan_text(reports.in_months_of(enrich.enrich_sales(t.lines, t.products, t.shoppers), t.lines))
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and not any("trunc(" in line for line in joins)

@@ -89,9 +89,11 @@ def export_months(enriched: DataFrame, path: str) -> None:
 def in_months_of(enriched: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The enriched lines whose month also occurs in ``new_lines``; missing and
     impossible dates together are one month."""
-    month = F.date_trunc("month", sale_date(F.col(DAY)))
-    months = new_lines.select(month.alias("__month")).distinct()  # at most 12 a year
-    return enriched.join(F.broadcast(months), month.eqNullSafe(F.col("__month")), "left_semi")
+    month = F.trunc(sale_date(F.col(DAY)), "month")
+    months = new_lines.select(DAY).distinct().select(month.alias("__month")).distinct()  # at most 12 a year
+    # As a column of its own, a line's month is worked out once, not for every part of the join's key.
+    dated = enriched.withColumn("__of_line", month)
+    return dated.join(F.broadcast(months), F.col("__of_line").eqNullSafe(F.col("__month")), "left_semi").drop("__of_line")
 
 
 def read_months(spark: SparkSession, path: str, with_day: bool = True) -> DataFrame:
