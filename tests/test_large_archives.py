@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import tracemalloc
 import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from varejo.schema import SALES_COLUMNS
-from varejo.sources import archives, feeds
+from varejo.schema import DECLARED, SALES_COLUMNS
+from varejo.sources import archives, feeds, members
 from varejo.testing import diff, spark_rows
 
 HEADER = ";".join(c.upper() for c in SALES_COLUMNS)
@@ -38,6 +40,30 @@ def test_streamed_members_give_the_same_rows(spark, tmp_path, monkeypatch):
     assert not gap, gap
 
 
+def test_a_member_is_cut_between_records():
+    text = "\n" + "\n".join([HEADER, *ODD * 50])
+    lines = io.StringIO(text, newline="")
+    pieces = list(members.csv_pieces(lines, 100))
+    assert len(pieces) == 50
+    assert max(len(piece) for _, _, piece in pieces) < 200
+    assert pieces[0][0] + "".join(piece for _, _, piece in pieces) == text
+    declared = DECLARED["vendas"]
+    whole = list(members.read_csv(io.StringIO(text, newline=""), declared).records)
+    found = [(k, record) for header, before, piece in pieces
+             for k, record in enumerate(members.read_csv(io.StringIO(header + piece, newline=""), declared).records, before)]
+    assert found == list(enumerate(whole))
+
+
+def test_many_tasks_read_one_member(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "PIECE_CHARACTERS", 1000)
+    pack(tmp_path / "vendas.zip", a_csv="\n".join([HEADER, *ODD * 20_000]))
+    found = archives.archive_records(spark, str(tmp_path)).where("rec is not null")
+    rows = found.groupBy(F.spark_partition_id()).agg(F.count_distinct("rec").alias("n")).collect()
+    assert sum(row.n for row in rows) == 60_000
+    assert len(rows) > 1
+    assert max(row.n for row in rows) < 30_000
+
+
 @pytest.mark.parametrize("longest", [archives.LONGEST_CELL, 10])
 def test_an_open_quote_stops_the_load(spark, tmp_path, monkeypatch, longest):
     monkeypatch.setattr(archives, "LONGEST_CELL", longest)

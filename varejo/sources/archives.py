@@ -9,7 +9,8 @@ there. Directory entries are skipped; every data member is kept (members are
 never overwritten by one another).
 
 Members too large for a cell, or for the memory of a task, are read by ``archive_records``:
-it unpacks and parses them as a stream, so that only a few records are held at a time.
+it unpacks them as a stream and cuts them between records, so that many tasks parse a member
+and each holds only a small piece of it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,7 +30,7 @@ from pyspark.sql import types as T
 
 from varejo.schema import DECLARED, SALES_COLUMNS
 from varejo.sources import feeds
-from varejo.sources.members import OPEN_QUOTE, UnreadableMember, is_json, read_csv, read_json
+from varejo.sources.members import OPEN_QUOTE, UnreadableMember, csv_pieces, is_json, read_csv, read_json
 
 DATASETS = ("vendas", "clientes", "produtos")
 
@@ -80,6 +83,16 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFr
 LONGEST_CELL = 64 * 1024 * 1024
 
 
+#: Members are read in pieces of about so many characters.
+PIECE_CHARACTERS = 1 << 18
+
+PIECE_SCHEMA = "archive string, member string, dataset string, arrived_at timestamp, header string, before long, text string"
+
+_PIECE = pa.schema([("archive", pa.string()), ("member", pa.string()), ("dataset", pa.string()),
+                    ("arrived_at", pa.timestamp("us", tz="UTC")), ("header", pa.string()), ("before", pa.int64()),
+                    ("text", pa.string())])
+
+
 def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, and the path there."""
     if "://" not in path:
@@ -87,46 +100,73 @@ def open_filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _streamed_member(archive: zipfile.ZipFile, info: zipfile.ZipInfo, keys: tuple) -> Iterator[tuple]:
-    declared = DECLARED.get(keys[2], ())
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of archives, unpacked as a stream and cut between records."""
+    for batch in batches:
+        for path, modified in zip(*(batch.column(c).to_pylist() for c in ("path", "modificationTime"))):
+            name = path.rsplit("/", 1)[-1]
+            files, place = open_filesystem(path)
+            with files.open_input_file(place) as packed, zipfile.ZipFile(packed) as archive:
+                for info in archive.infolist():
+                    if info.is_dir():
+                        continue
+                    keys = (name, info.filename.rsplit("/", 1)[-1], dataset_of(name), modified)
+                    with _longest_cell(), io.TextIOWrapper(archive.open(info), encoding="utf-8", newline="") as lines:
+                        for piece in [("", 0, lines.read())] if is_json(info.filename) else csv_pieces(lines, PIECE_CHARACTERS):
+                            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((*keys, *piece), _PIECE)], schema=_PIECE)
+
+
+@contextmanager
+def _longest_cell() -> Iterator[None]:
     limit = csv.field_size_limit(LONGEST_CELL)
     try:
-        with io.TextIOWrapper(archive.open(info), encoding="utf-8", newline="") as lines:
-            found = read_json(lines.read(), declared) if is_json(info.filename) else read_csv(lines, declared)
-            yield (*keys, None, None, None, None, found.names, found.problem)
-            for k, record in enumerate(found.records):
-                yield (*keys, k, record.cells, record.given, record.surplus or None, None, found.problem)
-    except UnreadableMember as problem:
-        yield (*keys, None, None, None, None, None, str(problem))
-    except csv.Error:
-        yield (*keys, None, None, None, None, None, OPEN_QUOTE)
+        yield
     finally:
         csv.field_size_limit(limit)
 
 
-def _streamed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _piece_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of ``feeds.record_batches`` that pieces of members hold."""
     for batch in batches:
-        for path, modified in zip(*(batch.column(c).to_pylist() for c in ("path", "modificationTime"))):
-            name = path.rsplit("/", 1)[-1]
-            files, place = open_filesystem(path)
-            with files.open_input_file(place) as packed, zipfile.ZipFile(packed) as archive:
-                for info in archive.infolist():
-                    if not info.is_dir():
-                        yield from _streamed_member(archive, info, (name, info.filename.rsplit("/", 1)[-1], dataset_of(name), modified))
+        for place in range(batch.num_rows):
+            *keys, header, before, text = (column[place].as_py() for column in batch.columns)
+            declared = DECLARED.get(keys[2], ())
+            try:
+                with _longest_cell():
+                    lines = chain(io.StringIO(header, newline=""), io.StringIO(text, newline=""))
+                    found = read_json(text, declared) if is_json(keys[1]) else read_csv(lines, declared)
+                    if not before:
+                        yield (*keys, None, None, None, None, found.names, found.problem)
+                    for k, record in enumerate(found.records, before):
+                        yield (*keys, k, record.cells, record.given, record.surplus or None, None, found.problem)
+            except UnreadableMember as problem:
+                yield (*keys, None, None, None, None, None, str(problem))
+            except csv.Error:
+                yield (*keys, None, None, None, None, None, OPEN_QUOTE)
+
+
+def _streamed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of whole archives, read in one place."""
+    return _piece_rows(_pieces(batches))
 
 
 def archive_records(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """The records of all members of the archives under ``path``, as ``feeds.records_of``
     gives them, whatever the members' size.
 
-    An archive is read by one task, from its file. Only JSON members are held whole. A
-    quote left open shows at the member's end, after its records: load them only where
-    such a member stops the job, as it does by default.
+    An archive is unpacked by one task, from its file, and cut into pieces that all tasks
+    read. Only JSON members are held whole. A quote left open shows at the member's end,
+    after its records: load them only where such a member stops the job, as it does by
+    default.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path))
-    return (files.select("path", "modificationTime")
-            .mapInArrow(lambda batches: feeds.record_batches(_streamed_rows(batches)), feeds.RECORD_SCHEMA))
+    # Up to this number of partitions, Spark shuffles rows without holding them in memory.
+    unheld = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = max(1, min(unheld, 4 * spark.sparkContext.defaultParallelism))
+    return (files.select("path", "modificationTime").mapInArrow(_pieces, PIECE_SCHEMA)
+            .repartition(tasks, "archive", "member", "before")
+            .mapInArrow(lambda batches: feeds.record_batches(_piece_rows(batches)), feeds.RECORD_SCHEMA))
 
 
 def load_sales(spark: SparkSession, path: str) -> DataFrame:
