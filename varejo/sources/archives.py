@@ -82,7 +82,6 @@ def read_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFr
 #: A CSV cell of more characters is taken for a quote that was left open.
 LONGEST_CELL = 64 * 1024 * 1024
 
-
 #: Members are read in pieces of about so many characters.
 PIECE_CHARACTERS = 1 << 18
 
